@@ -15,19 +15,3 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     makes long texts quadratic. A lambda variable cannot be inlined.
     """
     return F.transform(F.array(value), body)[0]
-
-
-def element_counts(elements: Column) -> Column:
-    """The distinct elements of an array, sorted, as ``(element, occurrences)`` structs. Needs no shuffle."""
-
-    def runs(ordered: Column) -> Column:
-        starts = F.array_compact(
-            F.transform(ordered, lambda element, at: F.when(~element.eqNullSafe(F.get(ordered, at - 1)), at))
-        )
-        return bind(starts, lambda bounds: F.transform(bounds, lambda start, at: run(ordered, bounds, start, at)))
-
-    def run(ordered: Column, bounds: Column, start: Column, at: Column) -> Column:
-        end = F.coalesce(F.get(bounds, at + 1), F.size(ordered))
-        return F.struct(F.get(ordered, start).alias("element"), (end - start).cast("bigint").alias("occurrences"))
-
-    return bind(F.sort_array(elements), runs)

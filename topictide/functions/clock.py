@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from topictide.functions.json_values import as_whole_number
+
 SECOND_MS = 1_000
 HOUR_MS = 3_600 * SECOND_MS
 DAY_MS = 24 * HOUR_MS
@@ -15,9 +17,9 @@ DAY_MS = 24 * HOUR_MS
 TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
 
 
-def parse_epoch_ms(digits: Column) -> Column:
+def parse_epoch_ms(written: Column) -> Column:
     """Epoch milliseconds written as 1 to 13 ASCII digits; null for anything else."""
-    return F.when(digits.rlike(r"\A[0-9]{1,13}\z"), digits.try_cast("bigint"))
+    return as_whole_number(written, 13)
 
 
 def floor_ms(ms: Column, step_ms: int) -> Column:

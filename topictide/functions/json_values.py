@@ -1,7 +1,6 @@
 """Typed access to decoded JSON fields, and JSON encoding.
 
-Fields are decoded as variants because the checks need their JSON type: a plain string field would accept
-``"text": 12``, and a plain double field ``"value": "NaN"``.
+A field whose JSON type matters is decoded as a variant, since a plain string field would accept ``"text": 12``.
 """
 
 from __future__ import annotations
@@ -10,21 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_string(field: Column) -> Column:
-    """The field if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+def as_string(variant: Column) -> Column:
+    """The value if it is a JSON string, else null. No other JSON value can be cast to bytes."""
+    return variant.try_cast("binary").cast("string")
 
 
-def as_number(field: Column) -> Column:
-    """The field as a double if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast("double"))
+def as_number(variant: Column) -> Column:
+    """The value as a double if it is a JSON number, else null."""
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
 
 
-def as_digits(field: Column, longest: int | None = None) -> Column:
-    """The field as written if it is a run of ASCII digits, quoted or not, else null."""
-    written = field.try_cast("string")
-    pattern = rf"\A[0-9]{{1,{longest or ''}}}\z"
-    return F.when(F.schema_of_variant(field).isin("STRING", "BIGINT") & written.rlike(pattern), written)
+def as_whole_number(written: Column, longest: int | None = None) -> Column:
+    """A run of at most ``longest`` ASCII digits as a 64-bit integer; null for anything else or anything larger."""
+    return F.when(written.rlike(rf"\A[0-9]{{1,{longest or ''}}}\z"), written.try_cast("bigint"))
 
 
 def encode_object(*fields: Column | str) -> Column:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a token looks like in lower-cased text. The default is ASCII only: signs and accented letters split tokens.
-ASCII_TOKEN = "[a-z0-9_]+"
+# What a token looks like in lower-cased text. The default is a run of a-z, 0-9 and _, so accented letters split it.
+ASCII_TOKEN = r"\w+"
 UNICODE_TOKEN = r"[\p{L}\p{M}\p{N}_]+"
 
 NO_WORD_BEFORE = "(?<![A-Za-z0-9_])"

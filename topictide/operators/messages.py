@@ -6,35 +6,35 @@ and gives a ``reason`` that is null for a usable message. All work on tables and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.functions.clock import hour_start
-from topictide.functions.json_values import as_digits, as_number, as_string, encode_object
+from topictide.functions.clock import hour_start, parse_epoch_ms
+from topictide.functions.json_values import as_number, as_string, as_whole_number, encode_object
 from topictide.functions.text import has_text
 
 SIGNAL_FIELD = "number_of_tweets"
-EPOCH_MS_DIGITS = 13
 TOTAL_DIGITS = 18
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def with_json_object(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``json``: the payload's top-level ``fields`` as variants, or null unless it is one well-formed object.
+def extract_json(messages: DataFrame, fields: str, **columns: Column) -> DataFrame:
+    """Add ``columns``, which are computed from ``json``: a struct of the payload's declared top-level ``fields``.
 
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed inside a wrapper whose
-    last field is only reached if nothing is left over.
+    ``json`` is null unless the payload is exactly one well-formed object. Since ``from_json`` ignores whatever
+    follows the first value, the payload is parsed inside a wrapper whose end is only reached if nothing does.
     """
-    declared = ", ".join(f"{field}: variant" for field in fields)
-    schema = f"found array<struct<{declared}>>, closed boolean, broken string"
+    schema = f"found array<struct<{fields}>>, closed boolean, broken string"
     wrapped = F.concat(F.lit('{"found":['), F.col("payload"), F.lit('],"closed":true}'))
-    # Filters cannot be pushed through a generator, so each payload is parsed once instead of once per field tested.
-    parsed = messages.withColumn("json", F.explode(F.array(F.from_json(wrapped, schema, STRICT_JSON))))
     whole = F.col("json.closed") & F.col("json.broken").isNull() & (F.size("json.found") == 1)
-    return parsed.withColumn("json", F.when(whole, F.get("json.found", 0)))
+    extracted = F.struct(*[column.alias(name) for name, column in columns.items()])
+    # Filters cannot be pushed through a generator, so a payload is parsed once instead of once per field tested.
+    return (
+        messages.withColumn("json", F.from_json(wrapped, schema, STRICT_JSON))
+        .withColumn("json", F.when(whole, F.get("json.found", 0)))
+        .select(*messages.columns, F.inline(F.array(extracted)))
+    )
 
 
 def first_reason(**checks: Column) -> Column:
@@ -54,67 +54,61 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def decode_posts(messages: DataFrame) -> DataFrame:
     """Decode raw feed messages. A usable post has a 64-bit id, a time and a text that is not empty."""
-    parsed = with_json_object(messages, ["id_str", "text", "timestamp_ms", "created_at", "user"])
-    posts = parsed.withColumns(
-        {
-            "id_str": as_digits(F.col("json.id_str")),
-            "text": as_string(F.col("json.text")),
-            "timestamp_ms": as_digits(F.col("json.timestamp_ms"), EPOCH_MS_DIGITS).try_cast("bigint"),
-            "created_at": F.col("json.created_at").try_cast("string"),
-            "screen_name": F.try_variant_get("json.user", "$.screen_name", "string"),
-            "time_zone": F.try_variant_get("json.user", "$.time_zone", "string"),
-        }
-    )
-    reason = first_reason(
-        bad_json=F.col("json").isNull(),
-        no_text=F.col("json.text").isNull(),
-        bad_id=F.col("id_str").try_cast("bigint").isNull(),
-        bad_time=F.col("timestamp_ms").isNull(),
-        empty_text=~has_text(F.col("text")),
+    posts = extract_json(
+        messages,
+        "id_str string, text variant, timestamp_ms string, created_at string, user variant",
+        id_str=F.col("json.id_str"),
+        text=as_string(F.col("json.text")),
+        timestamp_ms=parse_epoch_ms(F.col("json.timestamp_ms")),
+        created_at=F.col("json.created_at"),
+        user=F.col("json.user"),
+        reason=_post_fault(),
     )
-    return posts.withColumn("reason", reason).drop("json")
+    fault = first_reason(bad_time=F.col("timestamp_ms").isNull(), empty_text=~has_text(F.col("text")))
+    user = {name: F.try_variant_get("user", f"$.{name}", "string") for name in ("screen_name", "time_zone")}
+    return posts.withColumns({**user, "reason": F.coalesce("reason", fault)}).drop("user")
 
 
 def decode_corpus(messages: DataFrame) -> DataFrame:
     """Decode archived lines for training, which needs only a numeric ``post_id`` and a ``text``."""
-    documents = with_json_object(messages, ["id_str", "text"]).withColumns(
-        {"post_id": as_digits(F.col("json.id_str")).try_cast("bigint"), "text": as_string(F.col("json.text"))}
-    )
-    reason = first_reason(
-        bad_json=F.col("json").isNull(),
-        no_text=F.col("json.text").isNull(),
-        bad_id=F.col("post_id").isNull(),
-        empty_text=~has_text(F.col("text")),
+    documents = extract_json(
+        messages,
+        "id_str string, text variant",
+        post_id=as_whole_number(F.col("json.id_str")),
+        text=as_string(F.col("json.text")),
+        reason=_post_fault(),
     )
-    return documents.withColumn("reason", reason).drop("json")
+    return documents.withColumn("reason", F.coalesce("reason", first_reason(empty_text=~has_text(F.col("text")))))
 
 
 def decode_weights(messages: DataFrame) -> DataFrame:
     """Decode topic weights. A usable one has a time, a ``topic`` and a numeric ``weight``; the id may be missing."""
-    weights = with_json_object(messages, ["id_str", "timestamp_ms", "key", "value"]).withColumns(
+    weights = extract_json(
+        messages,
+        "id_str variant, timestamp_ms string, key variant, value variant",
+        id_str=F.col("json.id_str"),
+        timestamp_ms=parse_epoch_ms(F.col("json.timestamp_ms")),
+        topic=as_string(F.col("json.key")),
+        weight=as_number(F.col("json.value")),
+        reason=first_reason(bad_json=F.col("json").isNull()),
+    )
+    fault = first_reason(
+        bad_time=F.col("timestamp_ms").isNull(), bad_topic=F.col("topic").isNull(), bad_value=F.col("weight").isNull()
+    )
+    return weights.withColumns(
         {
-            "id_str": as_string(F.col("json.id_str")),
-            "timestamp_ms": as_digits(F.col("json.timestamp_ms"), EPOCH_MS_DIGITS).try_cast("bigint"),
-            "topic": as_string(F.col("json.key")),
-            "weight": as_number(F.col("json.value")),
+            "id_str": as_string(F.col("id_str")),
+            "hour_start": hour_start(F.col("timestamp_ms")),
+            "reason": F.coalesce("reason", fault),
         }
     )
-    reason = first_reason(
-        bad_json=F.col("json").isNull(),
-        bad_time=F.col("timestamp_ms").isNull(),
-        bad_topic=F.col("topic").isNull(),
-        bad_value=F.col("weight").isNull(),
-    )
-    return weights.withColumns({"hour_start": hour_start(F.col("timestamp_ms")), "reason": reason}).drop("json")
 
 
 def decode_signals(messages: DataFrame) -> DataFrame:
     """Decode count signals. A usable one has a ``total`` of 1 to 18 digits."""
-    signals = with_json_object(messages, [SIGNAL_FIELD]).withColumn(
-        "total", as_digits(F.col("json")[SIGNAL_FIELD], TOTAL_DIGITS).try_cast("bigint")
-    )
-    reason = first_reason(bad_json=F.col("json").isNull(), bad_total=F.col("total").isNull())
-    return signals.withColumn("reason", reason).drop("json")
+    total = as_whole_number(F.col("json")[SIGNAL_FIELD], TOTAL_DIGITS)
+    reason = first_reason(bad_json=F.col("json").isNull(), bad_total=total.isNull())
+    return extract_json(messages, f"{SIGNAL_FIELD} string", total=total, reason=reason)
 
 
 def encode_posts(posts: DataFrame) -> DataFrame:
@@ -131,3 +125,11 @@ def encode_weights(writes: DataFrame) -> DataFrame:
         F.col("written_at").alias("received_at"),
         encode_object("id_str", "timestamp_ms", "key", "value").alias("payload"),
     )
+
+
+def _post_fault() -> Column:
+    return first_reason(
+        bad_json=F.col("json").isNull(),
+        no_text=F.col("json.text").isNull(),
+        bad_id=as_whole_number(F.col("json.id_str")).isNull(),
+    )

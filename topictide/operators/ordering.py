@@ -17,28 +17,23 @@ PLACE = "_place"
 POSITION_MASK = (1 << 33) - 1
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """For each key, the whole row with the greatest ``order``.
-
-    This is an aggregation, so the copies of a hot key shrink to one per task before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*[name if name in keys else F.col("winner")[name].alias(name) for name in rows.columns])
-
-
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 
-    Spark applies a limit on a row number in every task before the shuffle, so a hot group sends only ``count``
-    rows per task.
+    Spark applies such a limit in every task before the shuffle (a partial ``WindowGroupLimit``), so even a group
+    with most of the rows sends only ``count`` of them per task. It does so for counts up to 1,000.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row with the greatest ``order``. A hot key shrinks to one row per task first."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, which should have no ties."""
     sliced = _range_slices(rows, order)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.functions.arrays import element_counts
+from topictide.functions.arrays import bind
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable, broadcast_if_small
 from topictide.operators.ordering import number_rows
@@ -32,9 +32,22 @@ def explode_words(posts: DataFrame) -> DataFrame:
     return posts.select("*", F.posexplode_outer("words").alias("place", "word")).where(F.col("word").isNotNull())
 
 
-def count_words(posts: DataFrame, words: str = "words") -> DataFrame:
-    """Replace the array column ``words`` by one row per distinct ``word`` with its ``occurrences`` in the post."""
-    return posts.select("*", F.inline(element_counts(F.col(words))).alias("word", "occurrences")).drop(words)
+def count_words(posts: DataFrame) -> DataFrame:
+    """Replace ``words`` by one row per distinct ``word`` with its ``occurrences`` in the post.
+
+    The counts are the lengths of the runs in the post's sorted words, so nothing is shuffled.
+    """
+
+    def with_bounds(words: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(words))
+        bounds = F.filter(places, lambda place: ~F.get(words, place).eqNullSafe(F.get(words, place - 1)))
+        return F.struct(words.alias("sorted"), bounds.alias("bounds"))
+
+    runs = posts.withColumn("words", bind(F.sort_array("words"), with_bounds))
+    runs = runs.select("*", F.posexplode_outer("words.bounds").alias("_run", "_start"))
+    length = F.get("words.bounds", F.col("_run") + 1) - F.col("_start")
+    counts = runs.withColumns({"word": F.get("words.sorted", "_start"), "occurrences": length.cast("bigint")})
+    return counts.where(F.col("word").isNotNull()).drop("words", "_run", "_start")
 
 
 def fit_vocabulary(posts: DataFrame, size: int = VOCABULARY_SIZE, per: str | None = None) -> DataFrame:

@@ -59,4 +59,4 @@ class Tables:
     def _spread(self, source: ParquetFolder, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         narrow = SPREAD_FROM_BYTES <= source.folder.size() <= cores * SPREAD_UP_TO_BYTES_PER_CORE
-        return rows.repartition(cores) if narrow else rows
+        return rows.repartition(cores, rows.columns[0]) if narrow else rows

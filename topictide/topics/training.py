@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.functions.arrays import bind
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import VOCABULARY_SIZE, TextFeatures, fit_vocabulary, with_words
@@ -23,11 +22,13 @@ from topictide.topics.model import TopicModel, load_models
 from topictide.topics.model_set import ModelSet
 
 # While the topics are still alike, a post needs many sweeps to settle on a mix that the next pass discards.
-COLD_START_SWEEPS = 20
+COLD_START_SWEEPS = 10
 
 # The random lean of the most frequent term, as a range of logarithms, and the rank at which it has halved.
-START_NOISE = 3.0
-START_NOISE_RANK = 20
+START_NOISE = 2.0
+START_NOISE_RANK = 10
+
+CANDIDATE = "model_version bigint, topic_count int, seed bigint"
 
 
 @dataclass(frozen=True)
@@ -78,12 +79,10 @@ def train_candidates(
 ) -> list[TopicModel]:
     """Train several models over one vocabulary in the same passes. Each one's version is its place in the list."""
     features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
-    starts = [
-        F.struct(F.lit(version).cast("bigint").alias("model_version"), _start_weights(candidate).alias("weights"))
-        for version, candidate in enumerate(candidates)
-    ]
     topic_counts = {version: candidate.topic_count for version, candidate in enumerate(candidates)}
-    models = load_models(features.vocabulary.select("term_index", "term", F.inline(F.array(*starts))), topic_counts)
+    starts = F.array(*[F.struct(*map(F.lit, (version, *candidate))) for version, candidate in enumerate(candidates)])
+    terms = features.vocabulary.select("*", F.inline(starts.cast(f"array<struct<{CANDIDATE}>>")))
+    models = load_models(_with_start_weights(terms, max(topic_counts.values())), topic_counts)
     with cached(models.encode(posts, F.lit(0), tokens(F.col("text"), settings.token_pattern))) as encoded:
         corpus = encoded.withColumn("model_version", F.explode(F.lit(list(topic_counts)).cast("array<bigint>")))
         outcome = _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS)
@@ -106,8 +105,8 @@ def train_per_group(
     """
     words = with_words(posts.select("model_version", "text"), stop_words, settings.token_pattern)
     vocabularies = fit_vocabulary(words, settings.vocabulary_size, per="model_version")
-    start = _start_weights(Candidate(settings.topic_count, settings.seed))
-    models = load_models(vocabularies.withColumn("weights", start), dict.fromkeys(groups, settings.topic_count))
+    terms = vocabularies.withColumns({"topic_count": F.lit(settings.topic_count), "seed": F.lit(settings.seed)})
+    models = load_models(_with_start_weights(terms, settings.topic_count), dict.fromkeys(groups, settings.topic_count))
     with cached(models.encode(posts, F.col("model_version"), tokens(F.col("text"), settings.token_pattern))) as corpus:
         return _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS).models
 
@@ -142,19 +141,27 @@ def _run_passes(
     return outcome
 
 
-def _start_weights(candidate: Candidate) -> Column:
-    """Split each term's occurrences among the topics by a hash of term, topic and seed.
+def _with_start_weights(terms: DataFrame, widest: int) -> DataFrame:
+    """Split each term's ``occurrences`` among its model's ``topic_count`` topics by a hash of term, topic and ``seed``.
 
     Only frequent terms lean much to one topic. They have enough posts to correct a bad draw, whereas a rare term
     would keep its first topic for good.
     """
     noise = START_NOISE * START_NOISE_RANK / (START_NOISE_RANK + F.col("term_index"))
 
-    def lean(topic: Column) -> Column:
-        return F.exp(noise * F.pmod(F.xxhash64("term", topic, F.lit(candidate.seed)), F.lit(2**20)) / 2**20)
+    def lean(topic: int) -> Column:
+        draw = F.pmod(F.xxhash64("term", F.lit(topic), F.col("seed").cast("bigint")), F.lit(2**20)) / 2**20
+        return F.when(F.col("topic_count") > topic, F.exp(noise * draw)).otherwise(0.0)
+
+    leaning = terms.withColumn("leans", F.array(*map(lean, range(widest))))
+    leans = [F.col("leans")[topic] for topic in range(widest)]
+    weights = F.array(*[1 + F.col("scale") * value for value in leans])
+    return leaning.withColumn("scale", F.col("occurrences") / _balanced_sum(leans)).withColumn(
+        "weights", F.slice(weights, 1, F.col("topic_count"))
+    )
 
-    def split(leans: Column) -> Column:
-        total = F.aggregate(leans, F.lit(0.0), lambda so_far, value: so_far + value)
-        return F.transform(leans, lambda value: 1 + F.col("occurrences") * value / total)
 
-    return bind(F.transform(F.sequence(F.lit(0), F.lit(candidate.topic_count - 1)), lean), split)
+def _balanced_sum(values: Sequence[Column]) -> Column:
+    """A sum whose expression stays shallow for hundreds of topics."""
+    middle = len(values) // 2
+    return _balanced_sum(values[:middle]) + _balanced_sum(values[middle:]) if middle else values[0]

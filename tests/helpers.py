@@ -57,6 +57,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as Spark would start it, with nothing cut short."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def messages(spark: SparkSession, payloads: Iterable[dict | str | None], first_id: int = 0) -> DataFrame:
     """Messages that arrive a second apart. Dictionaries are encoded as JSON."""
     rows = [

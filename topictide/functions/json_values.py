@@ -1,22 +1,33 @@
-"""Typed access to decoded JSON fields, and JSON encoding.
-
-A field whose JSON type matters is decoded as a variant, since a plain string field would accept ``"text": 12``.
-"""
+"""Strict JSON decoding, typed access to the decoded fields, and JSON encoding."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-def as_string(variant: Column) -> Column:
-    """The value if it is a JSON string, else null. No other JSON value can be cast to bytes."""
-    return variant.try_cast("binary").cast("string")
+
+def parse_wrapped(payload: Column, fields: str) -> Column:
+    """Parse a payload's declared top-level ``fields``, for :func:`unwrap_object`.
+
+    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed inside a wrapper whose
+    end is only reached if nothing does.
+    """
+    schema = f"found array<struct<{fields}>>, closed boolean, broken string"
+    return F.from_json(F.concat(F.lit('{"found":['), payload, F.lit('],"closed":true}')), schema, STRICT_JSON)
 
 
-def as_number(variant: Column) -> Column:
-    """The value as a double if it is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
+def unwrap_object(parsed: Column) -> Column:
+    """The fields as a struct, or null unless the payload was exactly one well-formed object with their types."""
+    whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["found"]) == 1)
+    return F.when(whole, F.get(parsed["found"], 0))
+
+
+def as_string(variant: Column) -> Column:
+    """A field declared as a variant if it is a JSON string, else null. A string field would accept ``12`` too."""
+    # No other JSON value can be cast to bytes.
+    return variant.try_cast("binary").cast("string")
 
 
 def as_whole_number(written: Column, longest: int | None = None) -> Column:

@@ -18,8 +18,8 @@ ROW_OVERHEAD_BYTES = 64
 ROW_KEY = "_row"
 
 
-def broadcast_if_small(table: DataFrame, text: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a narrow table for broadcast if its measured size allows; ``text`` is its one column of varying width.
+def broadcast_if_small(table: DataFrame, text: Column | str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a narrow table for broadcast if its measured size allows; ``text`` stands for its part of varying width.
 
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
@@ -73,11 +73,18 @@ class WordTable:
 
     def drop_listed(self, rows: DataFrame, words: str) -> DataFrame:
         """Remove the table's words from the array column ``words``, keeping order and repeats."""
+        return self._sift(rows, words, keep_listed=False)
+
+    def keep_listed(self, rows: DataFrame, words: str) -> DataFrame:
+        """Remove all but the table's words from the array column ``words``."""
+        return self._sift(rows, words, keep_listed=True)
+
+    def _sift(self, rows: DataFrame, words: str, keep_listed: bool) -> DataFrame:
         if self._inline is None:
-            unlisted = F.filter(words, lambda _, place: F.get("_listed", place).isNull())
-            return self.look_up(rows, words, "_listed").withColumn(words, unlisted).drop("_listed")
+            kept = F.filter(words, lambda _, place: F.get("_listed", place).isNotNull() == keep_listed)
+            return self.look_up(rows, words, "_listed").withColumn(words, kept).drop("_listed")
         listed = sorted({row.word for row in self._inline})
-        return rows.withColumn(words, F.filter(words, lambda word: ~word.isin(listed))) if listed else rows
+        return rows.withColumn(words, F.filter(words, lambda word: word.isin(listed) == keep_listed))
 
     @cached_property
     def _entries(self) -> DataFrame:

@@ -10,29 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.functions.clock import hour_start, parse_epoch_ms
-from topictide.functions.json_values import as_number, as_string, as_whole_number, encode_object
+from topictide.functions.json_values import as_string, as_whole_number, encode_object, parse_wrapped, unwrap_object
 from topictide.functions.text import has_text
 
 SIGNAL_FIELD = "number_of_tweets"
 TOTAL_DIGITS = 18
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-
 
 def extract_json(messages: DataFrame, fields: str, **columns: Column) -> DataFrame:
     """Add ``columns``, which are computed from ``json``: a struct of the payload's declared top-level ``fields``.
 
-    ``json`` is null unless the payload is exactly one well-formed object. Since ``from_json`` ignores whatever
-    follows the first value, the payload is parsed inside a wrapper whose end is only reached if nothing does.
+    ``json`` is null unless the payload is exactly one well-formed object.
     """
-    schema = f"found array<struct<{fields}>>, closed boolean, broken string"
-    wrapped = F.concat(F.lit('{"found":['), F.col("payload"), F.lit('],"closed":true}'))
-    whole = F.col("json.closed") & F.col("json.broken").isNull() & (F.size("json.found") == 1)
     extracted = F.struct(*[column.alias(name) for name, column in columns.items()])
     # Filters cannot be pushed through a generator, so a payload is parsed once instead of once per field tested.
     return (
-        messages.withColumn("json", F.from_json(wrapped, schema, STRICT_JSON))
-        .withColumn("json", F.when(whole, F.get("json.found", 0)))
+        messages.withColumn("json", parse_wrapped(F.col("payload"), fields))
+        .withColumn("json", unwrap_object(F.col("json")))
         .select(*messages.columns, F.inline(F.array(extracted)))
     )
 
@@ -83,14 +77,16 @@ def decode_corpus(messages: DataFrame) -> DataFrame:
 
 def decode_weights(messages: DataFrame) -> DataFrame:
     """Decode topic weights. A usable one has a time, a ``topic`` and a numeric ``weight``; the id may be missing."""
+    # A value that is no number spoils the parse as broken JSON does. Only such rare rows are parsed a second time.
+    spoilt, without_value = F.col("json").isNull(), unwrap_object(parse_wrapped(F.col("payload"), "key string"))
     weights = extract_json(
         messages,
-        "id_str variant, timestamp_ms string, key variant, value variant",
+        "id_str variant, timestamp_ms string, key variant, value double",
         id_str=F.col("json.id_str"),
         timestamp_ms=parse_epoch_ms(F.col("json.timestamp_ms")),
         topic=as_string(F.col("json.key")),
-        weight=as_number(F.col("json.value")),
-        reason=first_reason(bad_json=F.col("json").isNull()),
+        weight=F.col("json.value"),
+        reason=F.when(spoilt, F.when(without_value.isNull(), "bad_json").otherwise("bad_value")),
     )
     fault = first_reason(
         bad_time=F.col("timestamp_ms").isNull(), bad_topic=F.col("topic").isNull(), bad_value=F.col("weight").isNull()

@@ -81,6 +81,8 @@ def _range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _earlier_slices_total(sliced: DataFrame, counts: Column) -> Column:
     """The sum of ``counts`` over all slices before a row's own. Collects one number per slice."""
+    if sliced.rdd.getNumPartitions() == 1:
+        return F.lit(0).cast("bigint")
     totals = dict(sliced.groupBy(SLICE).agg(F.sum(counts)).collect())
     offsets = accumulate((totals.get(number) or 0 for number in range(max(totals, default=0))), initial=0)
     return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), SLICE)

@@ -94,14 +94,10 @@ def roll_up_days(hourly: DataFrame) -> DataFrame:
 
 def audit_weights(weights: DataFrame) -> DataFrame:
     """The posts whose messages lack a topic, repeat one, or sum to neither 0 nor 1."""
-    cells = materialize(
-        weights.where(F.col("id_str").isNotNull())
-        .groupBy("id_str", "topic")
-        .agg(F.count("*").alias("messages"), F.sum("weight").alias("weight"))
-    )
-    topic_count = cells.select("topic").distinct().count()
-    posts = cells.groupBy("id_str").agg(
-        F.sum("messages").alias("messages"), F.count("*").alias("topics"), F.sum("weight").alias("weight")
+    named = weights.where(F.col("id_str").isNotNull())
+    topic_count = named.agg(F.count_distinct("topic")).scalar()
+    posts = named.groupBy("id_str").agg(
+        F.count("*").alias("messages"), F.count_distinct("topic").alias("topics"), F.sum("weight").alias("weight")
     )
     problem = (
         F.when(F.col("topics") < topic_count, "incomplete")

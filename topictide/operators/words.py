@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictide.functions.arrays import bind
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable, broadcast_if_small
 from topictide.operators.ordering import number_rows
+from topictide.session import cached
 
 VOCABULARY_SIZE = 262_144
 
@@ -46,7 +48,9 @@ def count_words(posts: DataFrame) -> DataFrame:
     runs = posts.withColumn("words", bind(F.sort_array("words"), with_bounds))
     runs = runs.select("*", F.posexplode_outer("words.bounds").alias("_run", "_start"))
     length = F.get("words.bounds", F.col("_run") + 1) - F.col("_start")
-    counts = runs.withColumns({"word": F.get("words.sorted", "_start"), "occurrences": length.cast("bigint")})
+    # Without the condition, the optimiser would infer a null test on the words and tokenise every text again for it.
+    word = F.when(length > 0, F.get("words.sorted", "_start"))
+    counts = runs.withColumns({"word": word, "occurrences": length.cast("bigint")})
     return counts.where(F.col("word").isNotNull()).drop("words", "_run", "_start")
 
 
@@ -63,7 +67,9 @@ def fit_vocabulary(posts: DataFrame, size: int = VOCABULARY_SIZE, per: str | Non
         .groupBy(*groups, F.col("word").alias("term"))
         .agg(F.count("*").alias("occurrences"), F.count_if(first_in_post).alias("documents"))
     )
-    ranked = number_rows(counts, [*groups, F.desc("occurrences"), "term"], "rank")
+    with cached(counts):
+        contenders = _drop_tail(counts, size, F.col(per) if per else F.lit("all"))
+        ranked = number_rows(contenders, [*groups, F.desc("occurrences"), "term"], "rank")
     if per:
         ranked = ranked.join(ranked.groupBy(per).agg(F.min("rank").alias("first_rank")), per)
     term_index = F.col("rank") - (F.col("first_rank") if per else 1)
@@ -101,3 +107,19 @@ class TextFeatures:
     def count_terms(self, posts: DataFrame) -> DataFrame:
         """Apply :func:`count_terms` to any posts. Stop words need no removal, because none is a term."""
         return count_terms(posts, self.vocabulary, self.token_pattern)
+
+
+def _drop_tail(counts: DataFrame, size: int, group: Column) -> DataFrame:
+    """Leave out the words that cannot be among their group's first ``size``, so that they are never sorted.
+
+    Words are banded by the logarithm of their count, which gives at most 64 rows per group to collect. A band is
+    out once the bands above it hold enough words.
+    """
+    band = F.floor(F.log2("occurrences"))
+    histogram = counts.groupBy(group.alias("group"), band.alias("band")).count().collect()
+    last_bands, words_above = [], Counter()
+    for name, number, words in sorted(histogram, reverse=True):
+        if words_above[name] < size <= words_above[name] + words:
+            last_bands.append(F.when(group == name, number))
+        words_above[name] += words
+    return counts.where(band >= F.coalesce(*last_bands, F.lit(0)))

@@ -45,7 +45,7 @@ def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every raw message into the dated folders of the archive, and read all its lines back."""
     work = scratch_folder(spark, "archive")
     archive = RawArchive(spark, f"{work}/archive").create()
-    feed = Tables(spark, data_dir).source("feed_messages").stream()
+    feed = Tables(spark, data_dir).source("feed_messages", spread=False).stream()
     start_intake(feed, f"{work}/checkpoint", archive=archive, trigger=CATCH_UP).awaitTermination()
     return archive.read().select("ingest_date", "payload")
 
@@ -58,7 +58,7 @@ def signal_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the streamed messages and signal the total. One row per ten seconds with a message, and the total then."""
     work = scratch_folder(spark, "count")
     counter = MessageCounter(spark, f"{work}/counts", LineFolder(spark, f"{work}/signals"))
-    feed = Tables(spark, data_dir).source("feed_messages").stream()
+    feed = Tables(spark, data_dir).source("feed_messages", spread=False).stream()
     start_intake(feed, f"{work}/checkpoint", counter=counter, trigger=CATCH_UP).awaitTermination()
     return with_message_total(counter.intervals.read(), SIGNAL_FIELD)
 

@@ -39,7 +39,7 @@ def current_documents(tables: Tables) -> DataFrame:
 def archived_feed(tables: Tables, path: str) -> RawArchive:
     """The feed's messages as the raw archive holds them."""
     archive = RawArchive(tables.spark, path)
-    archive.publish(tables.source("feed_messages").read())
+    archive.publish(tables.source("feed_messages", spread=False).read())
     return archive
 
 

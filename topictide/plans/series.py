@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictide.functions.clock import hour_label, utc_day
+from topictide.functions.clock import hour_label, label_to_epoch, utc_day
 from topictide.jobs.history import daily_series, loaded_series, merge_daily_loads, roll_up_series
 from topictide.operators import series
 from topictide.operators.windows import SlidingWindow, running_totals
 from topictide.plans.inputs import ARRIVAL_MS, VALID_WEIGHTS, sql_day, valid_weights
 from topictide.session import scratch_folder
+from topictide.sources.channels import LineFolder
 from topictide.sources.stores import TOPIC_MEASUREMENT, Quarantine, SeriesStore
 from topictide.sources.tables import Tables
 from topictide.streaming.corrections import CorrectedSums
@@ -23,6 +24,19 @@ HOURLY = f"(SELECT topic, hour_start, count(*) AS messages, sum(weight) AS weigh
 HEAVIEST_FIRST = "ORDER BY round(weight, 6) DESC, topic, hour_start"
 
 
+def parse_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid weight messages, typed, each with the label of its hour and that hour in epoch microseconds."""
+    labelled = _table(spark, data_dir).withColumn("hour_label", hour_label(F.col("timestamp_ms")))
+    time_us = label_to_epoch(F.col("hour_label"), "us").alias("time_us")
+    return labelled.select("msg_id", "id_str", "timestamp_ms", "topic", "weight", "hour_label", time_us)
+
+
+PARSE_WEIGHTS_SQL = f"""
+    SELECT msg_id, id_str, timestamp_ms, topic, weight, strftime(hour_start, '%Y%m%d%H0000') AS hour_label,
+           epoch_us(hour_start) AS time_us
+    FROM {VALID_WEIGHTS}"""
+
+
 def hourly_topic_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weight messages into a time series of topic weight per event hour, and read its points back."""
     work = scratch_folder(spark, "series")
@@ -44,6 +58,26 @@ HOURLY_TOPIC_SERIES_SQL = f"""
     FROM {HOURLY}"""
 
 
+def export_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly job with an export for a time-series database. Gives the points sent, parsed from their lines."""
+    work = scratch_folder(spark, "series")
+    store, quarantine = SeriesStore(spark, f"{work}/points"), Quarantine(spark, f"{work}/quarantine")
+    messages, export = Tables(spark, data_dir).stream("weight_messages"), LineFolder(spark, f"{work}/export").create()
+    start_hourly_series(messages, store, quarantine, f"{work}/checkpoint", export, CATCH_UP).awaitTermination()
+    line = r"(?s)\A(.*) value=([^,]*),posts=(\d+)i\S* (\d+)000\z"
+    parts = {"series": "string", "weight": "double", "posts": "bigint", "time_us": "bigint"}
+    return export.read().select(
+        *[F.regexp_extract("payload", line, at).cast(parts[name]).alias(name) for at, name in enumerate(parts, 1)]
+    )
+
+
+EXPORT_SERIES_POINTS_SQL = rf"""
+    SELECT '{TOPIC_MEASUREMENT}' || coalesce(',topic=' || nullif(regexp_replace(topic, '[,= ]', '\\\0', 'g'), ''), '')
+               AS series,
+           weight, messages AS posts, epoch_us(hour_start) AS time_us
+    FROM {HOURLY}"""
+
+
 def hourly_weight_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weights into hourly sums that close once the stream is an hour past their end.
 

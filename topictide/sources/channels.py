@@ -30,6 +30,10 @@ class Channel(ABC):
         self.spark = spark
         self.options = dict(options or {})
 
+    def create(self) -> Channel:
+        """Make sure that the channel can be read before anything is published."""
+        return self
+
     def read(self) -> DataFrame:
         """All messages so far."""
         return self._load(self.spark.read)
@@ -78,7 +82,6 @@ class FolderChannel(Channel):
         self.folder = Folder(spark, path)
 
     def create(self) -> FolderChannel:
-        """Make the folder, so that it can be read before anything is published."""
         self.folder.create()
         return self
 

@@ -33,9 +33,9 @@ class Folder:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._at("")).isFile()
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._system.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
 
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder, without the hidden ones that Spark's readers skip too."""

@@ -14,13 +14,14 @@ from topictide import schemas
 from topictide.functions.text import ASCII_TOKEN
 from topictide.operators.lookup import WordTable
 from topictide.sources.files import Folder
-from topictide.sources.stored import empty_table
+from topictide.sources.stored import StoredTable, empty_table
 from topictide.topics.model import TopicModel, load_models
 from topictide.topics.model_set import ModelSet
 
 VERSIONS = "model_versions.parquet"
 TERMS = "model_terms.parquet"
 STOP_WORDS = "model_stop_words.parquet"
+PUBLICATIONS = "publications"
 CLAIMS = "claims"
 
 
@@ -41,27 +42,27 @@ class Publication:
 
 
 class ModelRegistry:
-    """A folder with three Parquet tables: the versions, their terms and their stop words.
+    """A folder with each version's terms and stop words as Parquet, and a table of the publications.
 
-    The versions of an ``inherited`` folder, which is only read, count as well; new ones are numbered after them.
+    Versions that another tool has listed in a plain ``model_versions.parquet`` count as well. So do those of an
+    ``inherited`` folder, which is only read. New versions are numbered after all of these.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._folders = [self.folder, *([Folder(spark, inherited)] if inherited else [])]
+        self._logs = [StoredTable(spark, folder / PUBLICATIONS, schemas.MODEL_VERSIONS) for folder in self._folders]
         self._current: TopicModel | None = None
 
     def published(self) -> DataFrame:
         """The versions table without unfinished saves."""
-        return self._table(VERSIONS, schemas.MODEL_VERSIONS).where(F.col("published_at").isNotNull())
+        return self._versions().where(F.col("published_at").isNotNull())
 
     def terms(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The terms of the given versions, or of all published ones."""
-        terms = self._table(TERMS, schemas.MODEL_TERMS)
-        if versions is None:
-            return terms.join(self.published(), "model_version", "left_semi")
-        return terms.where(F.col("model_version").isin(list(versions)))
+        terms = self._table(TERMS, schemas.MODEL_TERMS, versions)
+        return terms.join(self.published(), "model_version", "left_semi") if versions is None else terms
 
     def has_model(self) -> bool:
         return not self.published().isEmpty()
@@ -87,8 +88,8 @@ class ModelRegistry:
         The very first also applies to all earlier times. Collects one short row per publication in the span.
         """
         published_us = F.unix_micros("published_at")
-        start = self.published().agg(F.coalesce(F.max(F.when(published_us <= from_us, published_us)), F.min(published_us)))
-        start_us = start.first()[0]
+        at_start = F.coalesce(F.max(F.when(published_us <= from_us, published_us)), F.min(published_us))
+        start_us = self.published().agg(at_start).first()[0]
         if start_us is None:
             raise NoModel(f"no model is published in {self.folder.path}")
         in_span = self._publications(self.published().where(published_us.between(start_us, max(start_us, to_us))))
@@ -97,7 +98,7 @@ class ModelRegistry:
     def load(self, publication: Publication) -> TopicModel:
         """A published model with its own token rule, stop words and vocabulary."""
         version = publication.version
-        stop_words = self._table(STOP_WORDS, schemas.MODEL_STOP_WORDS).where(F.col("model_version") == version)
+        stop_words = self._table(STOP_WORDS, schemas.MODEL_STOP_WORDS, [version])
         return TopicModel(
             self.load_set([publication]),
             version,
@@ -126,12 +127,8 @@ class ModelRegistry:
 
         ``cause`` names what asked for the model, so that a restarted job can see that it was already answered.
         """
-        highest, newest_us = (
-            self._table(VERSIONS, schemas.MODEL_VERSIONS)
-            .agg(F.max("model_version"), F.unix_micros(F.max("published_at")))
-            .first()
-        )
-        version = max([highest or 0, *map(int, self.folder.names(CLAIMS))]) + 1
+        highest, newest_us = self._versions().agg(F.max("model_version"), F.unix_micros(F.max("published_at"))).first()
+        version = (highest or 0) + 1
         while not self.folder.write_once(f"{CLAIMS}/{version}", cause or ""):
             version += 1
 
@@ -139,14 +136,15 @@ class ModelRegistry:
         if model.stop_words is not None:
             self._add(STOP_WORDS, version, model.stop_words.table.select("word"))
         record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).alias("model_version"),
             F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(newest_us or 0))).alias("published_at"),
             F.lit(model.topic_count).alias("topic_count"),
             F.lit(model.token_pattern).alias("token_pattern"),
-            F.lit(model.iterations).cast("int").alias("iterations"),
-            F.lit(model.log_likelihood).cast("double").alias("log_likelihood"),
-            F.lit(cause).cast("string").alias("cause"),
+            F.lit(model.iterations).alias("iterations"),
+            F.lit(model.log_likelihood).alias("log_likelihood"),
+            F.lit(cause).alias("cause"),
         )
-        self._add(VERSIONS, version, record)
+        self._logs[0].append(record)
         return version
 
     def _add(self, table: str, version: int, rows: DataFrame) -> None:
@@ -155,9 +153,22 @@ class ModelRegistry:
         if not draft.publish(f"{table}/model_version={version}"):
             raise FileExistsError(f"version {version} already exists in {self.folder / table}")
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        parts = [self.spark.read.schema(schema).parquet(folder / name) for folder in self._folders if folder.exists(name)]
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, StructType.fromDDL(schema))
+    def _versions(self) -> DataFrame:
+        logged = [log.read() for log in self._logs if log.manifest().folders]
+        return reduce(DataFrame.unionByName, logged, self._table(VERSIONS, schemas.MODEL_VERSIONS))
+
+    def _table(self, name: str, schema: str, versions: Sequence[int] | None = None) -> DataFrame:
+        """A Parquet table of all folders. Given ``versions``, the folders of the others are not even listed."""
+        parts = []
+        for folder in self._folders:
+            own = [part for version in versions or () if folder.exists(part := f"{name}/model_version={version}")]
+            reader = self.spark.read.schema(schema)
+            if own:
+                parts.append(reader.option("basePath", folder / name).parquet(*[folder / part for part in own]))
+            elif folder.exists(name):
+                parts.append(reader.parquet(folder / name))
+        rows = reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, StructType.fromDDL(schema))
+        return rows if versions is None else rows.where(F.col("model_version").isin(list(versions)))
 
     @staticmethod
     def _publications(versions: DataFrame) -> list[Publication]:

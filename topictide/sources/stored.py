@@ -12,6 +12,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -24,10 +25,11 @@ from topictide.sources.files import Draft, Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A keyed table folds this many writes of one tier into a single write of the next tier.
+# This many writes of one tier are folded into a single write of the next tier, unless they are large already.
 WRITES_PER_FOLD = 16
+FOLD_UP_TO_BYTES = 16 * 2**30
 
-# The tier of the folders that a rewrite reads or produces, which folding leaves alone.
+# The tier of the folders that folding leaves alone: large ones, and those that a rewrite reads or produces.
 BASE_TIER = -1
 
 # How long a replaced folder stays for the readers that started before it was replaced.
@@ -53,7 +55,7 @@ class Manifest:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser can remove from joins and unions."""
-    return spark.range(1).select(*[F.lit(None).cast(item.dataType).alias(item.name) for item in schema]).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class StoredTable:
@@ -87,7 +89,8 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows, and record ``notes`` in the same step."""
         if not self.manifest().holds(batch):
-            self._commit(self._write(rows), 0, (), batch, notes)
+            self._commit(self._write(rows), BASE_TIER if self.partition_by else 0, (), batch, notes)
+            self._fold()
 
     def replace(
         self,
@@ -148,6 +151,18 @@ class StoredTable:
         self._own_writes[draft] = time.monotonic()
         return written
 
+    def _fold(self) -> None:
+        """Merge small writes as they pile up, so that the folders grow only with the logarithm of the batches."""
+        for tier in itertools.count():
+            peers = [name for name, its_tier in self.manifest().folders.items() if its_tier == tier]
+            if len(peers) < WRITES_PER_FOLD:
+                return
+            with suppress(ConcurrentChange):
+                if sum(map(self.folder.size, peers)) > FOLD_UP_TO_BYTES:
+                    self._commit(peers, BASE_TIER, peers)
+                else:
+                    self._commit(self._write(self._rows(peers).hint("rebalance")), tier + 1, peers)
+
     def _commit(
         self,
         new: Sequence[str],
@@ -179,7 +194,8 @@ class KeyedTable(StoredTable):
     """A table with one row per key, where an upsert costs only as much as its batch.
 
     ``combine`` reduces any rows to one per key and must give the same result however the rows are grouped, as
-    "keep the latest" and "add up" do. Batches are stored side by side and combined when they are read.
+    "keep the latest" and "add up" do. Batches are stored side by side and combined when they are read. Rows that
+    already have each key once can be appended, which saves a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, combine: Transform):
@@ -190,11 +206,6 @@ class KeyedTable(StoredTable):
         """Merge rows into the table, and record ``notes`` in the same step."""
         self.append(self.combine(rows.select(*self.schema.names)), batch, notes)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Like :meth:`upsert`, for rows that already have each key once."""
-        super().append(rows, batch, notes)
-        self._fold()
-
     def writes(self) -> DataFrame:
         """The rows as they are stored, in which a key may occur once per folder."""
         return self._scan(self.manifest().folders)
@@ -207,17 +218,6 @@ class KeyedTable(StoredTable):
         rows = self._scan(folders)
         return self.combine(rows).select(*self.schema.names) if len(folders) > 1 else rows
 
-    def _fold(self) -> None:
-        """Keep the number of folders logarithmic in the number of batches."""
-        for tier in itertools.count():
-            peers = [name for name, its_tier in self.manifest().folders.items() if its_tier == tier]
-            if len(peers) < WRITES_PER_FOLD:
-                return
-            try:
-                self._commit(self._write(self._rows(peers)), tier + 1, peers)
-            except ConcurrentChange:
-                return
-
 
 def totals_table(spark: SparkSession, path: str, keys: str, totals: str) -> KeyedTable:
     """A keyed table whose ``totals`` columns add up over upserts. Both arguments are column declarations."""

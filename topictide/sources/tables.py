@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from topictide import schemas
 from topictide.operators.lookup import WordTable
@@ -21,9 +22,20 @@ TABLE_SCHEMAS = {
     "track_terms": schemas.TRACK_TERMS,
 }
 
-# Between these sizes a table is worth all cores but has too few row groups to occupy them, and is cheap to shuffle.
-SPREAD_FROM_BYTES = 2**20
-SPREAD_UP_TO_BYTES_PER_CORE = 2 * 2**20
+# A table below the first size per core has too few row groups to occupy the cores, and is cheap to shuffle.
+# Its rows are then spread over tasks that each get at least the second size.
+SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
+SPREAD_BYTES_PER_TASK = 256 * 2**10
+
+
+class InputTable(ParquetFolder):
+    """A table that comes in enough partitions for the work on its texts to use all cores."""
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        rows, size, cores = super()._load(reader), self.folder.size(), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+        narrow = tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE
+        return rows.repartition(tasks, rows.columns[0]) if narrow else rows
 
 
 class Tables:
@@ -33,30 +45,22 @@ class Tables:
         self.spark = spark
         self.path = str(path)
 
-    def source(self, name: str) -> ParquetFolder:
-        """A table as it lies, for jobs that only copy or count rows."""
-        return ParquetFolder(self.spark, f"{self.path}/{name}.parquet", TABLE_SCHEMAS[name])
+    def source(self, name: str, spread: bool = True) -> ParquetFolder:
+        """A table as a channel. Jobs that only copy or count rows gain nothing from ``spread``."""
+        return (InputTable if spread else ParquetFolder)(self.spark, f"{self.path}/{name}.parquet", TABLE_SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
-        """A table, in enough partitions for work on its texts to use all cores."""
-        source = self.source(name)
-        return self._spread(source, source.read())
+        return self.source(name).read()
 
     def stream(self, name: str) -> DataFrame:
-        """Like :meth:`read`, as a stream that also takes in files added later."""
-        source = self.source(name)
-        return self._spread(source, source.stream())
+        """A table as a stream that also takes in files added later."""
+        return self.source(name).stream()
 
     def stop_words(self) -> WordTable:
-        return parse_stop_words(self.source("stop_word_lines").read())
+        return parse_stop_words(self.read("stop_word_lines"))
 
     def lexicon(self) -> WordTable:
-        return WordTable(self.source("sentiment_lexicon").read())
+        return WordTable(self.read("sentiment_lexicon"))
 
     def models(self) -> ModelRegistry:
         return ModelRegistry(self.spark, self.path)
-
-    def _spread(self, source: ParquetFolder, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        narrow = SPREAD_FROM_BYTES <= source.folder.size() <= cores * SPREAD_UP_TO_BYTES_PER_CORE
-        return rows.repartition(cores, rows.columns[0]) if narrow else rows

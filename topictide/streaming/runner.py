@@ -68,3 +68,10 @@ class QueryGroup:
             if not active:
                 return False
             active[0].awaitTermination(POLL_SECONDS)
+
+
+def drain(query: StreamingQuery) -> None:
+    """Block until a running query has processed everything that was published before this call."""
+    # The first wait may be ended by a look at the source that began before the call. The second cannot.
+    query.processAllAvailable()
+    query.processAllAvailable()

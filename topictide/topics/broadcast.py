@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 
@@ -16,16 +17,13 @@ from topictide import schemas
 from topictide.topics import kernel
 from topictide.topics.model_set import ModelSet
 
+TERMS_PER_TASK = 50_000
+
 
 class BroadcastModels(ModelSet):
     """Per version, a table of ``term_index`` and ``term`` and a topics-by-terms matrix of weights in that order."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        vocabularies: Mapping[int, pa.Table],
-        weights: Mapping[int, np.ndarray],
-    ):
+    def __init__(self, spark: SparkSession, vocabularies: Mapping[int, pa.Table], weights: Mapping[int, np.ndarray]):
         super().__init__({version: len(matrix) for version, matrix in weights.items()})
         self.spark = spark
         self.vocabularies = vocabularies
@@ -43,24 +41,31 @@ class BroadcastModels(ModelSet):
         return cls(terms.sparkSession, vocabularies, weights)
 
     def terms(self) -> DataFrame:
-        tables = []
-        for version, matrix in self.weights.items():
-            topic_count, term_count = matrix.shape
-            weights = pa.ListArray.from_arrays(np.arange(term_count + 1) * topic_count, matrix.T.ravel())
-            table = self.vocabularies[version].add_column(0, "model_version", [np.full(term_count, version)])
-            tables.append(table.append_column("weights", [weights]))
-        tables = [table for table in tables if len(table)]
-        return self.spark.createDataFrame(pa.concat_tables(tables) if tables else [], schemas.MODEL_TERMS)
+        vocabularies, weights = self._shared_vocabularies, self.spark.sparkContext.broadcast(self.weights)
+        chunks = [
+            (version, start)
+            for version, vocabulary in self.vocabularies.items()
+            for start in range(0, len(vocabulary), TERMS_PER_TASK)
+        ]
+
+        def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for version, start in (chunks[number] for batch in batches for number in batch["id"].to_pylist()):
+                table = vocabularies.value[version].slice(start, TERMS_PER_TASK)
+                table = table.add_column(0, "model_version", [np.full(len(table), version)])
+                lists = kernel.column_lists(weights.value[version][:, start : start + TERMS_PER_TASK])
+                yield from table.append_column("weights", [lists]).to_batches()
+
+        return self.spark.range(0, len(chunks), 1, max(len(chunks), 1)).mapInArrow(list_terms, schemas.MODEL_TERMS)
 
     def score(self, posts: DataFrame, version: Column, tokens: Column, name: str) -> DataFrame:
-        terms, factors, topic_counts = self._shared_terms, self._shared_factors, self.topic_counts
+        vocabularies, factors, topic_counts = self._shared_vocabularies, self._shared_factors, self.topic_counts
 
         @F.arrow_udf(kernel.SCORE_TYPE)
         def infer_topics(versions: pa.Array, token_lists: pa.Array) -> pa.Array:
             widths, parts = np.zeros(len(versions), np.int64), []
             for model, rows, lists in _per_model(versions, token_lists):
                 widths[rows] = topic_counts[model]
-                places, term_ids = _known_tokens(lists, terms.value[model])
+                places, term_ids = _known_tokens(lists, vocabularies.value[model])
                 parts.append((kernel.bag_tokens(rows[places], term_ids), *factors.value[model]))
             return kernel.score_batch(widths, parts)
 
@@ -68,12 +73,12 @@ class BroadcastModels(ModelSet):
         return posts.withColumn(name, infer_topics.asNondeterministic()(version.cast("bigint"), tokens))
 
     def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
-        terms = self._shared_terms
+        vocabularies = self._shared_vocabularies
 
         def encode_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for model, rows, lists in _per_model(*batch.columns):
-                    places, term_ids = _known_tokens(lists, terms.value[model])
+                    places, term_ids = _known_tokens(lists, vocabularies.value[model])
                     encoded = pa.ListArray.from_arrays(np.searchsorted(places, np.arange(len(rows) + 1)), term_ids)
                     yield pa.record_batch({"model_version": np.full(len(rows), model), "term_ids": encoded})
 
@@ -86,11 +91,11 @@ class BroadcastModels(ModelSet):
         factors = self._shared_factors
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies: dict[int, np.ndarray] = {}
+            tallies: dict[int, np.ndarray] = defaultdict(float)
             for batch in batches:
-                for model, rows, lists in _per_model(batch["model_version"], batch["term_ids"]):
+                for model, _, lists in _per_model(batch["model_version"], batch["term_ids"]):
                     bags = kernel.bag_tokens(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
-                    tallies[model] = tallies.get(model, 0.0) + kernel.tally_terms(bags, *factors.value[model], max_sweeps)
+                    tallies[model] += kernel.tally_terms(bags, *factors.value[model], max_sweeps)
             for model, tally in tallies.items():
                 yield kernel.tally_batch(model, np.arange(tally.shape[1]), tally)
 
@@ -106,14 +111,13 @@ class BroadcastModels(ModelSet):
         return BroadcastModels(self.spark, self.vocabularies, weights), likelihood
 
     def release(self) -> None:
-        for name in ("_shared_terms", "_shared_factors"):
+        for name in ("_shared_vocabularies", "_shared_factors"):
             if name in vars(self):
                 vars(self)[name].unpersist()
 
     @cached_property
-    def _shared_terms(self) -> Broadcast:
-        terms = {version: table["term"].combine_chunks() for version, table in self.vocabularies.items()}
-        return self.spark.sparkContext.broadcast(terms)
+    def _shared_vocabularies(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.vocabularies)
 
     @cached_property
     def _shared_factors(self) -> Broadcast:
@@ -134,8 +138,8 @@ def _per_model(versions: pa.Array, lists: pa.Array) -> Iterator[tuple[int, np.nd
         yield int(model), rows, lists if len(rows) == len(lists) else lists.take(rows)
 
 
-def _known_tokens(token_lists: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _known_tokens(token_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each token that is a term, the place of its list and the place of the term."""
     tokens = token_lists.flatten()
-    term_ids = pc.index_in(tokens, value_set=terms.cast(tokens.type))
+    term_ids = pc.index_in(tokens, value_set=vocabulary["term"].combine_chunks().cast(tokens.type))
     return pc.list_parent_indices(token_lists).filter(term_ids.is_valid()).to_numpy(), term_ids.drop_null().to_numpy()

@@ -34,10 +34,10 @@ class JoinedModels(ModelSet):
 
         # The function is deterministic. The mark only keeps the optimiser from copying it into filters.
         scores = infer_topics.asNondeterministic()("_version", "_totals", "_entries")
-        return self._with_weights(posts, version, tokens).select(*posts.columns, scores.alias(name))
+        return self._with_weights(with_row_key(posts), version, tokens).select(*posts.columns, scores.alias(name))
 
     def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
-        return posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens"))
+        return with_row_key(posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens")))
 
     def train_pass(
         self, corpus: DataFrame, retention: float = 0.0, max_sweeps: int | None = None
@@ -56,15 +56,17 @@ class JoinedModels(ModelSet):
             share = F.coalesce(F.get("shares", topic), F.lit(0.0))
             return retention * weight + (1 - retention) / F.size("weights") + share
 
-        terms = self._terms.join(sums.withColumnRenamed("term_id", "term_index"), ["model_version", "term_index"], "left")
+        shares = sums.withColumnRenamed("term_id", "term_index")
+        terms = self._terms.join(shares, ["model_version", "term_index"], "left")
         return JoinedModels(terms.withColumn("weights", F.transform("weights", updated)), self.topic_counts), likelihood
 
-    def _with_weights(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
+    def _with_weights(self, keyed: DataFrame, version: Column, tokens: Column) -> DataFrame:
         """Add ``_version``, the model's topic ``_totals`` and the ``_entries`` of the post's known tokens."""
         entries = self._terms.select(
             F.concat_ws(" ", "model_version", "term").alias("word"), F.struct("term_index", "weights").alias("entry")
         )
-        keyed = with_row_key(posts.withColumn("_version", version.cast("bigint")))
+        # A post may come once for each of several models.
+        keyed = keyed.withColumn("_version", version.cast("bigint")).withColumn(ROW_KEY, F.struct(ROW_KEY, "_version"))
         words = F.transform(tokens, lambda token: F.concat_ws(" ", "_version", token))
         found = look_up_by_join(keyed, words, entries, "_entries").withColumn("_entries", F.array_compact("_entries"))
         return found.join(self._topic_totals(), "_version").drop(ROW_KEY)

@@ -110,6 +110,11 @@ def tally_terms(bags: Bags, affinity: np.ndarray, probability: np.ndarray, max_s
 def tally_batch(model: int, terms: np.ndarray, tally: np.ndarray) -> pa.RecordBatch:
     """The terms of a tally that occurred, as rows of model, term, log likelihood and shares."""
     seen = np.flatnonzero(tally[1:].any(axis=0))
-    shares = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * (len(tally) - 1), tally[1:, seen].T.ravel())
+    shares = column_lists(tally[1:, seen])
     columns = [pa.array(np.full(len(seen), model)), pa.array(terms[seen], pa.int32()), pa.array(tally[0, seen]), shares]
     return pa.RecordBatch.from_arrays(columns, ["model_version", "term_id", "log_likelihood", "shares"])
+
+
+def column_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The columns of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(matrix.shape[1] + 1) * len(matrix), matrix.T.ravel())

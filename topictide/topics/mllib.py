@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
@@ -24,9 +23,10 @@ def feature_pipeline(features: TextFeatures) -> PipelineModel:
     memory, so it may have at most ``VOCABULARY_SIZE`` terms; ``TextFeatures.count_terms`` has no such limit.
     """
     rows = features.vocabulary.select("term_index", "term").take(VOCABULARY_SIZE + 1)
-    if not 0 < len(rows) <= VOCABULARY_SIZE:
-        raise ValueError(f"Spark ML needs a vocabulary of 1 to {VOCABULARY_SIZE} terms")
-    terms = [row.term for row in sorted(rows)]
+    if len(rows) > VOCABULARY_SIZE:
+        raise ValueError(f"a Spark ML vocabulary may have at most {VOCABULARY_SIZE} terms")
+    # Spark ML refuses an empty vocabulary, and no token is empty.
+    terms = [row.term for row in sorted(rows)] or [""]
     return PipelineModel(
         [
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=features.token_pattern, gaps=False),
@@ -49,6 +49,6 @@ def train_with_mllib(
     vectors = pipeline.transform(posts.select("text").where(has_text(F.col("text"))))
     lda = LDA(k=settings.topic_count, maxIter=settings.iterations, seed=settings.seed, featuresCol="vectors")
     weights = lda.setParams(**lda_params).fit(vectors).topicsMatrix().toArray().T
-    vocabulary: pa.Table = features.vocabulary.select("term_index", "term").toArrow().sort_by("term_index")
+    vocabulary = features.vocabulary.select("term_index", "term").toArrow().sort_by("term_index")
     models = BroadcastModels(posts.sparkSession, {0: vocabulary}, {0: weights})
     return TopicModel(models, 0, settings.token_pattern, stop_words, settings.iterations)

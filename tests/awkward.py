@@ -140,13 +140,14 @@ def _tables(chance: random.Random) -> dict[str, pa.Table]:
 
 
 def _deliveries(chance: random.Random, count: int, days: int) -> list[tuple[str, int, dt.datetime]]:
-    """Ids, own times and arrivals. A third share one id, many lie on the edge of an hour, and some are late or early."""
+    """Ids, own times and arrivals. A third share one id, many lie on the edge of an hour, some are late or early."""
     deliveries = []
     for number in range(count):
         hour_ms = START_MS + chance.randrange(24 * days) * HOUR_MS
         own_ms = hour_ms + chance.choice([0, HOUR_MS - 1, 10_000, chance.randrange(HOUR_MS)])
         delay_ms = chance.choice([0, 0, 0.5, 1, 9_999, HOUR_MS, 30 * HOUR_MS, -2_000])
-        deliveries.append((str(2**53 + (1 if number % 3 == 0 else number // 2 * 2)), own_ms, instant(own_ms + delay_ms)))
+        post_id = 2**53 + (1 if number % 3 == 0 else number // 2 * 2)
+        deliveries.append((str(post_id), own_ms, instant(own_ms + delay_ms)))
     return deliveries + deliveries[:5]
 
 
@@ -224,7 +225,8 @@ def _weights(chance: random.Random) -> pa.Table:
 
 def _scored_posts(chance: random.Random) -> pa.Table:
     def sentiment() -> dict | None:
-        scores = {"polarity": chance.choice([None, -1, -0.25, -0.1, 0, 0.6, 1]), "subjectivity": chance.choice([0, 0.3, 1])}
+        polarity = chance.choice([None, -1, -0.25, -0.1, 0, 0.6, 1])
+        scores = {"polarity": polarity, "subjectivity": chance.choice([0, 0.3, 1])}
         return chance.choice([None, {}, {"polarity": 0.5}, *[scores] * 12])
 
     rows = [

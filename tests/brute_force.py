@@ -57,7 +57,7 @@ class Model:
         """The mean log probability of the known tokens when every text takes its likeliest topic."""
         known = [self.known(text) for text in texts]
         best = [
-            max(sum(math.log(self.weights[token][topic] / self.totals[topic]) for token in text) for topic in self.topics)
+            max(sum(math.log(self.weights[token][at] / self.totals[at]) for token in text) for at in self.topics)
             for text in known
         ]
         return sum(best) / sum(map(len, known))

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import frame, records, run_sql
 from topictide.operators.word_trends import shrink_counts
@@ -33,7 +32,8 @@ def is_near_quantile(value, ordered, fraction, slack):
 def test_distinct_authors(spark, folder):
     sql = f"""SELECT topic, event_day, count(*) AS documents, count(DISTINCT screen_name) AS authors
               FROM {documents.MAIN_TOPICS} GROUP BY ALL"""
-    for found, exact in paired(documents.approx_topic_authors(spark, folder), run_sql(folder, sql), "topic", "event_day"):
+    estimates = documents.approx_topic_authors(spark, folder)
+    for found, exact in paired(estimates, run_sql(folder, sql), "topic", "event_day"):
         assert found["documents"] == exact["documents"]
         assert found["authors"] == pytest.approx(exact["authors"], rel=0.05)
 
@@ -85,4 +85,5 @@ def test_a_summary_keeps_its_size_and_error_over_many_merges(spark):
         summary = shrink_counts(frame(spark, [*summary, *counts.items()], schema), counters).collect()
         assert len(summary) <= counters
     assert "steady" in dict(summary)
-    assert all(0 <= count - dict(summary).get(word, 0) <= exact.total() / (counters + 1) for word, count in exact.items())
+    for word, count in exact.items():
+        assert 0 <= count - dict(summary).get(word, 0) <= exact.total() / (counters + 1)

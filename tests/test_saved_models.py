@@ -43,9 +43,8 @@ def test_digamma_everywhere(x):
 
 def test_tiny_weights_do_not_underflow():
     weights = np.array([[1e-9, 5.0], [2e-9, 1.0]])
-    affinity, _ = kernel.term_factors(weights, weights.sum(axis=1))
-    mixes, _ = kernel.fit_posts(kernel.bag_tokens(np.array([0]), np.array([0])), affinity)
-    np.testing.assert_allclose(mixes[:, 0], [0.25, 0.75])
+    fit = kernel.fit_posts(kernel.bag_tokens(np.array([0]), np.array([0])), weights[:, :1], weights.sum(axis=1))
+    np.testing.assert_allclose(fit.mixes[:, 0], [0.25, 0.75])
 
 
 def test_mixes_of_the_newest_model(spark, data_dir, model_layout, posts, newest):
@@ -62,8 +61,8 @@ def test_posts_take_the_model_in_force_on_arrival(spark, data_dir, model_layout,
     for post in posts:
         model = [model for time, model in published if time <= max(post["received_at"], published[0][0])][-1]
         expected += [
-            {"delivery_id": post["delivery_id"], "topic": f"topic_{at}", "model_version": model.version, "weight": weight}
-            for at, weight in enumerate(model.mix(post["text"]))
+            {"delivery_id": post["delivery_id"], "topic": f"topic_{at}", "model_version": model.version, "weight": part}
+            for at, part in enumerate(model.mix(post["text"]))
         ]
     assert_same(models.classify_with_model_swap(spark, data_dir), expected)
 
@@ -77,7 +76,7 @@ def test_daily_perplexity(spark, data_dir, model_layout, posts, newest):
     for day, texts in days.items():
         known = sum(len(newest.known(text)) for text in texts)
         perplexity = math.exp(-sum(map(newest.log_likelihood, texts)) / known)
-        expected.append({"arrival_day": day, "known_posts": len(texts), "known_tokens": known, "perplexity": perplexity})
+        expected.append(dict(arrival_day=day, known_posts=len(texts), known_tokens=known, perplexity=perplexity))
     assert_same(models.model_perplexity_daily(spark, data_dir), expected)
 
 

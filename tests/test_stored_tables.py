@@ -40,6 +40,22 @@ def test_a_replayed_batch_changes_nothing_but_another_stream_is_no_replay(spark,
     assert table.manifest().notes == {"seen": 1}
 
 
+def test_a_restarted_job_finds_the_last_of_many_manifests(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MANIFESTS_PER_SHELF", 2)
+    for number in range(1, 5):
+        StoredTable(spark, tmp_path, SCHEMA).replace(rows(a=number))
+        assert StoredTable(spark, tmp_path, SCHEMA).manifest().number == number
+
+
+def test_large_writes_are_not_folded(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_PER_FOLD", 2)
+    monkeypatch.setattr(stored, "FOLD_UP_TO_BYTES", 1)
+    table = StoredTable(spark, tmp_path, SCHEMA)
+    for number in range(3):
+        table.append(rows(a=number))
+    assert len(table.manifest().folders) == len(contents(table)) == 3 and table.unused_folders() == []
+
+
 def test_readers_never_see_a_write_that_failed_half_way(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path, SCHEMA)
     table.append(rows(a=1))

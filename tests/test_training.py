@@ -157,7 +157,8 @@ def test_every_document_gets_a_mix_and_the_hours_add_them_up(spark, data_dir):
         assert row["known_words"] == len(bags[row["delivery_id"]])
         mixes[row["delivery_id"]].append(row["weight"])
     assert mixes.keys() == bags.keys()
-    assert all(len(mixes[post]) == 3 and sum(mixes[post]) == pytest.approx(int(bool(bag))) for post, bag in bags.items())
+    for post, bag in bags.items():
+        assert len(mixes[post]) == 3 and sum(mixes[post]) == pytest.approx(1 if bag else 0)
     assert len({(bag, tuple(mixes[post])) for post, bag in bags.items()}) == len(set(bags.values()))
 
     distances = defaultdict(list)

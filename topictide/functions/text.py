@@ -30,13 +30,13 @@ def quote_pattern(literal: Column) -> Column:
     return F.regexp_replace(literal, r"\p{Punct}", r"\\$0")
 
 
-def holds_term(text: Column, term: Column) -> Column:
-    """Whether ``term`` occurs literally in ``text`` with no ASCII letter, digit or underscore on either side."""
-    return F.regexp_like(text, F.concat(F.lit(NO_WORD_BEFORE), quote_pattern(term), F.lit(NO_WORD_AFTER)))
+def whole_term_pattern(term: Column) -> Column:
+    """A regular expression for ``term``, taken literally, with no ASCII letter, digit or underscore on either side."""
+    return F.concat(F.lit(NO_WORD_BEFORE), quote_pattern(term), F.lit(NO_WORD_AFTER))
 
 
 def holds_any_term(text: Column, terms: Sequence[str]) -> Column:
-    """Like :func:`holds_term` for a short, fixed list of terms, in any case. Empty terms match nothing."""
+    """Whether the text holds one of a few terms as a whole, in any case. Empty terms match nothing."""
     patterns = [quote_pattern(F.lit(term)) for term in terms if term]
     if not patterns:
         return F.lit(False)

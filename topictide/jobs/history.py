@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from topictide.functions.clock import day_start, utc_day
 from topictide.operators.enrichment import hourly_topics
-from topictide.operators.messages import accepted, decode_posts, decode_weights
+from topictide.operators.messages import accepted, decode_posts, decode_weights, drop_usable_payloads
 from topictide.operators.series import roll_up_days
 from topictide.session import cached
 from topictide.sources.channels import Channel
@@ -28,9 +28,9 @@ DAILY_FIELDS = "value double, active_hours bigint, peak_hour timestamp, peak_wei
 
 def rebuild_series(archive: Channel, model: TopicModel, series: SeriesStore, quarantine: Quarantine) -> None:
     """Score the whole raw archive with one model and swap the result in for the stored hourly series."""
-    decoded = decode_posts(archive.read()).select("msg_id", "received_at", "payload", "reason", "timestamp_ms", "text")
-    with quarantine.screen(decoded) as posts:
-        series.replace(hourly_topics(posts, model).withColumn("model_version", F.lit(model.version)))
+    scored = model.score(drop_usable_payloads(decode_posts(archive.read())))
+    with quarantine.screen(scored.select(*quarantine.schema.names, "timestamp_ms", "topics")) as posts:
+        series.replace(hourly_topics(posts).withColumn("model_version", F.lit(model.version)))
 
 
 def loaded_series(spark: SparkSession, path: str) -> KeyedTable:

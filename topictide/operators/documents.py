@@ -35,7 +35,8 @@ def flatten_documents(documents: DataFrame, topic_count: int) -> DataFrame:
         "sentiment": ["polarity", "subjectivity"],
         "topic_distribution": [f"topic_{number}" for number in range(topic_count)],
     }
-    return documents.withColumns({key: F.col(name)[key] for name, keys in entries.items() for key in keys}).drop(*entries)
+    columns = {key: F.col(name)[key] for name, keys in entries.items() for key in keys}
+    return documents.withColumns(columns).drop(*entries)
 
 
 def hourly_topic_mood(documents: DataFrame) -> DataFrame:

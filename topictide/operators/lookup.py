@@ -83,8 +83,10 @@ class WordTable:
         if self._inline is None:
             kept = F.filter(words, lambda _, place: F.get("_listed", place).isNotNull() == keep_listed)
             return self.look_up(rows, words, "_listed").withColumn(words, kept).drop("_listed")
-        listed = sorted({row.word for row in self._inline})
-        return rows.withColumn(words, F.filter(words, lambda word: word.isin(listed) == keep_listed))
+        # Column.isin would cost several calls to the JVM per word. Hexadecimal literals need no escaping.
+        listed = ", ".join(f"string(X'{row.word.encode().hex()}')" for row in self._inline)
+        is_listed = f"word IN ({listed})" if listed else "false"
+        return rows.withColumn(words, F.expr(f"filter(`{words}`, word -> ({is_listed}) = {keep_listed})"))
 
     @cached_property
     def _entries(self) -> DataFrame:

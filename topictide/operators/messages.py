@@ -46,6 +46,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "received_at", "reason", "payload")
 
 
+def drop_usable_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the payload only where the quarantine will want it, so that later steps do not carry it along."""
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """Decode raw feed messages. A usable post has a 64-bit id, a time and a text that is not empty."""
     posts = extract_json(

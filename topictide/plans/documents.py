@@ -103,7 +103,8 @@ def topic_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOPIC_SENTIMENT_HOURLY_SQL = f"""
     SELECT topic, hour_start, count(*) AS documents, sum(share) AS weight,
-           sum(share * polarity) / sum(share) AS mean_polarity, sum(share * subjectivity) / sum(share) AS mean_subjectivity
+           sum(share * polarity) / sum(share) AS mean_polarity,
+           sum(share * subjectivity) / sum(share) AS mean_subjectivity
     FROM {TOPIC_WEIGHTS} WHERE share > 0 AND polarity IS NOT NULL AND subjectivity IS NOT NULL GROUP BY ALL"""
 
 
@@ -157,7 +158,8 @@ TOPIC_KEYWORDS_DAILY_SQL = f"""
            CAST(row_number() OVER (PARTITION BY topic, event_day ORDER BY round(weight, 6) DESC, word) AS INTEGER)
                AS word_rank,
            word, weight
-    FROM (SELECT topic, event_day, word, sum(share) AS weight FROM {sql_words(TOPIC_WEIGHTS)} WHERE share > 0 GROUP BY ALL)
+    FROM (SELECT topic, event_day, word, sum(share) AS weight
+          FROM {sql_words(TOPIC_WEIGHTS)} WHERE share > 0 GROUP BY ALL)
     QUALIFY word_rank <= 10"""
 
 

@@ -73,7 +73,9 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid posts, typed and cut down to the fields that the later jobs use."""
     posts = accepted(decode_posts(Tables(spark, data_dir).read("feed_messages")))
     event_time = F.timestamp_millis("timestamp_ms").alias("event_time")
-    return posts.select("msg_id", "id_str", "text", "timestamp_ms", event_time, "created_at", "screen_name", "time_zone")
+    return posts.select(
+        "msg_id", "id_str", "text", "timestamp_ms", event_time, "created_at", "screen_name", "time_zone"
+    )
 
 
 PARSE_POSTS_SQL = f"""

@@ -85,7 +85,8 @@ def hourly_weight_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = scratch_folder(spark, "series")
     store = SeriesStore(spark, f"{work}/points")
-    start_closing_series(_stream(spark, data_dir), store, f"{work}/checkpoint", trigger=CATCH_UP).awaitTermination()
+    weights = valid_weights(Tables(spark, data_dir).source("weight_messages", split_backlog=False).stream())
+    start_closing_series(weights, store, f"{work}/checkpoint", trigger=CATCH_UP).awaitTermination()
     return store.read().select("topic", "hour_start", F.col("posts").alias("messages"), "weight")
 
 
@@ -103,7 +104,8 @@ def hourly_weight_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_WEIGHT_DEDUPLICATED_SQL = f"""
     SELECT topic, hour_start, count(*) AS messages, sum(weight) AS weight
     FROM (SELECT * FROM {VALID_WEIGHTS}
-          QUALIFY id_str IS NULL OR row_number() OVER (PARTITION BY id_str, topic ORDER BY received_at DESC, msg_id DESC) = 1)
+          QUALIFY id_str IS NULL
+               OR row_number() OVER (PARTITION BY id_str, topic ORDER BY received_at DESC, msg_id DESC) = 1)
     GROUP BY ALL"""
 
 
@@ -171,7 +173,8 @@ def merge_weights_into_series(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_WEIGHTS_INTO_SERIES_SQL = f"""
     SELECT topic, hour_start, sum(added) AS weight, count(*) AS loads, arg_min(added, day) AS first_weight,
            max(day) AS last_load
-    FROM (SELECT topic, hour_start, {sql_day(ARRIVAL_MS)} AS day, sum(weight) AS added FROM {VALID_WEIGHTS} GROUP BY ALL)
+    FROM (SELECT topic, hour_start, {sql_day(ARRIVAL_MS)} AS day, sum(weight) AS added
+          FROM {VALID_WEIGHTS} GROUP BY ALL)
     GROUP BY ALL"""
 
 

@@ -41,7 +41,8 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMOVE_STOP_WORDS_SQL = f"""
-    SELECT delivery_id, CAST(row_number() OVER (PARTITION BY delivery_id ORDER BY place) - 1 AS INTEGER) AS word_pos, word
+    SELECT delivery_id,
+           CAST(row_number() OVER (PARTITION BY delivery_id ORDER BY place) - 1 AS INTEGER) AS word_pos, word
     FROM {sql_words("posts")}"""
 
 
@@ -102,10 +103,12 @@ def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RISING_TERMS_SQL = f"""
-    WITH usage AS (SELECT event_day, word, count(DISTINCT delivery_id) AS posts FROM {sql_words(TIMED_POSTS)} GROUP BY ALL),
+    WITH usage AS (
+        SELECT event_day, word, count(DISTINCT delivery_id) AS posts FROM {sql_words(TIMED_POSTS)} GROUP BY ALL),
     compared AS (
         SELECT today.*, coalesce(earlier.posts, 0) AS previous_posts
-        FROM usage today LEFT JOIN usage earlier ON earlier.word = today.word AND earlier.event_day = today.event_day - 1)
+        FROM usage today LEFT JOIN usage earlier
+             ON earlier.word = today.word AND earlier.event_day = today.event_day - 1)
     SELECT event_day,
            CAST(row_number() OVER (PARTITION BY event_day ORDER BY posts - previous_posts DESC, word) AS INTEGER)
                AS word_rank,

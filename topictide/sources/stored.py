@@ -32,6 +32,9 @@ FOLD_UP_TO_BYTES = 16 * 2**30
 # The tier of the folders that folding leaves alone: large ones, and those that a rewrite reads or produces.
 BASE_TIER = -1
 
+# Manifests lie in subfolders of this many, so that finding the last one never lists a year of batches.
+MANIFESTS_PER_SHELF = 500
+
 # How long a replaced folder stays for the readers that started before it was replaced.
 READER_GRACE_SECONDS = 3_600
 
@@ -73,7 +76,8 @@ class StoredTable:
         """The table's present state."""
         if self._manifest is None:
             self._manifest = Manifest()
-            number = int(max(self.folder.names("manifests"), default="0").removesuffix(".json"))
+            last_shelf = int(max(self.folder.names("manifests"), default=0))
+            number = max(last_shelf * MANIFESTS_PER_SHELF - 1, 0)
         else:
             number = self._manifest.number
         while self.folder.exists(_manifest_name(number + 1)):
@@ -230,4 +234,4 @@ def totals_table(spark: SparkSession, path: str, keys: str, totals: str) -> Keye
 
 
 def _manifest_name(number: int) -> str:
-    return f"manifests/{number:012d}.json"
+    return f"manifests/{number // MANIFESTS_PER_SHELF:09d}/{number:012d}.json"

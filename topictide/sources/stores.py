@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from topictide import schemas
 from topictide.operators.documents import latest_documents
-from topictide.operators.messages import accepted, rejected
+from topictide.operators.messages import accepted, drop_usable_payloads, rejected
 from topictide.operators.ordering import latest
 from topictide.session import cached
 from topictide.sources.batches import Batch
@@ -43,7 +43,7 @@ class Quarantine(StoredTable):
 
         Without a ``batch`` the input is a whole data set, whose rejects take the place of those of the last scan.
         """
-        with cached(decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))) as rows:
+        with cached(drop_usable_payloads(decoded)) as rows:
             if batch is None:
                 self.replace(rejected(rows))
             else:

@@ -27,6 +27,9 @@ TABLE_SCHEMAS = {
 SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
 SPREAD_BYTES_PER_TASK = 256 * 2**10
 
+# Bounds what a job caches, and repeats after a failure, while it works off a large table as a stream.
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 class InputTable(ParquetFolder):
     """A table that comes in enough partitions for the work on its texts to use all cores."""
@@ -45,9 +48,16 @@ class Tables:
         self.spark = spark
         self.path = str(path)
 
-    def source(self, name: str, spread: bool = True) -> ParquetFolder:
-        """A table as a channel. Jobs that only copy or count rows gain nothing from ``spread``."""
-        return (InputTable if spread else ParquetFolder)(self.spark, f"{self.path}/{name}.parquet", TABLE_SCHEMAS[name])
+    def source(self, name: str, spread: bool = True, split_backlog: bool = True) -> ParquetFolder:
+        """A table as a channel.
+
+        Jobs that only copy or count rows gain nothing from ``spread``. Files are in no order of time, so jobs that
+        depend on the order of arrival must not ``split_backlog`` into several batches.
+        """
+        batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+        options = {"maxBytesPerTrigger": str(batch_bytes)} if split_backlog else {}
+        kind = InputTable if spread else ParquetFolder
+        return kind(self.spark, f"{self.path}/{name}.parquet", TABLE_SCHEMAS[name], options)
 
     def read(self, name: str) -> DataFrame:
         return self.source(name).read()

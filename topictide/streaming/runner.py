@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topictide.sources.batches import Batch
 
+log = logging.getLogger(__name__)
+
 # Arguments of DataStreamWriter.trigger. The first two keep running; the last processes what is there and ends.
 Trigger = Mapping[str, Any]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
@@ -29,14 +34,18 @@ def each_batch(
     """Start a query that hands every micro-batch, with its identity, to ``handle``."""
     if not checkpoint:
         raise ValueError("no checkpoint folder is named")
-    context = stream.sparkSession.sparkContext
+    # The query id lives in the checkpoint. A new checkpoint counts from 0 again and must not look like a replay.
+    query_id: Future[str] = Future()
 
     def deliver(rows: DataFrame, number: int) -> None:
-        # The query id lives in the checkpoint. A new checkpoint counts from 0 again and must not look like a replay.
-        handle(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
+        started = time.monotonic()
+        handle(rows, Batch(query_id.result(), number))
+        log.info("batch %d of %s took %.1f s", number, checkpoint, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(deliver).start()
+    query = writer.trigger(**trigger).foreachBatch(deliver).start()
+    query_id.set_result(query.id)
+    return query
 
 
 class QueryGroup:

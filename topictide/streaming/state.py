@@ -52,7 +52,8 @@ def decayed_sum(half_life_ms: int = HOUR_MS) -> UpdateRule:
         messages, previous_ms, score = previous or (0, int(times.min()), 0.0)
         last_ms = max(previous_ms, int(times.max()))
         added = float((new["score"].to_numpy() * np.exp2((times - last_ms) / half_life_ms)).sum())
-        return messages + int(new["messages"].sum()), last_ms, score * 2 ** ((previous_ms - last_ms) / half_life_ms) + added
+        kept = score * 2 ** ((previous_ms - last_ms) / half_life_ms)
+        return messages + int(new["messages"].sum()), last_ms, kept + added
 
     values = {"messages": "1", "last_event_ms": "timestamp_ms", "score": "weight"}
     return UpdateRule("messages bigint, last_event_ms bigint, score double", values, update)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 
@@ -41,7 +40,7 @@ class BroadcastModels(ModelSet):
         return cls(terms.sparkSession, vocabularies, weights)
 
     def terms(self) -> DataFrame:
-        vocabularies, weights = self._shared_vocabularies, self.spark.sparkContext.broadcast(self.weights)
+        vocabularies, weights = self._shared_vocabularies, self._shared_weights
         chunks = [
             (version, start)
             for version, vocabulary in self.vocabularies.items()
@@ -52,13 +51,14 @@ class BroadcastModels(ModelSet):
             for version, start in (chunks[number] for batch in batches for number in batch["id"].to_pylist()):
                 table = vocabularies.value[version].slice(start, TERMS_PER_TASK)
                 table = table.add_column(0, "model_version", [np.full(len(table), version)])
-                lists = kernel.column_lists(weights.value[version][:, start : start + TERMS_PER_TASK])
+                matrix, _ = weights.value[version]
+                lists = kernel.column_lists(matrix[:, start : start + TERMS_PER_TASK])
                 yield from table.append_column("weights", [lists]).to_batches()
 
         return self.spark.range(0, len(chunks), 1, max(len(chunks), 1)).mapInArrow(list_terms, schemas.MODEL_TERMS)
 
     def score(self, posts: DataFrame, version: Column, tokens: Column, name: str) -> DataFrame:
-        vocabularies, factors, topic_counts = self._shared_vocabularies, self._shared_factors, self.topic_counts
+        vocabularies, weights, topic_counts = self._shared_vocabularies, self._shared_weights, self.topic_counts
 
         @F.arrow_udf(kernel.SCORE_TYPE)
         def infer_topics(versions: pa.Array, token_lists: pa.Array) -> pa.Array:
@@ -66,7 +66,9 @@ class BroadcastModels(ModelSet):
             for model, rows, lists in _per_model(versions, token_lists):
                 widths[rows] = topic_counts[model]
                 places, term_ids = _known_tokens(lists, vocabularies.value[model])
-                parts.append((kernel.bag_tokens(rows[places], term_ids), *factors.value[model]))
+                if len(term_ids):
+                    bags, (matrix, totals) = kernel.bag_tokens(rows[places], term_ids), weights.value[model]
+                    parts.append((bags, matrix.take(bags.term_ids, axis=1), totals))
             return kernel.score_batch(widths, parts)
 
         # The function is deterministic. The mark only keeps the optimiser from copying it into filters.
@@ -77,10 +79,12 @@ class BroadcastModels(ModelSet):
 
         def encode_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for model, rows, lists in _per_model(*batch.columns):
+                for model, _, lists in _per_model(*batch.columns):
                     places, term_ids = _known_tokens(lists, vocabularies.value[model])
-                    encoded = pa.ListArray.from_arrays(np.searchsorted(places, np.arange(len(rows) + 1)), term_ids)
-                    yield pa.record_batch({"model_version": np.full(len(rows), model), "term_ids": encoded})
+                    # A post without known tokens adds nothing to a pass and gets no row.
+                    starts = np.flatnonzero(np.diff(places, prepend=-1))
+                    encoded = pa.ListArray.from_arrays(np.append(starts, len(places)), term_ids)
+                    yield pa.record_batch({"model_version": np.full(len(encoded), model), "term_ids": encoded})
 
         tokenized = posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens"))
         return tokenized.mapInArrow(encode_terms, "model_version bigint, term_ids array<int>")
@@ -88,16 +92,21 @@ class BroadcastModels(ModelSet):
     def train_pass(
         self, corpus: DataFrame, retention: float = 0.0, max_sweeps: int | None = None
     ) -> tuple[ModelSet, float | None]:
-        factors = self._shared_factors
+        shared = self._shared_weights
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies: dict[int, np.ndarray] = defaultdict(float)
+            tallies: dict[int, np.ndarray] = {}
             for batch in batches:
                 for model, _, lists in _per_model(batch["model_version"], batch["term_ids"]):
+                    matrix, totals = shared.value[model]
+                    if model not in tallies:
+                        tallies[model] = np.zeros((matrix.shape[1], 1 + len(matrix)))
                     bags = kernel.bag_tokens(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
-                    tallies[model] += kernel.tally_terms(bags, *factors.value[model], max_sweeps)
+                    met = bags.term_ids
+                    tallies[model][met] += kernel.tally_terms(bags, matrix.take(met, axis=1), totals, max_sweeps).T
             for model, tally in tallies.items():
-                yield kernel.tally_batch(model, np.arange(tally.shape[1]), tally)
+                met = np.flatnonzero(tally.any(axis=1))
+                yield kernel.tally_batch(model, met, tally[met].T)
 
         # At most one row per term comes back, so the result is no larger than the models themselves.
         sums = self._sum_tallies(corpus, tally_partition).toArrow()
@@ -111,7 +120,7 @@ class BroadcastModels(ModelSet):
         return BroadcastModels(self.spark, self.vocabularies, weights), likelihood
 
     def release(self) -> None:
-        for name in ("_shared_vocabularies", "_shared_factors"):
+        for name in ("_shared_vocabularies", "_shared_weights"):
             if name in vars(self):
                 vars(self)[name].unpersist()
 
@@ -120,9 +129,10 @@ class BroadcastModels(ModelSet):
         return self.spark.sparkContext.broadcast(self.vocabularies)
 
     @cached_property
-    def _shared_factors(self) -> Broadcast:
-        factors = {version: kernel.term_factors(matrix, matrix.sum(axis=1)) for version, matrix in self.weights.items()}
-        return self.spark.sparkContext.broadcast(factors)
+    def _shared_weights(self) -> Broadcast:
+        """Per version, the matrix and its sums per topic."""
+        with_totals = {version: (matrix, matrix.sum(axis=1)) for version, matrix in self.weights.items()}
+        return self.spark.sparkContext.broadcast(with_totals)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -140,6 +150,10 @@ def _per_model(versions: pa.Array, lists: pa.Array) -> Iterator[tuple[int, np.nd
 
 def _known_tokens(token_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each token that is a term, the place of its list and the place of the term."""
-    tokens = token_lists.flatten()
-    term_ids = pc.index_in(tokens, value_set=vocabulary["term"].combine_chunks().cast(tokens.type))
-    return pc.list_parent_indices(token_lists).filter(term_ids.is_valid()).to_numpy(), term_ids.drop_null().to_numpy()
+    tokens = token_lists.flatten().dictionary_encode()
+    # The hash table is built anew for every batch, so it is built from the batch's few distinct tokens.
+    hits = pc.index_in(vocabulary["term"], value_set=tokens.dictionary)
+    term_of_token = np.full(len(tokens.dictionary), -1, np.int32)
+    term_of_token[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid().to_numpy())
+    term_ids = term_of_token[tokens.indices.to_numpy()]
+    return pc.list_parent_indices(token_lists).to_numpy()[term_ids >= 0], term_ids[term_ids >= 0]

@@ -29,7 +29,7 @@ class JoinedModels(ModelSet):
     def score(self, posts: DataFrame, version: Column, tokens: Column, name: str) -> DataFrame:
         @F.arrow_udf(kernel.SCORE_TYPE)
         def infer_topics(versions: pa.Array, totals: pa.Array, entries: pa.Array) -> pa.Array:
-            parts = [part for _, _, part in _per_model(versions, totals, entries)]
+            parts = [part for _, part in _per_model(versions, totals, entries)]
             return kernel.score_batch(pc.list_value_length(totals).to_numpy(), parts)
 
         # The function is deterministic. The mark only keeps the optimiser from copying it into filters.
@@ -44,8 +44,9 @@ class JoinedModels(ModelSet):
     ) -> tuple[ModelSet, float | None]:
         def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for model, term_indices, part in _per_model(*batch.columns):
-                    yield kernel.tally_batch(model, term_indices, kernel.tally_terms(*part, max_sweeps))
+                for model, (bags, weights, totals) in _per_model(*batch.columns):
+                    tally = kernel.tally_terms(bags, weights, totals, max_sweeps)
+                    yield kernel.tally_batch(model, bags.term_ids, tally)
 
         weighted = self._with_weights(corpus, F.col("model_version"), F.col("tokens"))
         sums = materialize(self._sum_tallies(weighted.select("_version", "_totals", "_entries"), tally_batches))
@@ -86,15 +87,14 @@ class JoinedModels(ModelSet):
         )
 
 
-def _per_model(versions: pa.Array, totals: pa.Array, entries: pa.Array) -> Iterator[tuple[int, np.ndarray, tuple]]:
-    """For each model in a batch: its version, the indices of the terms met, and the kernel's input over these."""
+def _per_model(versions: pa.Array, totals: pa.Array, entries: pa.Array) -> Iterator[tuple[int, tuple]]:
+    """For each model with known tokens in a batch, its version and its arguments to ``kernel.fit_posts``."""
     numbers = versions.to_numpy()
     for model in np.unique(numbers):
         rows = np.flatnonzero(numbers == model)
         lists, topic_totals = entries.take(rows), totals[int(rows[0])].values.to_numpy()
-        tokens = lists.flatten()
-        indices, firsts, terms = np.unique(tokens.field("term_index").to_numpy(), True, True)
-        weights = tokens.field("weights").take(firsts).flatten().to_numpy().reshape(-1, len(topic_totals)).T
-        bags = kernel.bag_tokens(rows[pc.list_parent_indices(lists).to_numpy()], terms)
+        indices, weights = lists.flatten().flatten()
         if len(indices):
-            yield int(model), indices, (bags, *kernel.term_factors(weights, topic_totals))
+            bags = kernel.bag_tokens(rows[pc.list_parent_indices(lists).to_numpy()], indices.to_numpy())
+            met = weights.take(pc.index_in(pa.array(bags.term_ids, indices.type), value_set=indices))
+            yield int(model), (bags, met.flatten().to_numpy().reshape(len(met), -1).T, topic_totals)

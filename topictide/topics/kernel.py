@@ -19,102 +19,117 @@ SCORE_TYPE = "struct<mix: array<double>, known_tokens: bigint, log_likelihood: d
 
 
 class Bags(NamedTuple):
-    """The posts of a batch that have known tokens: their rows, numbers of distinct terms, terms and term counts."""
+    """The known tokens of the posts that one model scores in a batch.
+
+    ``rows`` are the posts with such tokens and ``sizes`` their numbers of distinct terms. For each of those terms
+    there is a cell in ``counts`` and in ``terms``, which points into ``term_ids``, the terms met in the batch.
+    """
 
     rows: np.ndarray
     sizes: np.ndarray
-    terms: np.ndarray
     counts: np.ndarray
+    terms: np.ndarray
+    term_ids: np.ndarray
 
-    def sum_per_post(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1)
 
+class Fit(NamedTuple):
+    """Per post, its mix. Per cell, the log probability of its tokens and the shares that they gave the topics."""
 
-def digamma(x: np.ndarray) -> np.ndarray:
-    """The digamma function of positive numbers: eight steps of its recurrence, then the asymptotic series."""
-    pairs = x * (x + 7)
-    steps = (2 * x + 7) * (1 / pairs + 1 / (pairs + 6) + 1 / (pairs + 10) + 1 / (pairs + 12))
-    shifted = x + 8
-    z = 1 / (shifted * shifted)
-    series = z * (1 / 12 - z * (1 / 120 - z * (1 / 252 - z * (1 / 240 - z * (1 / 132 - z * (691 / 32760 - z / 12))))))
-    return np.log(shifted) - 0.5 / shifted - series - steps
-
-
-def term_factors(weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each term's affinity for each topic, scaled to a maximum of 1 against underflow, and its probability in it."""
-    if not weights.size:
-        return weights, weights
-    log_affinity = digamma(weights) - digamma(totals)[:, None]
-    return np.exp(log_affinity - log_affinity.max(axis=0)), weights / totals[:, None]
+    mixes: np.ndarray
+    log_likelihoods: np.ndarray
+    shares: np.ndarray
 
 
-def bag_tokens(rows: np.ndarray, terms: np.ndarray) -> Bags:
-    """Count known tokens, given as their rows and terms. Sorting makes a post's result independent of word order."""
-    cells, counts = np.unique((rows.astype(np.int64) << 32) | terms, return_counts=True)
-    bag_rows, sizes = np.unique(cells >> 32, return_counts=True)
-    return Bags(bag_rows, sizes, cells & 0xFFFFFFFF, counts.astype(np.float64))
+def digamma(x: np.ndarray) -> np.ndarray:
+    """The digamma function of positive numbers."""
+    return np.log(x + 8) - _digamma_gap(x)
 
 
-def fit_posts(bags: Bags, affinity: np.ndarray, max_sweeps: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each post's mix, and the exp(digamma(strength)) by which its tokens were split in its last sweep."""
-    topic_count, post_count = len(affinity), len(bags.rows)
-    strengths, pulls = np.empty((topic_count, post_count)), np.empty((topic_count, post_count))
-    posts, unsettled = np.arange(post_count), np.ones(post_count, bool)
-    strength, factors, sweeps = np.ones((topic_count, post_count)), affinity.take(bags.terms, axis=1), 0
-    while len(posts):
-        pull = np.exp(digamma(strength))
-        scale = bags.counts / np.einsum("tc,tc->c", pull.repeat(bags.sizes, axis=1), factors)
-        previous, strength = strength, 1 / topic_count + pull * bags.sum_per_post(factors * scale)
-        sweeps += 1
-        moving = (np.abs(strength - previous).sum(axis=0) / topic_count > TOLERANCE) & (sweeps != max_sweeps)
-        settled = np.flatnonzero(unsettled & ~moving)
-        strengths[:, posts[settled]], pulls[:, posts[settled]] = strength[:, settled], pull[:, settled]
-        unsettled[settled] = False
-        # Dropping the settled posts copies every array, which pays only when a good part of them can go.
-        if np.count_nonzero(unsettled) <= 0.7 * len(posts):
-            cells = np.flatnonzero(unsettled.repeat(bags.sizes))
-            bags = Bags(bags.rows[unsettled], bags.sizes[unsettled], bags.terms[cells], bags.counts[cells])
-            factors, strength, posts = factors.take(cells, axis=1), strength.compress(unsettled, 1), posts[unsettled]
-            unsettled = np.ones(len(posts), bool)
-    return strengths / strengths.sum(axis=0), pulls
+def bag_tokens(rows: np.ndarray, term_ids: np.ndarray) -> Bags:
+    """Count known tokens, given as their rows and terms. Sorting makes a post's result independent of word order."""
+    cells, counts = np.unique((rows.astype(np.int64) << 32) | term_ids, return_counts=True)
+    sizes, met = np.bincount(cells >> 32), pa.array(cells & 0xFFFFFFFF).dictionary_encode()
+    filled = np.flatnonzero(sizes)
+    return Bags(filled, sizes[filled], counts.astype(np.float64), met.indices.to_numpy(), met.dictionary.to_numpy())
 
 
-def log_likelihoods(bags: Bags, mixes: np.ndarray, probability: np.ndarray) -> np.ndarray:
-    """For each term of each post, the log probability of all its occurrences under the post's mix."""
-    chances = np.einsum("tc,tc->c", mixes.repeat(bags.sizes, axis=1), probability.take(bags.terms, axis=1))
-    return bags.counts * np.log(chances)
+def fit_posts(bags: Bags, weights: np.ndarray, totals: np.ndarray, max_sweeps: int | None = None) -> Fit:
+    """Infer the posts' mixes from the ``weights`` of the terms met and the topics' ``totals`` over all terms."""
+    log_affinity = digamma(weights) - digamma(totals)[:, None]
+    # Scaling a term's affinities changes no share, and keeps them from all underflowing.
+    affinity = np.exp(log_affinity - log_affinity.max(axis=0)).take(bags.terms, axis=1)
+    strengths, pulls = _settle(affinity, bags.counts, bags.sizes, max_sweeps)
+    mixes = strengths / strengths.sum(axis=0)
+    chances = np.einsum("tc,tc->c", (mixes / totals[:, None]).repeat(bags.sizes, 1), weights.take(bags.terms, 1))
+    shares = affinity * pulls.repeat(bags.sizes, axis=1)
+    shares *= bags.counts / shares.sum(axis=0)
+    return Fit(mixes, bags.counts * np.log(chances), shares)
 
 
 def score_batch(topic_counts: np.ndarray, parts: Iterable[tuple[Bags, np.ndarray, np.ndarray]]) -> pa.StructArray:
-    """``SCORE_TYPE`` for every row of a batch. A part is one model's bags, affinity and probability."""
+    """``SCORE_TYPE`` for every row of a batch. A part is one model's arguments to :func:`fit_posts`."""
     offsets = np.concatenate([[0], np.cumsum(topic_counts)]).astype(np.int32)
     values, known, likelihood = np.zeros(offsets[-1]), np.zeros(len(topic_counts)), np.zeros(len(topic_counts))
-    for bags, affinity, probability in parts:
-        mixes, _ = fit_posts(bags, affinity)
-        values[offsets[bags.rows] + np.arange(len(mixes))[:, None]] = mixes
-        known[bags.rows] = bags.sum_per_post(bags.counts)
-        likelihood[bags.rows] = bags.sum_per_post(log_likelihoods(bags, mixes, probability))
+    for bags, weights, totals in parts:
+        fit = fit_posts(bags, weights, totals)
+        values[offsets[bags.rows] + np.arange(len(totals))[:, None]] = fit.mixes
+        known[bags.rows] = _sum_per_post(bags.counts, bags.sizes)
+        likelihood[bags.rows] = _sum_per_post(fit.log_likelihoods, bags.sizes)
     columns = [pa.ListArray.from_arrays(offsets, values), pa.array(known.astype(np.int64)), pa.array(likelihood)]
     return pa.StructArray.from_arrays(columns, ["mix", "known_tokens", "log_likelihood"])
 
 
-def tally_terms(bags: Bags, affinity: np.ndarray, probability: np.ndarray, max_sweeps: int | None) -> np.ndarray:
-    """Per term, the log likelihood of its occurrences (row 0) and the shares they gave each topic (other rows)."""
-    mixes, pulls = fit_posts(bags, affinity, max_sweeps)
-    shares = pulls.repeat(bags.sizes, axis=1) * affinity.take(bags.terms, axis=1)
-    shares *= bags.counts / shares.sum(axis=0)
-    rows = [log_likelihoods(bags, mixes, probability), *shares]
-    return np.stack([np.bincount(bags.terms, row, affinity.shape[1]) for row in rows])
+def tally_terms(bags: Bags, weights: np.ndarray, totals: np.ndarray, max_sweeps: int | None) -> np.ndarray:
+    """Per term met, the log likelihood of its occurrences (row 0) and the shares they gave each topic (the others)."""
+    fit = fit_posts(bags, weights, totals, max_sweeps)
+    return np.stack([np.bincount(bags.terms, cells) for cells in (fit.log_likelihoods, *fit.shares)])
 
 
-def tally_batch(model: int, terms: np.ndarray, tally: np.ndarray) -> pa.RecordBatch:
-    """The terms of a tally that occurred, as rows of model, term, log likelihood and shares."""
-    seen = np.flatnonzero(tally[1:].any(axis=0))
-    shares = column_lists(tally[1:, seen])
-    columns = [pa.array(np.full(len(seen), model)), pa.array(terms[seen], pa.int32()), pa.array(tally[0, seen]), shares]
-    return pa.RecordBatch.from_arrays(columns, ["model_version", "term_id", "log_likelihood", "shares"])
+def tally_batch(model: int, term_ids: np.ndarray, tally: np.ndarray) -> pa.RecordBatch:
+    """A tally as rows of model, term, log likelihood and shares."""
+    columns = [np.full(len(term_ids), model), term_ids.astype(np.int32), tally[0], column_lists(tally[1:])]
+    return pa.record_batch(columns, ["model_version", "term_id", "log_likelihood", "shares"])
 
 
 def column_lists(matrix: np.ndarray) -> pa.ListArray:
     """The columns of a matrix as lists."""
     return pa.ListArray.from_arrays(np.arange(matrix.shape[1] + 1) * len(matrix), matrix.T.ravel())
+
+
+def _settle(
+    affinity: np.ndarray, counts: np.ndarray, sizes: np.ndarray, max_sweeps: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each post's final strengths, and the exp(digamma(strength)) by which its last sweep split its tokens."""
+    topic_count, sweeps = len(affinity), 0
+    strength, final_strengths, final_pulls = np.ones((3, topic_count, len(sizes)))
+    posts, unsettled = np.arange(len(sizes)), np.ones(len(sizes), bool)
+    while len(posts):
+        pull = (strength + 8) * np.exp(-_digamma_gap(strength))
+        cells = pull.repeat(sizes, axis=1)
+        np.multiply(affinity, counts / np.einsum("tc,tc->c", cells, affinity), out=cells)
+        previous, strength, sweeps = strength, 1 / topic_count + pull * _sum_per_post(cells, sizes), sweeps + 1
+        moving = (np.abs(strength - previous).sum(axis=0) / topic_count > TOLERANCE) & (sweeps != max_sweeps)
+        done = np.flatnonzero(unsettled & ~moving)
+        final_strengths[:, posts[done]], final_pulls[:, posts[done]] = strength.take(done, 1), pull.take(done, 1)
+        unsettled[done] = False
+        # Dropping the settled posts copies every array, which pays only when a good part of them can go.
+        if np.count_nonzero(unsettled) <= 0.6 * len(posts):
+            kept = np.flatnonzero(unsettled.repeat(sizes))
+            affinity, counts, sizes = affinity.take(kept, axis=1), counts[kept], sizes[unsettled]
+            strength, posts, unsettled = strength.compress(unsettled, axis=1), posts[unsettled], unsettled[unsettled]
+    return final_strengths, final_pulls
+
+
+def _digamma_gap(x: np.ndarray) -> np.ndarray:
+    """log(x + 8) less digamma(x): eight steps of the recurrence, taken in pairs, and the asymptotic series."""
+    pairs, inverse = x * (x + 7), 1 / (x + 8)
+    square = inverse * inverse
+    series = square / 12
+    for coefficient in (-691 / 32760, 1 / 132, -1 / 240, 1 / 252, -1 / 120, 1 / 12):
+        series += coefficient
+        series *= square
+    return series + 0.5 * inverse + (2 * x + 7) * (1 / pairs + 1 / (pairs + 6) + 1 / (pairs + 10) + 1 / (pairs + 12))
+
+
+def _sum_per_post(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(cells, np.cumsum(sizes) - sizes, axis=-1)

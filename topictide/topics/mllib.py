@@ -27,12 +27,12 @@ def feature_pipeline(features: TextFeatures) -> PipelineModel:
         raise ValueError(f"a Spark ML vocabulary may have at most {VOCABULARY_SIZE} terms")
     # Spark ML refuses an empty vocabulary, and no token is empty.
     terms = [row.term for row in sorted(rows)] or [""]
-    return PipelineModel(
-        [
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=features.token_pattern, gaps=False),
-            CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="vectors"),
-        ]
-    )
+    # CountVectorizerModel.from_vocabulary would hand the terms over in one call each, which takes half a minute.
+    jvm = features.vocabulary.sparkSession._jvm
+    java_terms = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(terms), -1)
+    vectorizer = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=features.token_pattern, gaps=False)
+    return PipelineModel([tokenizer, vectorizer.setInputCol("tokens").setOutputCol("vectors")])
 
 
 def train_with_mllib(

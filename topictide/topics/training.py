@@ -128,6 +128,17 @@ def absorb(model: TopicModel, posts: DataFrame, retention: float = 1.0) -> Topic
     return None if likelihood is None else replace(model, models=models, iterations=1, log_likelihood=likelihood)
 
 
+def absorbed_counts(before: TopicModel, after: TopicModel, retention: float = 1.0) -> DataFrame:
+    """The ``occurrences`` of each ``term`` in the posts given to :func:`absorb`, without reading them again.
+
+    Every occurrence has added exactly 1 to the sum of its term's weights.
+    """
+    mass = F.aggregate("weights", F.lit(-1.0), lambda total, weight: total + weight)
+    changes = after.terms().select("term", mass.alias("mass")).union(before.terms().select("term", -retention * mass))
+    counts = changes.groupBy("term").agg(F.rint(F.sum("mass")).cast("bigint").alias("occurrences"))
+    return counts.where(F.col("occurrences") > 0)
+
+
 def _run_passes(
     models: ModelSet, corpus: DataFrame, passes: int, tolerance: float | None = None, max_sweeps: int | None = None
 ) -> Outcome:

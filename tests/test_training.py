@@ -72,7 +72,7 @@ def assert_top_terms(rows, counts):
         assert weights == sorted(weights, reverse=True) and min(weights) > 0 and sum(weights) <= 1 + 1e-12
 
 
-def test_planted_themes_are_found_in_held_out_posts(themed, stop_words):
+def test_planted_themes_are_found_in_held_out_posts(themed, stop_words, model_layout):
     model = train(themed.where("id < 240"), stop_words, TrainingSettings(iterations=30, tolerance=1e-4))
     assert purity(model, themed.where("id >= 240")) == 1.0
     assert 2 < model.iterations < 30
@@ -109,7 +109,7 @@ def test_a_corpus_without_words_gives_zero_mixes(spark, stop_words, model_layout
 
 def test_spark_ml_gives_a_model_like_any_other(themed, stop_words):
     settings = TrainingSettings(iterations=10)
-    model = train_with_mllib(themed.coalesce(1), stop_words, settings, subsamplingRate=1.0, learningOffset=1.0)
+    model = train_with_mllib(themed.coalesce(1), stop_words, settings)
     assert purity(model, themed) > 0.6
 
 
@@ -142,7 +142,7 @@ def test_top_terms_from_the_feed_are_frequent(spark, medium_dir):
 
 def test_top_terms_from_spark_ml(spark, awkward_dir):
     counts = word_counts(awkward_dir, [post["text"] for post in table_records(awkward_dir, "posts")])
-    assert_top_terms(records(training.train_sampled_topics(spark, awkward_dir)), counts)
+    assert_top_terms(records(training.train_topics_with_mllib(spark, awkward_dir)), counts)
 
 
 def test_every_document_gets_a_mix_and_the_hours_add_them_up(spark, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import HOUR_MS, START_MS, instant
 from tests.helpers import assert_same, frame, messages, records
+from topictide.functions.clock import hour_label
 from topictide.operators.windows import PANE_KEYS, PANE_TOTALS, SlidingWindow
 from topictide.plans.inputs import valid_weights
 from topictide.sources.channels import ParquetFolder
@@ -66,13 +67,14 @@ def test_state_follows_the_callers_rule(spark, awkward_dir, tmp_path):
     def peak(new, previous):
         return (max(float(new["peak"].max()), *(previous or (0.0,))),)
 
-    tables = Tables(spark, awkward_dir)
-    batch = valid_weights(tables.read("weight_messages")).groupBy("topic")
-    for name, rule, aggregate in (
-        ("peak", UpdateRule("peak double", {"peak": "weight"}, peak), F.max),
-        ("total", running_sum(), F.sum),
+    def labelled(rows):
+        return valid_weights(rows).withColumn("hour", hour_label(F.col("timestamp_ms")))
+
+    source = Tables(spark, awkward_dir).source("weight_messages")
+    for name, rule, keys, aggregate in (
+        ("peak", UpdateRule("peak double", {"peak": "weight"}, peak), "topic string", F.max),
+        ("total", running_sum(), "topic string, hour string", F.sum),
     ):
-        states = TopicStates(spark, tmp_path / name, rule)
-        stream = valid_weights(tables.stream("weight_messages"))
-        states.start(stream, str(tmp_path / name / "checkpoint"), CATCH_UP).awaitTermination()
-        assert_same(states.read(), batch.agg(aggregate("weight").alias(name)))
+        states = TopicStates(spark, tmp_path / name, rule, keys)
+        states.start(labelled(source.stream()), str(tmp_path / name / "checkpoint"), CATCH_UP).awaitTermination()
+        assert_same(states.read(), labelled(source.read()).groupBy(states.keys).agg(aggregate("weight").alias(name)))

@@ -6,13 +6,13 @@ shuffle. After it a topic has one row per hour of the calendar, however many mes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.functions.clock import DAY_MS, HOUR_MS, utc_day
 from topictide.functions.mixes import rank_weight
 from topictide.operators.ordering import number_rows
-from topictide.session import materialize
+from topictide.session import materialize, spread_for_growth
 
 # Sums of weights that differ by no more than this count as equal.
 WEIGHT_TOLERANCE = 1e-6
@@ -50,19 +50,21 @@ def share_series(hourly: DataFrame, mean_hours: int = 24) -> DataFrame:
     hourly, first_ms, last_ms = _with_span(hourly)
     days = F.sequence(F.lit(first_ms).cast("bigint"), F.lit(last_ms), F.lit(DAY_MS))
     hours = F.sequence(F.col("day_ms"), F.least(F.col("day_ms") + DAY_MS - 1, F.lit(last_ms)), F.lit(HOUR_MS))
-    grid = (
-        hourly.select("topic")
-        .distinct()
-        .withColumn("day_ms", F.explode(days))
-        .withColumn("hour_ms", F.explode(hours))
-        .select("topic", F.timestamp_millis("hour_ms").alias("hour_start"))
-    )
-    recent = Window.partitionBy("topic").orderBy("hour_start").rowsBetween(1 - mean_hours, 0)
+    topic_days = hourly.select("topic").distinct().withColumn("day_ms", F.explode(days))
+    grid = spread_for_growth(topic_days, "topic", "day_ms").select("topic", F.explode(hours).alias("hour_ms"))
+    totals = hourly.groupBy("hour_ms").agg(F.sum("weight").alias("total"))
+    hours_so_far = F.least((F.col("hour_ms") - first_ms) / HOUR_MS + 1, F.lit(mean_hours))
     return (
-        grid.join(hourly, ["topic", "hour_start"], "left")
-        .fillna({"weight": 0.0})
-        .withColumn("share", F.try_divide("weight", F.sum("weight").over(Window.partitionBy("hour_start"))))
-        .withColumn("moving_mean", F.avg("weight").over(recent))
+        grid.join(_with_earlier_hours(hourly, mean_hours - 1), ["topic", "hour_ms"], "left")
+        .join(totals, "hour_ms", "left")
+        .fillna({"weight": 0.0, "earlier": 0.0})
+        .select(
+            "topic",
+            F.timestamp_millis("hour_ms").alias("hour_start"),
+            "weight",
+            F.try_divide("weight", "total").alias("share"),
+            ((F.col("weight") + F.col("earlier")) / hours_so_far).alias("moving_mean"),
+        )
     )
 
 
@@ -72,12 +74,12 @@ def find_bursts(hourly: DataFrame, factor: float = 3.0, baseline_hours: int = 24
     The first ``baseline_hours`` of the series have no full baseline and are not judged.
     """
     hourly, first_ms, _ = _with_span(hourly)
-    hour_ms = F.unix_millis("hour_start")
-    before = Window.partitionBy("topic").orderBy(hour_ms).rangeBetween(-baseline_hours * HOUR_MS, -1)
-    baseline = F.coalesce(F.sum("weight").over(before), F.lit(0.0)) / baseline_hours
-    return hourly.withColumn("baseline", baseline).where(
-        (hour_ms >= first_ms + baseline_hours * HOUR_MS)
-        & (F.col("weight") - factor * F.col("baseline") > WEIGHT_TOLERANCE)
+    baseline = F.col("earlier") / baseline_hours
+    return (
+        _with_earlier_hours(hourly, baseline_hours)
+        .where(F.col("hour_ms") >= first_ms + baseline_hours * HOUR_MS)
+        .where(F.col("weight") - factor * baseline > WEIGHT_TOLERANCE)
+        .select("topic", F.timestamp_millis("hour_ms").alias("hour_start"), "weight", baseline.alias("baseline"))
     )
 
 
@@ -94,10 +96,16 @@ def roll_up_days(hourly: DataFrame) -> DataFrame:
 
 def audit_weights(weights: DataFrame) -> DataFrame:
     """The posts whose messages lack a topic, repeat one, or sum to neither 0 nor 1."""
-    named = weights.where(F.col("id_str").isNotNull())
-    topic_count = named.agg(F.count_distinct("topic")).scalar()
-    posts = named.groupBy("id_str").agg(
-        F.count("*").alias("messages"), F.count_distinct("topic").alias("topics"), F.sum("weight").alias("weight")
+    cells = (
+        weights.where(F.col("id_str").isNotNull())
+        .groupBy("id_str", "topic")
+        .agg(F.count("*").alias("messages"), F.sum("weight").alias("weight"))
+    )
+    # The filter drops nothing. By using every column it lets both branches share one scan and one shuffle.
+    all_cells = cells.where((F.col("messages") > 0) | F.col("weight").isNull())
+    topic_count = all_cells.agg(F.count_distinct("topic")).scalar()
+    posts = cells.groupBy("id_str").agg(
+        F.sum("messages").alias("messages"), F.count("*").alias("topics"), F.sum("weight").alias("weight")
     )
     problem = (
         F.when(F.col("topics") < topic_count, "incomplete")
@@ -121,7 +129,23 @@ def estimate_arrival_delays(weights: DataFrame) -> DataFrame:
 
 
 def _with_span(hourly: DataFrame) -> tuple[DataFrame, int, int]:
-    """The hourly weights, saved so that the messages are read once, and their first and last hour."""
-    hourly = materialize(hourly.select("topic", "hour_start", "weight"))
-    first_ms, last_ms = hourly.agg(F.unix_millis(F.min("hour_start")), F.unix_millis(F.max("hour_start"))).first()
+    """The weights by ``hour_ms``, saved so that the messages are read once, and their first and last hour."""
+    hourly = materialize(hourly.select("topic", F.unix_millis("hour_start").alias("hour_ms"), "weight"))
+    first_ms, last_ms = hourly.agg(F.min("hour_ms"), F.max("hour_ms")).first()
     return hourly, first_ms or 0, last_ms or 0
+
+
+def _with_earlier_hours(hourly: DataFrame, hours: int) -> DataFrame:
+    """Each topic hour's own ``weight`` and the ``earlier`` weight of the ``hours`` before it, where either exists.
+
+    Every sum is handed on to the hours that follow it. A window would put a topic's whole history into one task.
+    """
+    lag = F.col("lag")
+    return (
+        hourly.withColumn("lag", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(hours))))
+        .groupBy("topic", (F.col("hour_ms") + lag * HOUR_MS).alias("hour_ms"))
+        .agg(
+            F.sum(F.when(lag == 0, F.col("weight")).otherwise(0.0)).alias("weight"),
+            F.sum(F.when(lag > 0, F.col("weight")).otherwise(0.0)).alias("earlier"),
+        )
+    )

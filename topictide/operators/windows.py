@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topictide.functions.clock import SECOND_MS, floor_ms, interval_end
+from topictide.session import spread_for_growth
 
 KEYS = ("topic", "hour_start")
 PANE_KEYS = "topic string, hour_start timestamp, pane_end timestamp"
@@ -62,11 +63,8 @@ class SlidingWindow:
 
         changes = F.array(change(start_ms, 1), change(start_ms + self.length_seconds * SECOND_MS, -1))
         history = Window.partitionBy(*KEYS).orderBy("end_ms")
-        # The rows multiply after this shuffle, so adaptive execution must not merge its partitions by their size.
-        tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         states = (
-            panes.select(*KEYS, F.inline(changes))
-            .repartition(tasks, *KEYS)
+            spread_for_growth(panes.select(*KEYS, F.inline(changes)), *KEYS)
             .withColumns(
                 {
                     "messages": F.sum("messages").over(history),

@@ -13,6 +13,7 @@ from topictide.plans.inputs import ARRIVAL_MS, DECODED_FEED, VALID_POSTS, archiv
 from topictide.session import scratch_folder
 from topictide.sources.archive import RawArchive
 from topictide.sources.channels import LineFolder, ParquetFolder
+from topictide.sources.stored import StoredTable
 from topictide.sources.stores import Quarantine
 from topictide.sources.tables import Tables
 from topictide.streaming.intake import MessageCounter, start_ingest, start_intake
@@ -95,9 +96,13 @@ QUARANTINE_MESSAGES_SQL = f"SELECT msg_id, reason, payload FROM {DECODED_FEED} W
 
 
 def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric id and the text of every usable line in all folders of the archived feed, repeats included."""
-    archive = archived_feed(Tables(spark, data_dir), scratch_folder(spark, "archive"))
-    return accepted(decode_corpus(archive.read())).select("post_id", "text")
+    """The numeric id and text of every usable line in all folders of the archived feed. The others are set aside."""
+    work = scratch_folder(spark, "corpus")
+    lines = decode_corpus(archived_feed(Tables(spark, data_dir), f"{work}/archive").read())
+    corpus = StoredTable(spark, f"{work}/corpus", "post_id bigint, text string")
+    with Quarantine(spark, f"{work}/quarantine").screen(lines) as documents:
+        corpus.replace(documents)
+    return corpus.read()
 
 
 TRAINING_CORPUS_SQL = f"""

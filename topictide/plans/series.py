@@ -64,10 +64,13 @@ def export_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     store, quarantine = SeriesStore(spark, f"{work}/points"), Quarantine(spark, f"{work}/quarantine")
     messages, export = Tables(spark, data_dir).stream("weight_messages"), LineFolder(spark, f"{work}/export").create()
     start_hourly_series(messages, store, quarantine, f"{work}/checkpoint", export, CATCH_UP).awaitTermination()
-    line = r"(?s)\A(.*) value=([^,]*),posts=(\d+)i\S* (\d+)000\z"
-    parts = {"series": "string", "weight": "double", "posts": "bigint", "time_us": "bigint"}
+    line = r"(?s)\A(.*) value=([^,]*),posts=(\d+)i\S* (\d+)\z"
+    name, weight, posts, nanoseconds = (F.regexp_extract("payload", line, group) for group in range(1, 5))
     return export.read().select(
-        *[F.regexp_extract("payload", line, at).cast(parts[name]).alias(name) for at, name in enumerate(parts, 1)]
+        name.alias("series"),
+        weight.cast("double").alias("weight"),
+        posts.cast("bigint").alias("posts"),
+        (nanoseconds.cast("decimal(22, 0)") / 1000).cast("bigint").alias("time_us"),
     )
 
 

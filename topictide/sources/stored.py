@@ -69,22 +69,18 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._manifest: Manifest | None = None
+        self._manifest = Manifest()
         self._own_writes: dict[Draft, float] = {}
 
     def manifest(self) -> Manifest:
         """The table's present state."""
-        if self._manifest is None:
-            self._manifest = Manifest()
-            last_shelf = int(max(self.folder.names("manifests"), default=0))
-            number = max(last_shelf * MANIFESTS_PER_SHELF - 1, 0)
-        else:
-            number = self._manifest.number
+        known = self._manifest
+        number = known.number or max(int(max(self.folder.names("manifests"), default=0)) * MANIFESTS_PER_SHELF - 1, 0)
         while self.folder.exists(_manifest_name(number + 1)):
             number += 1
-        if number != self._manifest.number:
-            self._manifest = Manifest(**json.loads(self.folder.read_text(_manifest_name(number))))
-        return self._manifest
+        if number != known.number:
+            known = self._manifest = Manifest(**json.loads(self.folder.read_text(_manifest_name(number))))
+        return known
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,9 @@ from topictide.sources.batches import Batch
 from topictide.sources.stored import KeyedTable
 from topictide.streaming.runner import EVERY_TEN_SECONDS, Trigger, each_batch
 
+# A task passes its partial states on once it holds more than this many.
+KEYS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class UpdateRule:
@@ -59,47 +62,56 @@ def decayed_sum(half_life_ms: int = HOUR_MS) -> UpdateRule:
     return UpdateRule("messages bigint, last_event_ms bigint, score double", values, update)
 
 
-def track_state(stream: DataFrame, key: str, rule: UpdateRule) -> DataFrame:
-    """A stream, for update mode, of the new state of every key that a batch touches. State never expires."""
-    state_type, update = StructType.fromDDL(rule.state), rule.update
-    values = stream.where(F.col(key).isNotNull()).select(
-        key, *[F.expr(rule.values[item.name]).cast(item.dataType).alias(item.name) for item in state_type]
+def track_state(stream: DataFrame, keys: Sequence[str], rule: UpdateRule) -> DataFrame:
+    """A stream, for update mode, of the new state of every key that a batch touches. State never expires.
+
+    Rows with a null in their key are left out.
+    """
+    keys, state_type, update = list(keys), StructType.fromDDL(rule.state), rule.update
+    values = stream.dropna(subset=keys).select(
+        *keys, *[F.expr(rule.values[item.name]).cast(item.dataType).alias(item.name) for item in state_type]
     )
     names, schema = values.columns, values.schema.toNullable()
 
     def fold_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict[object, tuple] = {}
+        states: dict[tuple, tuple] = {}
+
+        def flush() -> pd.DataFrame:
+            return pd.DataFrame([(*key, *states.pop(key)) for key in list(states)], columns=names)
+
         for frame in frames:
-            for name, new in frame.groupby(key):
-                states[name] = update(new, states.get(name))
+            for key, new in frame.groupby(keys):
+                states[key] = update(new, states.get(key))
+            if len(states) > KEYS_PER_TASK:
+                yield flush()
         if states:
-            yield pd.DataFrame([(name, *state) for name, state in states.items()], columns=names)
+            yield flush()
 
-    def fold_key(name: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+    def fold_key(key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         state = stored.getOption
         for new in frames:
             state = update(new, state)
         stored.update(state)
-        yield pd.DataFrame([(*name, *state)], columns=names)
+        yield pd.DataFrame([(*key, *state)], columns=names)
 
     return (
         values.mapInPandas(fold_task, schema)
-        .groupBy(key)
+        .groupBy(*keys)
         .applyInPandasWithState(fold_key, schema, state_type, "update", GroupStateTimeout.NoTimeout)
     )
 
 
 class TopicStates:
-    """The latest state of every topic under a rule, kept where other jobs can read it."""
+    """The latest state under a rule of every topic, or of other declared ``keys``, where other jobs can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, rule: UpdateRule):
-        self.rule = rule
-        schema = f"topic string, {rule.state}, revision bigint"
-        self.table = KeyedTable(spark, path, schema, lambda states: latest(states, ["topic"], ["revision"]))
+    def __init__(self, spark: SparkSession, path: str, rule: UpdateRule, keys: str = "topic string"):
+        self.rule, self.keys = rule, StructType.fromDDL(keys).names
+        schema = f"{keys}, {rule.state}, revision bigint"
+        self.table = KeyedTable(spark, path, schema, lambda states: latest(states, self.keys, ["revision"]))
 
     def start(self, weights: DataFrame, checkpoint: str, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Update the states from a stream of decoded weights."""
-        return each_batch(track_state(weights, "topic", self.rule), self._store, checkpoint, trigger, "update")
+        return each_batch(track_state(weights, self.keys, self.rule), self._store, checkpoint, trigger, "update")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("revision")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.operators.lookup import ROW_KEY, look_up_by_join, with_row_key
-from topictide.session import materialize
+from topictide.session import materialize, save_scratch
 from topictide.topics import kernel
 from topictide.topics.model_set import ModelSet
 
@@ -21,7 +21,7 @@ class JoinedModels(ModelSet):
 
     def __init__(self, terms: DataFrame, topic_counts: Mapping[int, int]):
         super().__init__(topic_counts)
-        self._terms = materialize(terms.select("model_version", "term_index", "term", "weights"))
+        self._terms = save_scratch(terms.select("model_version", "term_index", "term", "weights"), "models")
 
     def terms(self) -> DataFrame:
         return self._terms
@@ -70,10 +70,10 @@ class JoinedModels(ModelSet):
         keyed = keyed.withColumn("_version", version.cast("bigint")).withColumn(ROW_KEY, F.struct(ROW_KEY, "_version"))
         words = F.transform(tokens, lambda token: F.concat_ws(" ", "_version", token))
         found = look_up_by_join(keyed, words, entries, "_entries").withColumn("_entries", F.array_compact("_entries"))
-        return found.join(self._topic_totals(), "_version").drop(ROW_KEY)
+        return found.join(F.broadcast(self._topic_totals()), "_version").drop(ROW_KEY)
 
     def _topic_totals(self) -> DataFrame:
-        """One row per model, those without terms included."""
+        """One number per topic in ``topic_counts``, however many terms there are, in one row per model."""
         models = self._terms.sparkSession.createDataFrame(
             list(self.topic_counts.items()), "model_version bigint, topic_count int"
         )

@@ -1,4 +1,4 @@
-"""The bridge to Spark ML, for users who feed its estimators or prefer its sampling LDA optimiser."""
+"""The bridge to Spark ML, for users who feed its estimators or prefer its LDA optimiser."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from topictide.topics.broadcast import BroadcastModels
 from topictide.topics.model import TopicModel
 from topictide.topics.training import TrainingSettings, train
 
+# Spark's defaults take many cautious steps over small samples, and learn next to nothing in a few iterations.
+FULL_PASSES = {"subsamplingRate": 1.0, "learningOffset": 1.0}
+
 
 def feature_pipeline(features: TextFeatures) -> PipelineModel:
     """The features as a savable Spark ML model from ``text``, which must not be null, to sparse ``vectors``.
@@ -40,7 +43,8 @@ def train_with_mllib(
 ) -> TopicModel:
     """Like ``training.train``, by Spark ML's online optimiser; ``lda_params`` go to its ``LDA``.
 
-    The result is saved and used like any other model, but it depends on the partitioning as well as the seed.
+    Unless they say otherwise, every iteration reads all posts. The result is saved and used like any other model,
+    but it depends on the partitioning as well as the seed.
     """
     features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
     if features.vocabulary.isEmpty():
@@ -48,7 +52,7 @@ def train_with_mllib(
     pipeline = feature_pipeline(features)
     vectors = pipeline.transform(posts.select("text").where(has_text(F.col("text"))))
     lda = LDA(k=settings.topic_count, maxIter=settings.iterations, seed=settings.seed, featuresCol="vectors")
-    weights = lda.setParams(**lda_params).fit(vectors).topicsMatrix().toArray().T
+    weights = lda.setParams(**(FULL_PASSES | lda_params)).fit(vectors).topicsMatrix().toArray().T
     vocabulary = features.vocabulary.select("term_index", "term").toArrow().sort_by("term_index")
     models = BroadcastModels(posts.sparkSession, {0: vocabulary}, {0: weights})
     return TopicModel(models, 0, settings.token_pattern, stop_words, settings.iterations)

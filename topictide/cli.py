@@ -296,6 +296,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="topictide", description=__doc__)
     parser.set_defaults(**{name.replace("-", "_"): settings.get("default") for name, settings in OPTIONS.items()})
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.functions.clock import utc_day
+from topictide.operators.lookup import id_ranges
 from topictide.operators.messages import accepted, decode_posts
 from topictide.session import cached
 from topictide.sources.batches import Batch
@@ -19,6 +20,7 @@ COMPACTED = (
 
 
 def compacted_table(spark: SparkSession, path: str) -> StoredTable:
+    """Each post's last delivery and its number of deliveries, in one folder per day of the post's own time."""
     return StoredTable(spark, path, COMPACTED, partition_by="event_day")
 
 
@@ -41,7 +43,8 @@ def compact(archive: DataFrame, table: StoredTable, checkpoint: str) -> None:
             return
         with cached(_each_post_once(rows)) as new:
             stored = table.read()
-            replaced = stored.join(new, "id_str", "left_semi")
+            replaced = stored.where(id_ranges(new, "id_str")).join(new, "id_str", "left_semi")
+            # Only dates are collected, at most one per day of the calendar.
             days = [day for day, in new.select("event_day").union(replaced.select("event_day")).distinct().collect()]
             merged = _each_post_once(stored.where(F.col("event_day").isin(days)).unionByName(new))
             table.replace(merged, batch, partitions=days)

@@ -64,6 +64,7 @@ def merge_daily_loads(messages: DataFrame, series: KeyedTable, through: dt.date
     load = utc_day(F.unix_millis(arrival)).alias("first_load")
     sums = accepted(decode_weights(messages)).groupBy("topic", "hour_start", load).agg(F.sum("weight").alias("weight"))
     with cached(sums):
+        # Only dates are collected, at most one per day of the calendar.
         pending = sorted(row.first_load for row in sums.select("first_load").distinct().collect())
         if pending:
             points = sums.withColumns({"loads": F.lit(1), "first_weight": sums.weight, "last_load": sums.first_load})
@@ -72,6 +73,7 @@ def merge_daily_loads(messages: DataFrame, series: KeyedTable, through: dt.date
 
 
 def daily_series(spark: SparkSession, path: str) -> SeriesStore:
+    """The long-term series, with one point per topic and UTC day."""
     return SeriesStore(spark, path, DAILY_MEASUREMENT, DAILY_FIELDS, "day_start")
 
 

@@ -1,9 +1,10 @@
-"""Looking words up in side tables: in place while a table is small, through a join when it is not."""
+"""Looking things up in other tables: in place while a table is small, through a join when it is not."""
 
 from __future__ import annotations
 
 import json
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ INLINE_ROWS = 20_000
 BROADCAST_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 64
 
+# Ids that agree in this many leading digits share a range, and a filter has at most so many ranges.
+RANGE_DIGITS = 4
+MAX_RANGES = 64
+
 ROW_KEY = "_row"
 
 
@@ -27,6 +32,18 @@ def broadcast_if_small(table: DataFrame, text: Column | str, max_bytes: int = BR
     return F.broadcast(table) if size <= max_bytes else table
 
 
+def id_ranges(rows: DataFrame, column: str) -> Column:
+    """A filter that all ids in ``column`` pass, made of a few ranges that Parquet can test per row group.
+
+    Feeds mostly hand out ids in order of time, so a search of history for a batch's ids can skip nearly all of it.
+    For ids that lie scattered, the filter passes everything.
+    """
+    ranges = rows.groupBy(F.substring(column, 1, RANGE_DIGITS)).agg(F.min(column), F.max(column)).take(MAX_RANGES + 1)
+    if len(ranges) > MAX_RANGES:
+        return F.lit(True)
+    return reduce(or_, [F.col(column).between(least, greatest) for _, least, greatest in ranges], F.lit(False))
+
+
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Give every row, copies included, a key of its own. The rows are saved so that a retry cannot renumber them."""
     return materialize(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))

@@ -38,6 +38,7 @@ class SlidingWindow:
 
     @property
     def pane_seconds(self) -> int:
+        """The longest interval that no edge of a window cuts through."""
         return math.gcd(self.length_seconds, self.slide_seconds)
 
     def panes(self, weights: DataFrame) -> DataFrame:

@@ -25,14 +25,17 @@ def with_text_and_time(posts: DataFrame) -> DataFrame:
 
 
 def with_arrival_day(rows: DataFrame) -> DataFrame:
+    """Add the UTC date of ``received_at``."""
     return rows.withColumn("arrival_day", utc_day(F.unix_millis("received_at")))
 
 
 def valid_weights(messages: DataFrame) -> DataFrame:
+    """The usable weight messages, decoded."""
     return accepted(decode_weights(messages)).drop("payload")
 
 
 def current_documents(tables: Tables) -> DataFrame:
+    """The latest write of each scored post."""
     return latest_documents(tables.read("scored_posts"))
 
 
@@ -57,6 +60,7 @@ def sql_json(field: str, *types: str) -> str:
 
 
 def sql_digits(field: str, lengths: str) -> str:
+    """A top-level field as text if it is a run of digits, quoted or not, of one of the ``lengths``."""
     return f"nullif(regexp_extract({sql_json(field, 'VARCHAR', 'UBIGINT', 'BIGINT')}, '^[0-9]{lengths}$'), '')"
 
 
@@ -81,6 +85,7 @@ def sql_tokens(rows: str) -> str:
 
 
 def sql_words(rows: str) -> str:
+    """Like :func:`sql_tokens`, without the stop words."""
     return f"(SELECT * FROM {sql_tokens(rows)} WHERE word NOT IN {STOP_WORDS})"
 
 

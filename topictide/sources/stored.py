@@ -53,6 +53,7 @@ class Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
+        """Whether the batch has been applied already."""
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 

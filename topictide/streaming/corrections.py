@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topictide.functions.clock import hour_start
 from topictide.functions.mixes import main_topic
+from topictide.operators.lookup import id_ranges
 from topictide.operators.ordering import latest
 from topictide.operators.windows import EXACT_WEIGHT
 from topictide.session import cached
@@ -36,20 +37,24 @@ class CorrectedSums:
         )
 
     def start(self, entries: DataFrame, checkpoint: str, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
+        """Keep the sums from a stream with the columns of ``ENTRIES``."""
         return each_batch(entries.select(*self.ledger.schema.names), self._apply, checkpoint, trigger)
 
     def read(self) -> DataFrame:
+        """The topic hours that hold at least one entry."""
         return self.sums.read().where(F.col("entries") > 0).withColumn("weight", F.col("weight").cast("double"))
 
     def _apply(self, entries: DataFrame, batch: Batch) -> None:
         with cached(entries):
             keyed = entries.where(F.col("id_str").isNotNull())
-            with cached(self.ledger.look_up(keyed.select(*self.keys).distinct())) as before:
-                with cached(self.ledger.combine(before.unionByName(keyed))) as after:
-                    counted = after.unionByName(entries.where(F.col("id_str").isNull()))
-                    # The sums go first: until they hold the batch, a replay must find the ledger as it was.
-                    self.sums.upsert(_signed(counted, 1).union(_signed(before, -1)), batch)
-                    self.ledger.append(after, batch)
+            before = self.ledger.look_up(keyed.select(*self.keys).distinct())
+            if self.ledger.manifest().folders:
+                before = before.where(id_ranges(keyed, "id_str"))
+            with cached(before), cached(self.ledger.combine(before.unionByName(keyed))) as after:
+                counted = after.unionByName(entries.where(F.col("id_str").isNull()))
+                # The sums go first: until they hold the batch, a replay must find the ledger as it was.
+                self.sums.upsert(_signed(counted, 1).union(_signed(before, -1)), batch)
+                self.ledger.append(after, batch)
 
 
 def main_topic_entries(writes: DataFrame) -> DataFrame:
@@ -65,5 +70,5 @@ def main_topic_entries(writes: DataFrame) -> DataFrame:
 
 
 def _signed(entries: DataFrame, sign: int) -> DataFrame:
-    weight: Column = (sign * F.col("weight")).cast(EXACT_WEIGHT)
+    weight = (sign * F.col("weight")).cast(EXACT_WEIGHT)
     return entries.select("topic", "hour_start", F.lit(sign).alias("entries"), weight.alias("weight"))

@@ -30,6 +30,7 @@ class FrequentWords:
         self.counters = math.ceil(2 / share)
 
     def start(self, posts: DataFrame, checkpoint: str, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
+        """Merge the words of every batch into the summary."""
         return each_batch(posts.select("text"), self._add, checkpoint, trigger)
 
     def total(self) -> int:
@@ -37,6 +38,7 @@ class FrequentWords:
         return self.summary.manifest().notes.get("total_words", 0)
 
     def read(self) -> DataFrame:
+        """The frequent words so far, with their estimated ``occurrences`` and the exact ``total_words``."""
         total = self.total()
         frequent = self.summary.read().where(F.col("occurrences") >= self.share * total)
         return frequent.withColumn("total_words", F.lit(total).cast("bigint"))

@@ -18,6 +18,7 @@ BOARD = "weight_rank int, topic string, hour_start timestamp, weight double, win
 
 
 def pane_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Sums of weights per topic, event hour and short interval."""
     return totals_table(spark, path, PANE_KEYS, PANE_TOTALS)
 
 
@@ -46,6 +47,7 @@ class TrendingBoard:
         return each_batch(weights, self._refresh, checkpoint, trigger)
 
     def read(self) -> DataFrame:
+        """The board as last published."""
         return self.board.read()
 
     def _refresh(self, weights: DataFrame, batch: Batch) -> None:

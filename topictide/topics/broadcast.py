@@ -96,14 +96,11 @@ class BroadcastModels(ModelSet):
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tallies: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for model, _, lists in _per_model(batch["model_version"], batch["term_ids"]):
-                    matrix, totals = shared.value[model]
-                    if model not in tallies:
-                        tallies[model] = np.zeros((matrix.shape[1], 1 + len(matrix)))
-                    bags = kernel.bag_tokens(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
-                    met = bags.term_ids
-                    tallies[model][met] += kernel.tally_terms(bags, matrix.take(met, axis=1), totals, max_sweeps).T
+            for model, bags in _encoded_bags(batches):
+                (matrix, totals), met = shared.value[model], bags.term_ids
+                if model not in tallies:
+                    tallies[model] = np.zeros((matrix.shape[1], 1 + len(matrix)))
+                tallies[model][met] += kernel.tally_terms(bags, matrix.take(met, axis=1), totals, max_sweeps).T
             for model, tally in tallies.items():
                 met = np.flatnonzero(tally.any(axis=1))
                 yield kernel.tally_batch(model, met, tally[met].T)
@@ -148,6 +145,13 @@ def _per_model(versions: pa.Array, lists: pa.Array) -> Iterator[tuple[int, np.nd
         yield int(model), rows, lists if len(rows) == len(lists) else lists.take(rows)
 
 
+def _encoded_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, kernel.Bags]]:
+    """The encoded posts of each batch and model."""
+    for batch in batches:
+        for model, _, lists in _per_model(batch["model_version"], batch["term_ids"]):
+            yield model, kernel.bag_tokens(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
+
+
 def _known_tokens(token_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For each token that is a term, the place of its list and the place of the term."""
     tokens = token_lists.flatten().dictionary_encode()

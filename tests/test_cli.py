@@ -5,11 +5,17 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import run_sql
 from topictide.cli import build_parser, main
 from topictide.jobs.compaction import compacted_table
 from topictide.jobs.history import daily_series, loaded_series
+from topictide.plans.inputs import VALID_POSTS, VALID_WEIGHTS
 from topictide.sources.registry import ModelRegistry
 from topictide.sources.stores import SeriesStore, document_store
+from topictide.streaming.corrections import CorrectedSums
+from topictide.streaming.series import mood_table
+from topictide.streaming.state import TopicStates, decayed_sum
+from topictide.streaming.windows import pane_table
 
 
 @pytest.fixture
@@ -66,6 +72,26 @@ def test_the_jobs_together(spark, awkward_dir, tmp_path, run):
     assert ModelRegistry(spark, tmp_path / "layer" / "models").newest().version == 1
 
 
+def test_the_other_live_views(spark, awkward_dir, tmp_path, run, capsys):
+    weights, feed = (f"--source parquet:{awkward_dir}/{name}_messages.parquet --once" for name in ("weight", "feed"))
+    run(f"closing-series {weights} --series @closing --checkpoint @at")
+    run(f"panes {weights} --state @windows --window-seconds 60")
+    run(f"trend-scores {weights} --state @trend --half-life-seconds {10**15}")
+    run(f"deduplicated-series {weights} --state @once")
+    total = run_sql(awkward_dir, f"SELECT sum(weight) FROM {VALID_WEIGHTS}")[0][0].as_py()
+    assert total_weight(SeriesStore(spark, tmp_path / "closing")) == pytest.approx(total)
+    assert total_weight(pane_table(spark, tmp_path / "windows" / "panes")) == pytest.approx(total)
+    scores = TopicStates(spark, tmp_path / "trend" / "states", decayed_sum()).read()
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(total)
+    assert 0 < total_weight(CorrectedSums(spark, tmp_path / "once", ["id_str", "topic"])) < total
+
+    run(f"hourly-mood {feed} --state @mood")
+    posts = mood_table(spark, tmp_path / "mood" / "hours").read().agg(F.sum("posts")).first()[0]
+    assert posts == len(run_sql(awkward_dir, f"SELECT msg_id FROM {VALID_POSTS}"))
+    run(f"frequent-words {feed} --state @words")
+    assert "tyre" in capsys.readouterr().out
+
+
 def test_a_plan_writes_its_result(spark, awkward_dir, tmp_path, run):
     run(f"plan --name describe_saved_topics --data {awkward_dir} --output @topics")
     assert spark.read.parquet(str(tmp_path / "topics")).count() == 3 * (2 + 5 + 3) + 2 * 4

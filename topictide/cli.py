@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide import schemas
-from topictide.functions.clock import day_start
+from topictide.functions.clock import SECOND_MS, day_start
 from topictide.jobs.compaction import compact, compacted_table
 from topictide.jobs.documents import KEEP_DAYS, expire_documents, rescore_documents
 from topictide.jobs.history import daily_series, loaded_series, merge_daily_loads, rebuild_series, roll_up_series
 from topictide.jobs.training import ArchiveTrainer, refine_newest_model, training_mix_table
 from topictide.operators.feed import RETRAIN_EVERY
-from topictide.operators.messages import accepted, decode_corpus, decode_weights, encode_posts
+from topictide.operators.lookup import WordTable
+from topictide.operators.messages import accepted, decode_corpus, decode_posts, decode_weights, encode_posts
 from topictide.operators.windows import SlidingWindow
 from topictide.plans.catalog import all_plans
 from topictide.session import build_session
@@ -35,10 +36,13 @@ from topictide.sources.word_lists import read_lexicon, read_stop_words
 from topictide.streaming import learning
 from topictide.streaming.application import Application
 from topictide.streaming.classify import start_classifier
+from topictide.streaming.corrections import CorrectedSums
+from topictide.streaming.frequent import FrequentWords
 from topictide.streaming.intake import TRACKED_LANGUAGES, TRACKED_TERMS, start_ingest, start_intake
 from topictide.streaming.runner import CATCH_UP, EVERY_TEN_SECONDS, Trigger
-from topictide.streaming.series import start_hourly_series
-from topictide.streaming.windows import TrendingBoard
+from topictide.streaming.series import mood_table, start_closing_series, start_hourly_mood, start_hourly_series
+from topictide.streaming.state import TopicStates, decayed_sum
+from topictide.streaming.windows import TrendingBoard, pane_table, start_panes
 from topictide.topics.evaluation import term_probabilities
 from topictide.topics.training import TrainingSettings
 
@@ -77,6 +81,8 @@ OPTIONS = {
     "retention": {"type": float, "default": 1.0, "help": "share of the old weights that each batch keeps"},
     "window-seconds": {"type": int, "default": SlidingWindow.length_seconds, "help": "length of the window"},
     "slide-seconds": {"type": int, "default": SlidingWindow.slide_seconds, "help": "time between two windows"},
+    "lateness": {"default": "1 hour", "help": "how long an hour stays open after its end, in event time"},
+    "half-life-seconds": {"type": int, "default": 3_600, "help": "age at which a weight counts half"},
     "keep-days": {"type": int, "default": KEEP_DAYS, "help": "age at which a document expires"},
     "through": {"type": dt.date.fromisoformat, "help": "last UTC day to load, instead of yesterday"},
     "since": {"type": dt.date.fromisoformat, "help": "first UTC day to roll up, instead of all"},
@@ -130,7 +136,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Train a topic model on the whole archive, publish it and show its top terms."""
     trainer = ArchiveTrainer(
         RawArchive(spark, args.archive),
-        read_stop_words(spark, args.stop_words, args.general_stop_words),
+        _stop_words(spark, args),
         ModelRegistry(spark, args.models),
         _settings(args),
         Quarantine(spark, args.quarantine) if args.quarantine else None,
@@ -145,7 +151,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @command("retrain", "source", "archive", "models", "state", optional=("threshold", "run-id", *TRAINING, *STREAMING))
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Watch the count signals and train a new model whenever enough messages have come."""
-    stop_words = read_stop_words(spark, args.stop_words, args.general_stop_words)
+    stop_words = _stop_words(spark, args)
     learning.start_retraining(
         learning.as_signals(_stream(spark, args), args.run_id),
         ArchiveTrainer(RawArchive(spark, args.archive), stop_words, ModelRegistry(spark, args.models), _settings(args)),
@@ -228,12 +234,57 @@ def hourly_series(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+@command("closing-series", "source", "series", "checkpoint", optional=("lateness", *STREAMING))
+def closing_series(spark: SparkSession, args: Namespace) -> None:
+    """Sum topic weights per event hour, and close each hour once the stream has moved on."""
+    series = SeriesStore(spark, args.series)
+    query = start_closing_series(_weights(spark, args), series, args.checkpoint, args.lateness, _trigger(args))
+    query.awaitTermination()
+
+
+@command("deduplicated-series", "source", "state", optional=STREAMING)
+def deduplicated_series(spark: SparkSession, args: Namespace) -> None:
+    """Sum topic weights per event hour, counting only the latest weights of each post."""
+    sums = CorrectedSums(spark, args.state, keys=["id_str", "topic"])
+    sums.start(_weights(spark, args), f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+
+
+@command("panes", "source", "state", optional=("window-seconds", "slide-seconds", *STREAMING))
+def panes(spark: SparkSession, args: Namespace) -> None:
+    """Keep the short sums of topic weights from which running totals and all sliding windows are read."""
+    table, window = pane_table(spark, f"{args.state}/panes"), SlidingWindow(args.window_seconds, args.slide_seconds)
+    start_panes(_weights(spark, args), table, f"{args.state}/checkpoint", window, _trigger(args)).awaitTermination()
+
+
+@command("trend-scores", "source", "state", optional=("half-life-seconds", *STREAMING))
+def trend_scores(spark: SparkSession, args: Namespace) -> None:
+    """Keep a score per topic in which older weights fade."""
+    states = TopicStates(spark, f"{args.state}/states", decayed_sum(args.half_life_seconds * SECOND_MS))
+    states.start(_weights(spark, args), f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+
+
+@command("hourly-mood", "source", "state", optional=("lexicon", *STREAMING))
+def hourly_mood(spark: SparkSession, args: Namespace) -> None:
+    """Keep the volume and sentiment of raw posts per event hour."""
+    posts, moods = accepted(decode_posts(_stream(spark, args))), mood_table(spark, f"{args.state}/hours")
+    lexicon = read_lexicon(spark, args.lexicon)
+    start_hourly_mood(posts, lexicon, moods, f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+
+
+@command("frequent-words", "source", "state", optional=("stop-words", "general-stop-words", *STREAMING))
+def frequent_words(spark: SparkSession, args: Namespace) -> None:
+    """Track the most frequent words of raw posts, as candidates for the stop list."""
+    posts = accepted(decode_corpus(_stream(spark, args)))
+    frequent = FrequentWords(spark, f"{args.state}/summary", _stop_words(spark, args))
+    frequent.start(posts, f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+    frequent.read().orderBy(F.desc("occurrences")).show()
+
+
 @command("trending", "source", "state", optional=("window-seconds", "slide-seconds", *STREAMING))
 def trending(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of the heaviest topic hours among the weights that arrived lately."""
     board = TrendingBoard(spark, args.state, SlidingWindow(args.window_seconds, args.slide_seconds))
-    weights = accepted(decode_weights(_stream(spark, args)))
-    board.start(weights, f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
+    board.start(_weights(spark, args), f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
     board.read().orderBy("weight_rank").show()
 
 
@@ -324,6 +375,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return _source(spark, args).stream()
 
 
+def _weights(spark: SparkSession, args: Namespace) -> DataFrame:
+    return accepted(decode_weights(_stream(spark, args))).drop("payload")
+
+
+def _stop_words(spark: SparkSession, args: Namespace) -> WordTable:
+    return read_stop_words(spark, args.stop_words, args.general_stop_words)
+
+
 def _channel(spark: SparkSession, address: str | None) -> Channel | None:
     return open_channel(spark, address) if address else None
 
@@ -344,7 +403,7 @@ def _application(spark: SparkSession, args: Namespace, raw: Channel | None = Non
     return Application(
         spark,
         args.root,
-        read_stop_words(spark, args.stop_words, args.general_stop_words),
+        _stop_words(spark, args),
         read_lexicon(spark, args.lexicon),
         _settings(args),
         raw,

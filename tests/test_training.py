@@ -97,7 +97,7 @@ def test_candidates_trained_together_equal_those_trained_alone(themed, stop_word
 def test_a_group_is_trained_on_its_own_posts_alone(spark, themed, stop_words, two_pass_model, model_layout):
     others = frame(spark, [(20, "rain rain pit"), (30, "the")], "model_version bigint, text string")
     posts = themed.select(F.lit(10).cast("bigint").alias("model_version"), "text").union(others)
-    terms = train_per_group(posts, [10, 20, 30], stop_words, TWO_PASSES).terms()
+    terms = train_per_group(posts, stop_words, TWO_PASSES)
     assert_same(weights_of(terms.where("model_version = 10")), weights_of(two_pass_model.terms()))
     assert sorted(terms.where("model_version > 10").select("term_index", "term").collect()) == [(0, "rain"), (1, "pit")]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topictide import schemas
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import parse_stop_words
+from topictide.session import local_table
 from topictide.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,6 @@ def read_lexicon(spark: SparkSession, path: str | None = None) -> WordTable:
     if path is None:
         _, *rows = csv.reader((resources.files("topictide") / "resources" / "lexicon.csv").read_text().splitlines())
         entries = [(word, *[float(score) if score else None for score in scores]) for word, *scores in rows]
-        return WordTable(spark.createDataFrame(entries, schemas.SENTIMENT_LEXICON))
+        return WordTable(local_table(spark, entries, schemas.SENTIMENT_LEXICON))
     reader = spark.read.schema(schemas.SENTIMENT_LEXICON)
     return WordTable(reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.operators.lookup import ROW_KEY, look_up_by_join, with_row_key
-from topictide.session import materialize, save_scratch
+from topictide.session import local_table, materialize, save_scratch
 from topictide.topics import kernel
 from topictide.topics.model_set import ModelSet
 
@@ -74,9 +74,8 @@ class JoinedModels(ModelSet):
 
     def _topic_totals(self) -> DataFrame:
         """One number per topic in ``topic_counts``, however many terms there are, in one row per model."""
-        models = self._terms.sparkSession.createDataFrame(
-            list(self.topic_counts.items()), "model_version bigint, topic_count int"
-        )
+        counts = list(self.topic_counts.items())
+        models = local_table(self._terms.sparkSession, counts, "model_version bigint, topic_count int")
         topics = range(max(self.topic_counts.values(), default=1))
         totals = F.array(*[F.coalesce(F.sum(F.get("weights", topic)), F.lit(0.0)) for topic in topics])
         return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.functions.mixes import topic_label
@@ -20,12 +20,22 @@ BROADCAST_SETTING = "spark.topictide.modelBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes of models may be broadcast at a time."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def model_bytes(topic_count: int) -> Column:
+    """An aggregate over a terms table: the memory that it takes."""
+    return F.zeroifnull(F.sum(F.octet_length("term") + 8 * topic_count + ROW_OVERHEAD_BYTES))
+
+
 def load_models(terms: DataFrame, topic_counts: Mapping[int, int]) -> ModelSet:
     """The models in a terms table, held in the way that suits their measured size."""
-    limit = int(terms.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.octet_length("term") + 8 * max(topic_counts.values(), default=0) + ROW_OVERHEAD_BYTES
-    size = terms.agg(F.sum(row_bytes)).first()[0] or 0
-    return BroadcastModels.collect(terms, topic_counts) if size <= limit else JoinedModels(terms, topic_counts)
+    size = terms.agg(model_bytes(max(topic_counts.values(), default=0))).first()[0]
+    if size <= broadcast_limit(terms.sparkSession):
+        return BroadcastModels.collect(terms, topic_counts)
+    return JoinedModels(terms, topic_counts)
 
 
 @dataclass(frozen=True)

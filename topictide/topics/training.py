@@ -7,7 +7,7 @@ shuffles only each task's sums per term, so its shuffle does not grow with the n
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import VOCABULARY_SIZE, TextFeatures, fit_vocabulary, with_words
-from topictide.session import cached
-from topictide.topics.model import TopicModel, load_models
+from topictide.session import cached, materialize
+from topictide.topics.model import TopicModel, broadcast_limit, load_models, model_bytes
 from topictide.topics.model_set import ModelSet
 
 # While the topics are still alike, a post needs many sweeps to settle on a mix that the next pass discards.
@@ -94,21 +94,29 @@ def train_candidates(
 
 
 def train_per_group(
-    posts: DataFrame,
-    groups: Sequence[int],
-    stop_words: WordTable,
-    settings: TrainingSettings = TrainingSettings(),
-) -> ModelSet:
-    """Train one model, with its own vocabulary, on the posts of each ``model_version`` listed in ``groups``.
+    posts: DataFrame, stop_words: WordTable, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """The terms of one model, with its own vocabulary, for the posts of each number in column ``model_version``.
 
-    All groups share the passes, and no group is gathered into one task, so their sizes may differ freely.
+    As many groups as can be broadcast together share their passes. No group is gathered into one task, so their
+    sizes may differ freely. One number per group is collected, so groups should be things like weeks or languages.
     """
     words = with_words(posts.select("model_version", "text"), stop_words, settings.token_pattern)
     vocabularies = fit_vocabulary(words, settings.vocabulary_size, per="model_version")
     terms = vocabularies.withColumns({"topic_count": F.lit(settings.topic_count), "seed": F.lit(settings.seed)})
-    models = load_models(_with_start_weights(terms, settings.topic_count), dict.fromkeys(groups, settings.topic_count))
-    with cached(models.encode(posts, F.col("model_version"), tokens(F.col("text"), settings.token_pattern))) as corpus:
-        return _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS).models
+    terms = _with_start_weights(terms, settings.topic_count).select("model_version", "term_index", "term", "weights")
+    sizes = terms.groupBy("model_version").agg(model_bytes(settings.topic_count)).collect()
+
+    trained = terms.limit(0)
+    for groups in _pack(sorted(sizes), broadcast_limit(posts.sparkSession)):
+        version = F.col("model_version")
+        models = load_models(terms.where(version.isin(groups)), dict.fromkeys(groups, settings.topic_count))
+        own_posts = posts.where(version.isin(groups))
+        with cached(models.encode(own_posts, version, tokens(F.col("text"), settings.token_pattern))) as corpus:
+            models = _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS).models
+        trained = trained.unionByName(materialize(models.terms()))
+        models.release()
+    return trained
 
 
 def refine(model: TopicModel, posts: DataFrame, passes: int = 5) -> TopicModel:
@@ -152,6 +160,19 @@ def _run_passes(
     return outcome
 
 
+def _pack(sizes: Sequence[tuple[int, int]], limit: int) -> Iterator[list[int]]:
+    """Cut pairs of a group and its size into runs of groups that fit the limit, or that have a single group."""
+    run, total = [], 0
+    for group, size in sizes:
+        if run and total + size > limit:
+            yield run
+            run, total = [], 0
+        run.append(group)
+        total += size
+    if run:
+        yield run
+
+
 def _with_start_weights(terms: DataFrame, widest: int) -> DataFrame:
     """Split each term's ``occurrences`` among its model's ``topic_count`` topics by a hash of term, topic and ``seed``.
 

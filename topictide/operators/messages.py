@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictide.functions.arrays import bind
 from topictide.functions.clock import hour_start, parse_epoch_ms
 from topictide.functions.json_values import as_string, as_whole_number, encode_object, parse_wrapped, unwrap_object
 from topictide.functions.text import has_text
@@ -17,16 +18,25 @@ SIGNAL_FIELD = "number_of_tweets"
 TOTAL_DIGITS = 18
 
 
-def extract_json(messages: DataFrame, fields: str, **columns: Column) -> DataFrame:
+def extract_json(messages: DataFrame, fields: str, lenient: str | None = None, **columns: Column) -> DataFrame:
     """Add ``columns``, which are computed from ``json``: a struct of the payload's declared top-level ``fields``.
 
-    ``json`` is null unless the payload is exactly one well-formed object.
+    ``json`` is null unless the payload is exactly one well-formed object. ``lenient`` declares one more field,
+    which is merely null if it has another type.
     """
+    payload, found = F.col("payload"), unwrap_object(F.col("json"))
+    if lenient:
+        # A wrong type spoils the parse as broken JSON does. Only such rare rows are parsed again, without the field.
+        name, kind = lenient.split(" ", 1)
+        missing = F.lit(None).cast(kind)
+        again = bind(parse_wrapped(payload, fields), lambda parsed: unwrap_object(parsed).withField(name, missing))
+        found = F.coalesce(found, again)
+        fields = f"{fields}, {lenient}"
     extracted = F.struct(*[column.alias(name) for name, column in columns.items()])
     # Filters cannot be pushed through a generator, so a payload is parsed once instead of once per field tested.
     return (
-        messages.withColumn("json", parse_wrapped(F.col("payload"), fields))
-        .withColumn("json", unwrap_object(F.col("json")))
+        messages.withColumn("json", parse_wrapped(payload, fields))
+        .withColumn("json", found)
         .select(*messages.columns, F.inline(F.array(extracted)))
     )
 
@@ -82,16 +92,15 @@ def decode_corpus(messages: DataFrame) -> DataFrame:
 
 def decode_weights(messages: DataFrame) -> DataFrame:
     """Decode topic weights. A usable one has a time, a ``topic`` and a numeric ``weight``; the id may be missing."""
-    # A value that is no number spoils the parse as broken JSON does. Only such rare rows are parsed a second time.
-    spoilt, without_value = F.col("json").isNull(), unwrap_object(parse_wrapped(F.col("payload"), "key string"))
     weights = extract_json(
         messages,
-        "id_str variant, timestamp_ms string, key variant, value double",
+        "id_str variant, timestamp_ms string, key variant",
+        lenient="value double",
         id_str=F.col("json.id_str"),
         timestamp_ms=parse_epoch_ms(F.col("json.timestamp_ms")),
         topic=as_string(F.col("json.key")),
         weight=F.col("json.value"),
-        reason=F.when(spoilt, F.when(without_value.isNull(), "bad_json").otherwise("bad_value")),
+        reason=first_reason(bad_json=F.col("json").isNull()),
     )
     fault = first_reason(
         bad_time=F.col("timestamp_ms").isNull(), bad_topic=F.col("topic").isNull(), bad_value=F.col("weight").isNull()

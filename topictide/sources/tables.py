@@ -22,6 +22,9 @@ TABLE_SCHEMAS = {
     "track_terms": schemas.TRACK_TERMS,
 }
 
+# The large tables whose first column has no value twice, so that its hash spreads their rows evenly.
+UNIQUELY_NUMBERED = ("posts", "feed_messages", "weight_messages")
+
 # A table below the first size per core has too few row groups to occupy the cores, and is cheap to shuffle.
 # Its rows are then spread over tasks that each get at least the second size.
 SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
@@ -56,7 +59,7 @@ class Tables:
         """
         batch_bytes = self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
         options = {"maxBytesPerTrigger": str(batch_bytes)} if split_backlog else {}
-        kind = InputTable if spread else ParquetFolder
+        kind = InputTable if spread and name in UNIQUELY_NUMBERED else ParquetFolder
         return kind(self.spark, f"{self.path}/{name}.parquet", TABLE_SCHEMAS[name], options)
 
     def read(self, name: str) -> DataFrame:

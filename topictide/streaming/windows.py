@@ -50,6 +50,10 @@ class TrendingBoard:
         """The board as last published."""
         return self.board.read()
 
+    def sums(self) -> DataFrame:
+        """Every topic hour in the newest window, on the board or not."""
+        return self.panes.read().groupBy(*KEYS).agg(F.sum("weight").alias("weight"))
+
     def _refresh(self, weights: DataFrame, batch: Batch) -> None:
         with cached(self.panes.combine(self.panes.read().unionByName(self.window.panes(weights)))) as panes:
             newest = panes.agg(F.unix_seconds(F.max("pane_end"))).first()[0]
@@ -57,6 +61,5 @@ class TrendingBoard:
                 return
             end = newest + -newest % self.window.slide_seconds
             self.panes.replace(panes.where(F.unix_seconds("pane_end") > end - self.window.length_seconds), batch)
-        sums = self.panes.read().groupBy(*KEYS).agg(F.sum("weight").alias("weight"))
-        sums = sums.withColumn("window_end", F.timestamp_seconds(F.lit(end)))
+        sums = self.sums().withColumn("window_end", F.timestamp_seconds(F.lit(end)))
         self.board.replace(top_per_group(sums, ["window_end"], heaviest_first(), self.size, "weight_rank"), batch)

@@ -14,16 +14,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topictide.functions.arrays import bind
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import VOCABULARY_SIZE, TextFeatures, fit_vocabulary, with_words
-from topictide.session import cached, materialize
+from topictide.session import cached, materialize, spread_for_growth
 from topictide.topics.model import TopicModel, broadcast_limit, load_models, model_bytes
 from topictide.topics.model_set import ModelSet
 
 # While the topics are still alike, a post needs many sweeps to settle on a mix that the next pass discards.
 COLD_START_SWEEPS = 10
 
+# Topics that are still alike gain little from a pass either, which must not be taken for convergence.
+PASSES_BEFORE_STOPPING = 5
+
 # The random lean of the most frequent term, as a range of logarithms, and the rank at which it has halved.
 START_NOISE = 2.0
 START_NOISE_RANK = 10
@@ -81,7 +85,8 @@ def train_candidates(
     features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
     topic_counts = {version: candidate.topic_count for version, candidate in enumerate(candidates)}
     starts = F.array(*[F.struct(*map(F.lit, (version, *candidate))) for version, candidate in enumerate(candidates)])
-    terms = features.vocabulary.select("*", F.inline(starts.cast(f"array<struct<{CANDIDATE}>>")))
+    vocabulary = spread_for_growth(features.vocabulary, "term") if len(candidates) > 1 else features.vocabulary
+    terms = vocabulary.select("*", F.inline(starts.cast(f"array<struct<{CANDIDATE}>>")))
     models = load_models(_with_start_weights(terms, max(topic_counts.values())), topic_counts)
     with cached(models.encode(posts, F.lit(0), tokens(F.col("text"), settings.token_pattern))) as encoded:
         corpus = encoded.withColumn("model_version", F.explode(F.lit(list(topic_counts)).cast("array<bigint>")))
@@ -155,7 +160,10 @@ def _run_passes(
         trained, likelihood = outcome.models.train_pass(corpus, max_sweeps=max_sweeps)
         outcome.models.release()
         previous, outcome = outcome, Outcome(trained, outcome.iterations + 1, likelihood)
-        if likelihood is None or (tolerance is not None and likelihood - previous.log_likelihood < tolerance):
+        if likelihood is None:
+            break
+        may_stop = tolerance is not None and outcome.iterations >= PASSES_BEFORE_STOPPING
+        if may_stop and likelihood - previous.log_likelihood < tolerance:
             break
     return outcome
 
@@ -183,17 +191,10 @@ def _with_start_weights(terms: DataFrame, widest: int) -> DataFrame:
 
     def lean(topic: int) -> Column:
         draw = F.pmod(F.xxhash64("term", F.lit(topic), F.col("seed").cast("bigint")), F.lit(2**20)) / 2**20
-        return F.when(F.col("topic_count") > topic, F.exp(noise * draw)).otherwise(0.0)
-
-    leaning = terms.withColumn("leans", F.array(*map(lean, range(widest))))
-    leans = [F.col("leans")[topic] for topic in range(widest)]
-    weights = F.array(*[1 + F.col("scale") * value for value in leans])
-    return leaning.withColumn("scale", F.col("occurrences") / _balanced_sum(leans)).withColumn(
-        "weights", F.slice(weights, 1, F.col("topic_count"))
-    )
+        return F.exp(noise * draw)
 
+    def split(leans: Column) -> Column:
+        scale = F.col("occurrences") / F.aggregate(leans, F.lit(0.0), lambda total, value: total + value)
+        return bind(scale, lambda factor: F.transform(leans, lambda value: 1 + factor * value))
 
-def _balanced_sum(values: Sequence[Column]) -> Column:
-    """A sum whose expression stays shallow for hundreds of topics."""
-    middle = len(values) // 2
-    return _balanced_sum(values[:middle]) + _balanced_sum(values[middle:]) if middle else values[0]
+    return terms.withColumn("weights", bind(F.slice(F.array(*map(lean, range(widest))), 1, "topic_count"), split))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topictide.functions.clock import hour_label, label_to_epoch, utc_day
 from topictide.jobs.history import daily_series, loaded_series, merge_daily_loads, roll_up_series
 from topictide.operators import series
+from topictide.operators.ordering import latest
 from topictide.operators.windows import SlidingWindow, running_totals
 from topictide.plans.inputs import ARRIVAL_MS, VALID_WEIGHTS, sql_day, valid_weights
 from topictide.session import scratch_folder
@@ -59,19 +60,21 @@ HOURLY_TOPIC_SERIES_SQL = f"""
 
 
 def export_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly job with an export for a time-series database. Gives the points sent, parsed from their lines."""
+    """Run the hourly job with an export for a time-series database. Gives each point as it was last sent."""
     work = scratch_folder(spark, "series")
     store, quarantine = SeriesStore(spark, f"{work}/points"), Quarantine(spark, f"{work}/quarantine")
     messages, export = Tables(spark, data_dir).stream("weight_messages"), LineFolder(spark, f"{work}/export").create()
     start_hourly_series(messages, store, quarantine, f"{work}/checkpoint", export, CATCH_UP).awaitTermination()
     line = r"(?s)\A(.*) value=([^,]*),posts=(\d+)i\S* (\d+)\z"
     name, weight, posts, nanoseconds = (F.regexp_extract("payload", line, group) for group in range(1, 5))
-    return export.read().select(
+    sent = export.read().select(
         name.alias("series"),
         weight.cast("double").alias("weight"),
         posts.cast("bigint").alias("posts"),
         (nanoseconds.cast("decimal(22, 0)") / 1000).cast("bigint").alias("time_us"),
     )
+    # A point is sent again whenever a batch adds posts to it.
+    return latest(sent, ["series", "time_us"], ["posts"])
 
 
 EXPORT_SERIES_POINTS_SQL = rf"""

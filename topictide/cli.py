@@ -75,6 +75,8 @@ OPTIONS = {
     "topics": {"type": int, "default": TrainingSettings.topic_count, "help": "number of topics"},
     "iterations": {"type": int, "default": TrainingSettings.iterations, "help": "passes over the documents"},
     "tolerance": {"type": float, "help": "stop early once a pass gains less log likelihood per word"},
+    "vocabulary-size": {"type": int, "default": TrainingSettings.vocabulary_size, "help": "most terms in a model"},
+    "token-pattern": {"default": TrainingSettings.token_pattern, "help": "Java regular expression for one token"},
     "seed": {"type": int, "default": TrainingSettings.seed, "help": "seed of the starting weights"},
     "threshold": {"type": int, "default": RETRAIN_EVERY, "help": "messages between two trainings"},
     "run-id": {"type": int, "default": 0, "help": "change this when the signalled count has started again from 0"},
@@ -94,7 +96,8 @@ OPTIONS = {
     "output": {"help": "new Parquet folder for the result, which is otherwise shown"},
 }
 STREAMING = ("interval", "once", "reader-option")
-TRAINING = ("stop-words", "general-stop-words", "topics", "iterations", "tolerance", "seed")
+STOP_WORDS = ("stop-words", "general-stop-words")
+TRAINING = (*STOP_WORDS, "topics", "iterations", "tolerance", "seed", "vocabulary-size", "token-pattern")
 APPLICATION = ("models", "signals", "weights", "lexicon", "search-index")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str], Sequence[str]]] = {}
@@ -271,7 +274,7 @@ def hourly_mood(spark: SparkSession, args: Namespace) -> None:
     start_hourly_mood(posts, lexicon, moods, f"{args.state}/checkpoint", _trigger(args)).awaitTermination()
 
 
-@command("frequent-words", "source", "state", optional=("stop-words", "general-stop-words", *STREAMING))
+@command("frequent-words", "source", "state", optional=(*STOP_WORDS, *STREAMING))
 def frequent_words(spark: SparkSession, args: Namespace) -> None:
     """Track the most frequent words of raw posts, as candidates for the stop list."""
     posts = accepted(decode_corpus(_stream(spark, args)))
@@ -392,7 +395,9 @@ def _trigger(args: Namespace) -> Trigger:
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    return TrainingSettings(args.topics, args.iterations, args.seed, args.tolerance)
+    return TrainingSettings(
+        args.topics, args.iterations, args.seed, args.tolerance, args.vocabulary_size, args.token_pattern
+    )
 
 
 def _mirror(args: Namespace) -> ExternalSink | None:

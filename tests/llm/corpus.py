@@ -60,3 +60,12 @@ def assert_rows_kept(result: list[dict], rows: list[tuple]) -> None:
     """The result has every input row once, with its clashing columns untouched."""
     assert sorted(((row["doc_id"], row["text"]) for row in result), key=repr) == sorted(rows, key=repr)
     assert all(row[name] == "mine" for row in result for name in WORKING_NAMES)
+
+
+def assert_gapless(pieces: list[dict], window: int) -> None:
+    """The pieces of each sequence follow one another from offset 0 and fit the window."""
+    filled: dict[int, int] = {}
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled.get(piece["sequence_id"], 0)
+        filled[piece["sequence_id"]] = piece["offset"] + piece["length"]
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= window

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from topictide.llm.arrays import bytes_of, offsets_of, run_starts, text_slices, true_runs
 from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip, unpack_blocks
-from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts, whole_text, with_fields
+from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts, once, whole_text, with_fields
 from topictide.llm.scratch import ScratchTable
 from topictide.llm.suffix_array import SuffixSorter, period
 
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, sizes: WorkSizes = WorkSi
         raise ValueError("length must be at least 1")
     spans = repeated_spans(keyed_texts(docs), length, sizes).rows
     listed = spans.groupBy(*KEY).agg(_span_list().alias("removed_spans"))
-    return with_fields(attach(docs, listed), F.arrow_udf(_cut, REMOVAL)(whole_text(), "removed_spans"))
+    return with_fields(attach(docs, listed), once(F.arrow_udf(_cut, REMOVAL))(whole_text(), "removed_spans"))
 
 
 def repeated_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> ScratchTable:

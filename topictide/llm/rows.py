@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the optimiser from copying a costly UDF into every expression that uses its result."""
+    return udf.asNondeterministic()
+
+
 def key_columns() -> list[Column]:
     doc_id = F.col("doc_id").cast("bigint")
     return [F.coalesce(doc_id, F.lit(0)).alias(KEY[0]), F.xxhash64(doc_id.isNull(), whole_text()).alias(KEY[1])]

@@ -95,7 +95,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, sizes: TreeSizes =
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in (cells for batch in batches for cells in zip(*batch.columns)):
             probes, *tree = (cell.values.to_numpy() for cell in cells)
-            yield pa.record_batch(local_stars(*BKTree(*tree).search(probes, max_distance)), ["node", "parent"])
+            nodes, parents = local_stars(*BKTree(*tree).search(probes, max_distance))
+            yield pa.record_batch({"node": nodes, "parent": parents})
 
     nodes = fingerprints.count() * (max_distance + 1)
     trees = ScratchTable(_shard_trees(fingerprints, max_distance + 1, nodes // sizes.nodes_per_shard + 1, sizes)).rows

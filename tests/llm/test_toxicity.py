@@ -36,7 +36,7 @@ def test_features_of_a_short_text():
     first, empty, spread = (dict(zip(FEATURES, row)) for row in rows)
     assert first == pytest.approx(
         {
-            **{"word_hits": 2, "word_density": 4 / 6, "word_strongest": 2, "word_burst": 2},
+            **{"word_hits": 2, "word_density": 4 / 6, "word_strongest": 2, "word_burst": 4},
             **{"stem_hits": 3, "stem_density": 3 / 6, "stem_strongest": 1, "stem_burst": 3},
             **{"word_second_person_proximity": 1 / 3, "stem_second_person_proximity": 1 / 3},
             **{"second_person_rate": 1 / 6, "capitalised_rate": 2 / 6, "all_capitals_rate": 1 / 6},
@@ -45,7 +45,7 @@ def test_features_of_a_short_text():
         }
     )
     assert not any(empty.values())
-    assert [spread[name] for name in ("word_hits", "stem_hits", "stem_burst", "stem_strongest")] == [0, 2, 1, 3]
+    assert [spread[name] for name in ("word_hits", "stem_hits", "stem_burst", "stem_strongest")] == [0, 2, 3, 3]
     assert spread["stem_second_person_proximity"] == 0
 
 
@@ -70,4 +70,5 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, model):
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
-    assert [row.toxicity for row in fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs).collect()] == [score] * 2
+    scored = fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs)
+    assert [row.toxicity for row in scored.collect()] == [score] * 2

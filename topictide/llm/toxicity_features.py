@@ -33,7 +33,7 @@ WORD_SHAPES = {
     "obfuscation_rate": r"\pL[0-9@$!*#%]+\pL|(?:\pL[._-]){3}",
 }
 
-LEXICON_MEASURES = ("hits", "density", "strongest", "burst", "second_person_proximity")
+LEXICON_MEASURES = ("burst", "strongest", "density", "hits", "second_person_proximity")
 
 FEATURES = (
     *(f"{lexicon}_{measure}" for lexicon in ("word", "stem") for measure in LEXICON_MEASURES),
@@ -56,7 +56,8 @@ def text_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, variant
     """A row of FEATURES for each text. ``weights[term, variant]`` is the lexicon; each text names its variant."""
     words = spaced_words(texts)
     owners, sizes = owners_of(words.offsets), np.diff(words.offsets)
-    weights = np.vstack([weights, np.zeros(weights.shape[1])])
+    # Binary fractions add up exactly, so a running sum over the batch gives a text the same features anywhere.
+    weights = np.round(np.vstack([weights, np.zeros(weights.shape[1])]) * 1024) / 1024
 
     def places(flags: pa.Array | np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.asarray(flags)[words.codes])
@@ -75,9 +76,10 @@ def text_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, variant
         strength = weights[entries[:, words.codes[at]], variants[owners[at]]].max(axis=0)
         at, strength = at[strength > 0], strength[strength > 0]
         burst_starts = np.maximum(at - BURST_WORDS + 1, words.offsets[owners[at]])
-        bursts = np.arange(1, len(at) + 1) - np.searchsorted(at, burst_starts)
+        so_far = np.cumsum(np.append(0, strength))
+        bursts = so_far[1:] - so_far[np.searchsorted(at, burst_starts)]
         hits, proximity = np.bincount(owners[at], minlength=len(texts)), _proximity(at, addressing, owners)
-        return [hits, rate(at, strength), greatest(at, strength), greatest(at, bursts), greatest(at, proximity)]
+        return [greatest(at, bursts), greatest(at, strength), rate(at, strength), hits, greatest(at, proximity)]
 
     plain, *stems = term_forms(words.distinct)
     addressing = places(pc.is_in(plain, pa.array(SECOND_PERSON)))

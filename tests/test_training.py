@@ -22,6 +22,7 @@ from topictide.plans.text import FIT_VOCABULARY_SQL
 from topictide.sources.archive import RawArchive
 from topictide.sources.registry import ModelRegistry
 from topictide.sources.stores import Quarantine
+from topictide.topics.broadcast import BroadcastModels
 from topictide.topics.evaluation import pair_topics
 from topictide.topics.mllib import train_with_mllib
 from topictide.topics.model import explode_mix
@@ -79,6 +80,25 @@ def test_planted_themes_are_found_in_held_out_posts(themed, stop_words, model_la
     assert model.log_likelihood == pytest.approx(math.log(1 / 4), abs=0.15)
 
 
+def test_a_pass_from_scratch_lets_every_post_settle(themed, stop_words, monkeypatch):
+    starts, train_pass = [], BroadcastModels.train_pass
+
+    def noting_the_start(models, corpus):
+        starts.append(brute_force.Model({row.term: row.weights for row in models.terms().collect()}))
+        return train_pass(models, corpus)
+
+    monkeypatch.setattr(BroadcastModels, "train_pass", noting_the_start)
+    model = train(themed, stop_words, TrainingSettings(iterations=1))
+    expected = starts[0].refitted(row.text for row in themed.collect())
+    assert all(row.weights == pytest.approx(expected.weights[row.term]) for row in model.terms().collect())
+
+
+def test_training_to_convergence_has_no_limit_but_needs_a_tolerance():
+    assert training.UNTIL_CONVERGED.iterations is None
+    with pytest.raises(ValueError, match="positive tolerance"):
+        TrainingSettings(iterations=None)
+
+
 def test_the_model_depends_on_the_seed_but_not_on_the_layout(themed, stop_words, two_pass_model, model_layout):
     again = train(themed.repartition(5).sortWithinPartitions(F.desc("id")), stop_words, TWO_PASSES)
     assert_same(weights_of(again.terms()), weights_of(two_pass_model.terms()))
@@ -113,6 +133,12 @@ def test_spark_ml_gives_a_model_like_any_other(themed, stop_words):
     assert purity(model, themed) > 0.6
 
 
+def test_one_iteration_of_spark_ml_reads_every_post(spark, stop_words):
+    posts = texts(spark, [f"only{number}" for number in range(200)])
+    terms = train_with_mllib(posts, stop_words, TrainingSettings(iterations=1)).terms().collect()
+    assert [sum(row.weights) - 1 for row in terms] == pytest.approx([1] * 200)
+
+
 def test_training_on_an_archive(spark, tmp_path, stop_words):
     archive, registry = RawArchive(spark, tmp_path / "archive"), ModelRegistry(spark, tmp_path / "models")
     quarantine, mixes = Quarantine(spark, tmp_path / "bad"), training_mix_table(spark, tmp_path / "mixes")

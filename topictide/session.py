@@ -73,13 +73,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_scratch(rows: DataFrame, label: str) -> DataFrame:
-    """Like :func:`materialize`, as Parquet, for the results of loops.
+def save_scratch(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, as Parquet, for the results of loops and for rows that are read a part at a time.
 
     A checkpoint keeps the size estimate of its plan, which every join in a loop would multiply without end.
     """
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

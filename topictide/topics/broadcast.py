@@ -89,9 +89,7 @@ class BroadcastModels(ModelSet):
         tokenized = posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens"))
         return tokenized.mapInArrow(encode_terms, "model_version bigint, term_ids array<int>")
 
-    def train_pass(
-        self, corpus: DataFrame, retention: float = 0.0, max_sweeps: int | None = None
-    ) -> tuple[ModelSet, float | None]:
+    def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         shared = self._shared_weights
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +98,7 @@ class BroadcastModels(ModelSet):
                 (matrix, totals), met = shared.value[model], bags.term_ids
                 if model not in tallies:
                     tallies[model] = np.zeros((matrix.shape[1], 1 + len(matrix)))
-                tallies[model][met] += kernel.tally_terms(bags, matrix.take(met, axis=1), totals, max_sweeps).T
+                tallies[model][met] += kernel.tally_terms(bags, matrix.take(met, axis=1), totals).T
             for model, tally in tallies.items():
                 met = np.flatnonzero(tally.any(axis=1))
                 yield kernel.tally_batch(model, met, tally[met].T)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.operators.lookup import ROW_KEY, look_up_by_join, with_row_key
+from topictide.operators.lookup import ROW_KEY, broadcast_if_small, look_up_by_join, with_row_key
 from topictide.session import local_table, materialize, save_scratch
 from topictide.topics import kernel
 from topictide.topics.model_set import ModelSet
@@ -39,13 +39,11 @@ class JoinedModels(ModelSet):
     def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
         return with_row_key(posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens")))
 
-    def train_pass(
-        self, corpus: DataFrame, retention: float = 0.0, max_sweeps: int | None = None
-    ) -> tuple[ModelSet, float | None]:
+    def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for model, (bags, weights, totals) in _per_model(*batch.columns):
-                    tally = kernel.tally_terms(bags, weights, totals, max_sweeps)
+                    tally = kernel.tally_terms(bags, weights, totals)
                     yield kernel.tally_batch(model, bags.term_ids, tally)
 
         weighted = self._with_weights(corpus, F.col("model_version"), F.col("tokens"))
@@ -70,7 +68,8 @@ class JoinedModels(ModelSet):
         keyed = keyed.withColumn("_version", version.cast("bigint")).withColumn(ROW_KEY, F.struct(ROW_KEY, "_version"))
         words = F.transform(tokens, lambda token: F.concat_ws(" ", "_version", token))
         found = look_up_by_join(keyed, words, entries, "_entries").withColumn("_entries", F.array_compact("_entries"))
-        return found.join(F.broadcast(self._topic_totals()), "_version").drop(ROW_KEY)
+        totals = broadcast_if_small(self._topic_totals(), F.to_json("_totals"))
+        return found.join(totals, "_version").drop(ROW_KEY)
 
     def _topic_totals(self) -> DataFrame:
         """One number per topic in ``topic_counts``, however many terms there are, in one row per model."""

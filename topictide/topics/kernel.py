@@ -53,12 +53,12 @@ def bag_tokens(rows: np.ndarray, term_ids: np.ndarray) -> Bags:
     return Bags(filled, sizes[filled], counts.astype(np.float64), met.indices.to_numpy(), met.dictionary.to_numpy())
 
 
-def fit_posts(bags: Bags, weights: np.ndarray, totals: np.ndarray, max_sweeps: int | None = None) -> Fit:
+def fit_posts(bags: Bags, weights: np.ndarray, totals: np.ndarray) -> Fit:
     """Infer the posts' mixes from the ``weights`` of the terms met and the topics' ``totals`` over all terms."""
     log_affinity = digamma(weights) - digamma(totals)[:, None]
     # Scaling a term's affinities changes no share, and keeps them from all underflowing.
     affinity = np.exp(log_affinity - log_affinity.max(axis=0)).take(bags.terms, axis=1)
-    strengths, pulls = _settle(affinity, bags.counts, bags.sizes, max_sweeps)
+    strengths, pulls = _settle(affinity, bags.counts, bags.sizes)
     mixes = strengths / strengths.sum(axis=0)
     chances = np.einsum("tc,tc->c", (mixes / totals[:, None]).repeat(bags.sizes, 1), weights.take(bags.terms, 1))
     shares = affinity * pulls.repeat(bags.sizes, axis=1)
@@ -79,9 +79,9 @@ def score_batch(topic_counts: np.ndarray, parts: Iterable[tuple[Bags, np.ndarray
     return pa.StructArray.from_arrays(columns, ["mix", "known_tokens", "log_likelihood"])
 
 
-def tally_terms(bags: Bags, weights: np.ndarray, totals: np.ndarray, max_sweeps: int | None) -> np.ndarray:
+def tally_terms(bags: Bags, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Per term met, the log likelihood of its occurrences (row 0) and the shares they gave each topic (the others)."""
-    fit = fit_posts(bags, weights, totals, max_sweeps)
+    fit = fit_posts(bags, weights, totals)
     return np.stack([np.bincount(bags.terms, cells) for cells in (fit.log_likelihoods, *fit.shares)])
 
 
@@ -96,19 +96,17 @@ def column_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(matrix.shape[1] + 1) * len(matrix), matrix.T.ravel())
 
 
-def _settle(
-    affinity: np.ndarray, counts: np.ndarray, sizes: np.ndarray, max_sweeps: int | None
-) -> tuple[np.ndarray, np.ndarray]:
+def _settle(affinity: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each post's final strengths, and the exp(digamma(strength)) by which its last sweep split its tokens."""
-    topic_count, sweeps = len(affinity), 0
+    topic_count = len(affinity)
     strength, final_strengths, final_pulls = np.ones((3, topic_count, len(sizes)))
     posts, unsettled = np.arange(len(sizes)), np.ones(len(sizes), bool)
     while len(posts):
         pull = (strength + 8) * np.exp(-_digamma_gap(strength))
         cells = pull.repeat(sizes, axis=1)
         np.multiply(affinity, counts / np.einsum("tc,tc->c", cells, affinity), out=cells)
-        previous, strength, sweeps = strength, 1 / topic_count + pull * _sum_per_post(cells, sizes), sweeps + 1
-        moving = (np.abs(strength - previous).sum(axis=0) / topic_count > TOLERANCE) & (sweeps != max_sweeps)
+        previous, strength = strength, 1 / topic_count + pull * _sum_per_post(cells, sizes)
+        moving = np.abs(strength - previous).sum(axis=0) / topic_count > TOLERANCE
         done = np.flatnonzero(unsettled & ~moving)
         final_strengths[:, posts[done]], final_pulls[:, posts[done]] = strength.take(done, 1), pull.take(done, 1)
         unsettled[done] = False

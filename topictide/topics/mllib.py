@@ -15,9 +15,6 @@ from topictide.topics.broadcast import BroadcastModels
 from topictide.topics.model import TopicModel
 from topictide.topics.training import TrainingSettings, train
 
-# Spark's defaults take many cautious steps over small samples, and learn next to nothing in a few iterations.
-FULL_PASSES = {"subsamplingRate": 1.0, "learningOffset": 1.0}
-
 
 def feature_pipeline(features: TextFeatures) -> PipelineModel:
     """The features as a savable Spark ML model from ``text``, which must not be null, to sparse ``vectors``.
@@ -41,18 +38,20 @@ def feature_pipeline(features: TextFeatures) -> PipelineModel:
 def train_with_mllib(
     posts: DataFrame, stop_words: WordTable, settings: TrainingSettings = TrainingSettings(), **lda_params
 ) -> TopicModel:
-    """Like ``training.train``, by Spark ML's online optimiser; ``lda_params`` go to its ``LDA``.
+    """Like ``training.train``, by Spark ML's expectation-maximisation; ``lda_params`` go to its ``LDA``.
 
-    Unless they say otherwise, every iteration reads all posts. The result is saved and used like any other model,
-    but it depends on the partitioning as well as the seed.
+    Every iteration reads every post. Spark ML's default optimiser would not, as it samples even at a rate of 1.
+    The result is saved and used like any other model, but it depends on the partitioning as well as the seed.
     """
     features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
     if features.vocabulary.isEmpty():
         return train(posts, stop_words, settings)
     pipeline = feature_pipeline(features)
     vectors = pipeline.transform(posts.select("text").where(has_text(F.col("text"))))
+    prior = 1 / settings.topic_count
     lda = LDA(k=settings.topic_count, maxIter=settings.iterations, seed=settings.seed, featuresCol="vectors")
-    weights = lda.setParams(**(FULL_PASSES | lda_params)).fit(vectors).topicsMatrix().toArray().T
+    lda.setParams(optimizer="em", docConcentration=[1 + prior], topicConcentration=1 + prior).setParams(**lda_params)
+    weights = lda.fit(vectors).topicsMatrix().toArray().T + prior
     vocabulary = features.vocabulary.select("term_index", "term").toArrow().sort_by("term_index")
     models = BroadcastModels(posts.sparkSession, {0: vocabulary}, {0: weights})
     return TopicModel(models, 0, settings.token_pattern, stop_words, settings.iterations)

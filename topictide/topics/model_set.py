@@ -37,13 +37,11 @@ class ModelSet(ABC):
         """
 
     @abstractmethod
-    def train_pass(
-        self, corpus: DataFrame, retention: float = 0.0, max_sweeps: int | None = None
-    ) -> tuple[ModelSet, float | None]:
+    def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         """The models after one pass over the corpus, and the mean log likelihood of its known tokens before it.
 
         A weight becomes 1/k, plus the shares that the term's occurrences gave the topic, plus ``retention`` times
-        what it had above 1/k. ``max_sweeps`` ends a post's inference early.
+        what it had above 1/k.
         """
 
     def release(self) -> None:

@@ -18,14 +18,11 @@ from topictide.functions.arrays import bind
 from topictide.functions.text import ASCII_TOKEN, tokens
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import VOCABULARY_SIZE, TextFeatures, fit_vocabulary, with_words
-from topictide.session import cached, materialize, spread_for_growth
+from topictide.session import cached, materialize, save_scratch, spread_for_growth
 from topictide.topics.model import TopicModel, broadcast_limit, load_models, model_bytes
 from topictide.topics.model_set import ModelSet
 
-# While the topics are still alike, a post needs many sweeps to settle on a mix that the next pass discards.
-COLD_START_SWEEPS = 10
-
-# Topics that are still alike gain little from a pass either, which must not be taken for convergence.
+# Topics that are still alike gain little from a pass, which must not be taken for convergence.
 PASSES_BEFORE_STOPPING = 5
 
 # The random lean of the most frequent term, as a range of logarithms, and the rank at which it has halved.
@@ -40,18 +37,20 @@ class TrainingSettings:
     """How to train from scratch.
 
     With a ``tolerance``, training ends before ``iterations`` passes once a pass raises the mean log likelihood of
-    the known tokens by less than that.
+    the known tokens by less than that. ``iterations`` may then be None, for as many passes as that takes.
     """
 
     topic_count: int = 3
-    iterations: int = 5
+    iterations: int | None = 5
     seed: int = 1
     tolerance: float | None = None
     vocabulary_size: int = VOCABULARY_SIZE
     token_pattern: str = ASCII_TOKEN
 
     def __post_init__(self) -> None:
-        if self.topic_count < 2 or self.iterations < 1 or self.vocabulary_size < 1:
+        if self.iterations is None and not (self.tolerance or 0) > 0:
+            raise ValueError("training without a number of iterations needs a positive tolerance")
+        if self.topic_count < 2 or (self.iterations is not None and self.iterations < 1) or self.vocabulary_size < 1:
             raise ValueError("a model needs at least two topics, one iteration and one term")
 
 
@@ -90,7 +89,7 @@ def train_candidates(
     models = load_models(_with_start_weights(terms, max(topic_counts.values())), topic_counts)
     with cached(models.encode(posts, F.lit(0), tokens(F.col("text"), settings.token_pattern))) as encoded:
         corpus = encoded.withColumn("model_version", F.explode(F.lit(list(topic_counts)).cast("array<bigint>")))
-        outcome = _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS)
+        outcome = _run_passes(models, corpus, settings.iterations, settings.tolerance)
     likelihood = outcome.log_likelihood if len(candidates) == 1 else None
     return [
         TopicModel(outcome.models, version, settings.token_pattern, stop_words, outcome.iterations, likelihood)
@@ -112,13 +111,16 @@ def train_per_group(
     terms = _with_start_weights(terms, settings.topic_count).select("model_version", "term_index", "term", "weights")
     sizes = terms.groupBy("model_version").agg(model_bytes(settings.topic_count)).collect()
 
-    trained = terms.limit(0)
-    for groups in _pack(sorted(sizes), broadcast_limit(posts.sparkSession)):
+    trained, packs = terms.limit(0), list(_pack(sorted(sizes), broadcast_limit(posts.sparkSession)))
+    if len(packs) > 1:
+        # With a folder for each group, a pack reads only its own posts.
+        posts = save_scratch(posts.select("model_version", "text"), "groups", partition_by="model_version")
+    for groups in packs:
         version = F.col("model_version")
         models = load_models(terms.where(version.isin(groups)), dict.fromkeys(groups, settings.topic_count))
         own_posts = posts.where(version.isin(groups))
         with cached(models.encode(own_posts, version, tokens(F.col("text"), settings.token_pattern))) as corpus:
-            models = _run_passes(models, corpus, settings.iterations, settings.tolerance, COLD_START_SWEEPS).models
+            models = _run_passes(models, corpus, settings.iterations, settings.tolerance).models
         trained = trained.unionByName(materialize(models.terms()))
         models.release()
     return trained
@@ -152,12 +154,10 @@ def absorbed_counts(before: TopicModel, after: TopicModel, retention: float = 1.
     return counts.where(F.col("occurrences") > 0)
 
 
-def _run_passes(
-    models: ModelSet, corpus: DataFrame, passes: int, tolerance: float | None = None, max_sweeps: int | None = None
-) -> Outcome:
+def _run_passes(models: ModelSet, corpus: DataFrame, passes: int | None, tolerance: float | None = None) -> Outcome:
     outcome = Outcome(models, 0, -math.inf)
-    while outcome.iterations < passes:
-        trained, likelihood = outcome.models.train_pass(corpus, max_sweeps=max_sweeps)
+    while passes is None or outcome.iterations < passes:
+        trained, likelihood = outcome.models.train_pass(corpus)
         outcome.models.release()
         previous, outcome = outcome, Outcome(trained, outcome.iterations + 1, likelihood)
         if likelihood is None:

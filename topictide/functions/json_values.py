@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# A key that no sender can know, so that no payload can end the wrapper below by itself.
+SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_wrapped(payload: Column, fields: str) -> Column:
     """Parse a payload's declared top-level ``fields``, for :func:`unwrap_object`.
 
-    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed inside a wrapper whose
-    end is only reached if nothing does.
+    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the first element of
+    an array, whose second is a sealed object only if nothing follows.
     """
-    schema = f"found array<struct<{fields}>>, closed boolean, broken string"
-    return F.from_json(F.concat(F.lit('{"found":['), payload, F.lit('],"closed":true}')), schema, STRICT_JSON)
+    schema = f"{SEAL} array<struct<{fields}, {SEAL} boolean>>, broken string"
+    return F.from_json(F.concat(F.lit(f'{{"{SEAL}":['), payload, F.lit(f',{{"{SEAL}":true}}]}}')), schema, STRICT_JSON)
 
 
 def unwrap_object(parsed: Column) -> Column:
     """The fields as a struct, or null unless the payload was exactly one well-formed object with their types."""
-    whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["found"]) == 1)
-    return F.when(whole, F.get(parsed["found"], 0))
+    elements = parsed[SEAL]
+    whole = parsed["broken"].isNull() & (F.size(elements) == 2) & F.get(elements, 1)[SEAL]
+    return F.when(whole, F.get(elements, 0).dropFields(SEAL))
 
 
 def as_string(variant: Column) -> Column:

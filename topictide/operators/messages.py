@@ -65,17 +65,18 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     """Decode raw feed messages. A usable post has a 64-bit id, a time and a text that is not empty."""
     posts = extract_json(
         messages,
-        "id_str string, text variant, timestamp_ms string, created_at string, user variant",
+        "id_str string, text variant, timestamp_ms string, created_at string",
+        lenient="user struct<screen_name: string, time_zone: string>",
         id_str=F.col("json.id_str"),
         text=as_string(F.col("json.text")),
         timestamp_ms=parse_epoch_ms(F.col("json.timestamp_ms")),
         created_at=F.col("json.created_at"),
-        user=F.col("json.user"),
+        screen_name=F.col("json.user.screen_name"),
+        time_zone=F.col("json.user.time_zone"),
         reason=_post_fault(),
     )
     fault = first_reason(bad_time=F.col("timestamp_ms").isNull(), empty_text=~has_text(F.col("text")))
-    user = {name: F.try_variant_get("user", f"$.{name}", "string") for name in ("screen_name", "time_zone")}
-    return posts.withColumns({**user, "reason": F.coalesce("reason", fault)}).drop("user")
+    return posts.withColumn("reason", F.coalesce("reason", fault))
 
 
 def decode_corpus(messages: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ POST_SENTIMENT_SQL = f"""
     FROM posts LEFT JOIN means USING (delivery_id) WHERE text <> ''"""
 
 
+def builtin_english_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`post_sentiment`, with the lexicon of general English that comes with the library."""
+    posts = with_text(Tables(spark, data_dir).read("posts")).select("delivery_id", "text")
+    return with_sentiment(posts).drop("text")
+
+
 def hourly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into a stored series of volume and mood per event hour, and read it back."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "mood")

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import csv
 import logging
 from collections.abc import Sequence
-from importlib import resources
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from topictide import schemas
+from topictide.operators.english import english_lexicon
 from topictide.operators.lookup import WordTable
 from topictide.operators.words import parse_stop_words
-from topictide.session import local_table
 from topictide.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -39,10 +37,8 @@ def read_stop_words(spark: SparkSession, custom: Sequence[str] = (), general: st
 
 
 def read_lexicon(spark: SparkSession, path: str | None = None) -> WordTable:
-    """A lexicon from a CSV file with a header or from Parquet. The default is a small English one."""
+    """A lexicon from a CSV file with a header or from Parquet. The default is the library's own English one."""
     if path is None:
-        _, *rows = csv.reader((resources.files("topictide") / "resources" / "lexicon.csv").read_text().splitlines())
-        entries = [(word, *[float(score) if score else None for score in scores]) for word, *scores in rows]
-        return WordTable(local_table(spark, entries, schemas.SENTIMENT_LEXICON))
+        return english_lexicon(spark)
     reader = spark.read.schema(schemas.SENTIMENT_LEXICON)
     return WordTable(reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path))

@@ -14,6 +14,7 @@ from topictide.sources.registry import ModelRegistry
 TABLE_SCHEMAS = {
     "posts": schemas.POSTS,
     "feed_messages": schemas.MESSAGES,
+    "feed_backlog": schemas.MESSAGES,
     "scored_posts": schemas.DOCUMENT_WRITES,
     "weight_messages": schemas.MESSAGES,
     "count_signals": schemas.COUNT_SIGNALS,
@@ -25,23 +26,19 @@ TABLE_SCHEMAS = {
 # The large tables whose first column has no value twice, so that its hash spreads their rows evenly.
 UNIQUELY_NUMBERED = ("posts", "feed_messages", "weight_messages")
 
-# A table below the first size per core has too few row groups to occupy the cores, and is cheap to shuffle.
-# Its rows are then spread over tasks that each get at least the second size.
-SPREAD_BELOW_BYTES_PER_CORE = 2 * 2**20
-SPREAD_BYTES_PER_TASK = 256 * 2**10
+# Session setting: spread those tables over this many tasks. It helps if their files have fewer row groups than that.
+PARALLELISM_SETTING = "spark.topictide.inputPartitions"
 
 # Bounds what a job caches, and repeats after a failure, while it works off a large table as a stream.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 class InputTable(ParquetFolder):
-    """A table that comes in enough partitions for the work on its texts to use all cores."""
+    """A table that comes in as many partitions as the session asks for, or else as its files give."""
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        rows, size, cores = super()._load(reader), self.folder.size(), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-        narrow = tasks > 1 and size < cores * SPREAD_BELOW_BYTES_PER_CORE
-        return rows.repartition(tasks, rows.columns[0]) if narrow else rows
+        rows, partitions = super()._load(reader), self.spark.conf.get(PARALLELISM_SETTING, None)
+        return rows.repartition(int(partitions), rows.columns[0]) if partitions else rows
 
 
 class Tables:

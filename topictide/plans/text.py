@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,18 +83,16 @@ COUNT_VECTORS_SQL = f"""
 
 
 def ml_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fitted features as a Spark ML pipeline. Per post, the entries and the sum of its sparse vector."""
-    tables = Tables(spark, data_dir)
+    """Save the fitted features as a Spark ML pipeline and load them again. Gives the entries of its sparse vectors."""
+    tables, path = Tables(spark, data_dir), scratch_folder(spark, "pipeline")
     posts = with_text(tables.read("posts"))
-    vectors = feature_pipeline(TextFeatures.fit(posts, tables.stop_words())).transform(posts)
-    counts = F.unwrap_udt("vectors")["values"]
-    known_words = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count).cast("bigint")
-    return vectors.select("delivery_id", F.size(counts).cast("bigint").alias("terms"), known_words.alias("known_words"))
+    feature_pipeline(TextFeatures.fit(posts, tables.stop_words())).save(path)
+    vectors = PipelineModel.load(path).transform(posts).select("delivery_id", F.unwrap_udt("vectors").alias("sparse"))
+    entries = F.arrays_zip("sparse.indices", "sparse.values").cast("array<struct<term_index int, occurrences bigint>>")
+    return vectors.select("delivery_id", F.inline_outer(entries)).where(F.col("term_index").isNotNull())
 
 
-ML_COUNT_VECTORS_SQL = f"""
-    SELECT delivery_id, count(term) AS terms, CAST(coalesce(sum(occurrences), 0) AS BIGINT) AS known_words
-    FROM posts LEFT JOIN ({COUNT_VECTORS_SQL}) USING (delivery_id) WHERE text <> '' GROUP BY delivery_id"""
+ML_COUNT_VECTORS_SQL = f"SELECT delivery_id, term_index, occurrences FROM ({COUNT_VECTORS_SQL})"
 
 
 def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.functions.clock import utc_day
-from topictide.operators.lookup import id_ranges
 from topictide.operators.messages import accepted, decode_posts
-from topictide.session import cached
-from topictide.sources.batches import Batch
-from topictide.sources.stored import StoredTable
+from topictide.sources.layered import LayeredTable
 from topictide.streaming.runner import CATCH_UP, each_batch
 
 COMPACTED = (
@@ -19,15 +16,16 @@ COMPACTED = (
 )
 
 
-def compacted_table(spark: SparkSession, path: str) -> StoredTable:
+def compacted_table(spark: SparkSession, path: str) -> LayeredTable:
     """Each post's last delivery and its number of deliveries, in one folder per day of the post's own time."""
-    return StoredTable(spark, path, COMPACTED, partition_by="event_day")
+    return LayeredTable(spark, path, COMPACTED, _each_post_once, "event_day", F.col("event_day"))
 
 
-def compact(archive: DataFrame, table: StoredTable, checkpoint: str) -> None:
+def compact(archive: DataFrame, table: LayeredTable, checkpoint: str) -> None:
     """Merge the valid posts that the ``archive`` stream has gained since the last run into the table.
 
-    The checkpoint knows which files were read before. Only the days that gain or lose a post are written again.
+    The checkpoint knows which files were read before. All new posts are staged first and then merged in one step,
+    so a day that gains or loses a post is written once, however many batches the backlog takes. Other days stay.
     """
     deliveries = accepted(decode_posts(archive)).withColumns(
         {
@@ -36,20 +34,8 @@ def compact(archive: DataFrame, table: StoredTable, checkpoint: str) -> None:
             "event_day": utc_day(F.col("timestamp_ms")),
         }
     )
-
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        if not table.manifest().folders:
-            table.append(_each_post_once(rows), batch)
-            return
-        with cached(_each_post_once(rows)) as new:
-            stored = table.read()
-            replaced = stored.where(id_ranges(new, "id_str")).join(new, "id_str", "left_semi")
-            # Only dates are collected, at most one per day of the calendar.
-            days = [day for day, in new.select("event_day").union(replaced.select("event_day")).distinct().collect()]
-            merged = _each_post_once(stored.where(F.col("event_day").isin(days)).unionByName(new))
-            table.replace(merged, batch, partitions=days)
-
-    each_batch(deliveries.select(*table.schema.names), merge, checkpoint, CATCH_UP).awaitTermination()
+    each_batch(deliveries, table.upsert, checkpoint, CATCH_UP).awaitTermination()
+    table.merge()
 
 
 def _each_post_once(deliveries: DataFrame) -> DataFrame:

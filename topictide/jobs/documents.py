@@ -6,27 +6,24 @@ from pyspark.sql import functions as F
 
 from topictide.functions.clock import DAY_MS
 from topictide.operators.enrichment import with_topic_distribution
-from topictide.sources.stored import KeyedTable
+from topictide.sources.layered import LayeredTable
 from topictide.topics.model import TopicModel
 
 KEEP_DAYS = 14
 
 
-def rescore_documents(documents: KeyedTable, model: TopicModel) -> None:
+def rescore_documents(documents: LayeredTable, model: TopicModel) -> None:
     """Give every document the mix of one model, so that a topic number means one thing throughout the store."""
     if not documents.read().where(~F.col("model_version").eqNullSafe(model.version)).isEmpty():
         documents.rewrite(lambda rows: with_topic_distribution(rows, model))
 
 
-def expire_documents(documents: KeyedTable, keep_days: int = KEEP_DAYS) -> None:
+def expire_documents(documents: LayeredTable, keep_days: int = KEEP_DAYS) -> None:
     """Drop replaced writes, and the documents posted more than ``keep_days`` before the store's latest write.
 
     Age is judged on a post's latest write alone, so dropping a document never uncovers an earlier write of it.
+    Expired days leave the table as whole folders, and days in which nothing changes are not written again.
     """
-    # Both bounds hold whichever writes win, so they can be read from two columns without combining anything.
-    now_us, oldest_ms = documents.writes().agg(F.unix_micros(F.max("written_at")), F.min("timestamp_ms")).first()
-    if now_us is None:
-        return
-    keep_from_ms = -(-now_us // 1_000) - keep_days * DAY_MS
-    if oldest_ms < keep_from_ms or len(documents.manifest().folders) > 1:
-        documents.rewrite(lambda rows: rows.where(F.col("timestamp_ms") >= keep_from_ms))
+    now_us = documents.writes().agg(F.unix_micros(F.max("written_at"))).first()[0]
+    if now_us is not None:
+        documents.merge(drop=F.col("timestamp_ms") < -(-now_us // 1_000) - keep_days * DAY_MS)

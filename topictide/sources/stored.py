@@ -11,12 +11,12 @@ import itertools
 import json
 import time
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,7 +90,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows, and record ``notes`` in the same step."""
         if not self.manifest().holds(batch):
-            self._commit(self._write(rows), BASE_TIER if self.partition_by else 0, (), batch, notes)
+            self._commit(self._write(rows, self.partition_by), BASE_TIER if self.partition_by else 0, (), batch, notes)
             self._fold()
 
     def replace(
@@ -106,17 +106,15 @@ class StoredTable:
             return
         values = None if partitions is None else {str(value) for value in partitions}
         old = [name for name in manifest.folders if values is None or name.rpartition("=")[2] in values]
-        self._commit(self._write(rows), BASE_TIER, old, batch, notes)
+        self._commit(self._write_base(rows), BASE_TIER, old, batch, notes)
 
     def rewrite(self, transform: Transform) -> None:
         """Put ``transform(rows)`` in place of the present rows. What a stream appends meanwhile is kept."""
-        old = list(self.manifest().folders)
-        self._commit(old, BASE_TIER, old)
-        self._commit(self._write(transform(self._rows(old))), BASE_TIER, old)
+        self._rewrite(list(self.manifest().folders), transform)
 
     def purge(self, grace_seconds: float = 0) -> None:
         """Remove the folders that this object wrote and that have been out of use for ``grace_seconds``."""
-        in_use, now = self._writes_in_use(), time.monotonic()
+        in_use, now = self.manifest().folders, time.monotonic()
         for draft, last_used in list(self._own_writes.items()):
             if draft.name not in in_use and now - last_used >= grace_seconds:
                 draft.discard()
@@ -124,11 +122,14 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes. Those of other runs are left for the storage's own clean-up."""
-        names = {f"data/{name}" for name in self.folder.names("data")}
-        return [self.folder / name for name in sorted(names - self._writes_in_use())]
+        in_use = set(self.manifest().folders)
+        split = {name.rpartition("/")[0] for name in in_use} | {"data"}
+        names = {f"{parent}/{name}" for parent in split for name in self.folder.names(parent)}
+        return [self.folder / name for name in sorted(names - in_use - split)]
 
-    def _writes_in_use(self) -> set[str]:
-        return {"/".join(name.split("/")[:2]) for name in self.manifest().folders}
+    def _rewrite(self, old: Collection[str], transform: Transform) -> None:
+        self._commit(old, BASE_TIER, old)
+        self._commit(self._write_base(transform(self._rows(old))), BASE_TIER, old)
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
         return self._scan(folders)
@@ -139,17 +140,21 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder / "data")
         return reader.parquet(*[self.folder / name for name in folders]).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write_base(self, rows: DataFrame) -> list[str]:
+        return self._write(rows, self.partition_by)
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None, partition: Column | None = None) -> list[str]:
         draft = Draft(self.folder, f"data/write=w{uuid.uuid4().hex}")
         rows = rows.select(*[F.col(item.name).cast(item.dataType) for item in self.schema])
-        if self.partition_by is None:
+        if partition_by is None:
             rows.write.parquet(draft.path)
             written = [draft.name]
         else:
+            rows = rows if partition is None else rows.withColumn(partition_by, partition)
             # Rebalancing gives a quiet partition one file and splits a hot one over many tasks.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(draft.path)
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(draft.path)
             written = [f"{draft.name}/{name}" for name in self.folder.names(draft.name)]
-        self._own_writes[draft] = time.monotonic()
+        self._own_writes.update({Draft(self.folder, name): time.monotonic() for name in written})
         return written
 
     def _fold(self) -> None:
@@ -166,14 +171,14 @@ class StoredTable:
 
     def _commit(
         self,
-        new: Sequence[str],
+        new: Collection[str],
         tier: int,
         old: Collection[str],
         batch: Batch | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """List ``new`` instead of ``old`` in the next manifest, trying again if another writer takes its number."""
-        in_use = self._writes_in_use()
+        in_use = self.manifest().folders
         self._own_writes.update({draft: time.monotonic() for draft in self._own_writes if draft.name in in_use})
         while not (current := self.manifest()).holds(batch):
             kept = dict(current.folders)

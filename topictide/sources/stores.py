@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topictide import schemas
+from topictide.functions.clock import utc_day
 from topictide.operators.documents import latest_documents
 from topictide.operators.messages import accepted, drop_usable_payloads, rejected
 from topictide.operators.ordering import latest
 from topictide.session import cached
 from topictide.sources.batches import Batch
+from topictide.sources.layered import LayeredTable
 from topictide.sources.stored import KeyedTable, StoredTable
 
 # The name under which dashboards find the hourly topic weights.
@@ -26,9 +28,13 @@ POINT_KEY = ("measurement", "tags", "time")
 HOURLY_FIELDS = "value double, posts bigint, known_posts bigint, model_version bigint"
 
 
-def document_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Enriched posts by ``id_str``. The latest write replaces a document whole, in whatever order writes come."""
-    return KeyedTable(spark, path, schemas.DOCUMENT_WRITES, latest_documents)
+def document_store(spark: SparkSession, path: str) -> LayeredTable:
+    """Enriched posts by ``id_str``, in a base by the day of their own time.
+
+    The latest write replaces a document whole, in whatever order writes come.
+    """
+    event_day = utc_day(F.col("timestamp_ms"))
+    return LayeredTable(spark, path, schemas.DOCUMENT_WRITES, latest_documents, "event_day", event_day)
 
 
 class Quarantine(StoredTable):
@@ -38,7 +44,9 @@ class Quarantine(StoredTable):
         super().__init__(spark, path, schemas.QUARANTINE)
 
     @contextmanager
-    def screen(self, decoded: DataFrame, batch: Batch | None = None) -> Iterator[DataFrame]:
+    def screen(
+        self, decoded: DataFrame, batch: Batch | None = None, notes: Mapping[str, object] | None = None
+    ) -> Iterator[DataFrame]:
         """Set a decoder's rejects aside and yield its other rows, which are computed once however often they are used.
 
         Without a ``batch`` the input is a whole data set, whose rejects take the place of those of the last scan.
@@ -47,7 +55,7 @@ class Quarantine(StoredTable):
             if batch is None:
                 self.replace(rejected(rows))
             else:
-                self.append(rejected(rows), batch)
+                self.append(rejected(rows), batch, notes)
             yield accepted(rows).drop("payload")
 
 
@@ -80,7 +88,7 @@ class SeriesStore:
         self.table.append(self._nest(rows), batch)
 
     def add(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows' fields to those of the stored points, once per batch. The rows are read twice."""
+        """Add the rows' fields to those of the stored points, once per batch. The rows are read repeatedly."""
         keys = ["topic", self.time_column]
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
         stored = self._flatten(self.points(rows)).select(*rows.columns)
@@ -92,8 +100,11 @@ class SeriesStore:
 
     def points(self, rows: DataFrame | None = None) -> DataFrame:
         """All points in their nested form, or those with the topics and times of ``rows``."""
-        points = self.table.read() if rows is None else self.table.look_up(self._nest(rows).select(*POINT_KEY))
-        return points.drop("revision")
+        if rows is None or not self.table.manifest().folders:
+            return self.table.read().drop("revision")
+        keys = self._nest(rows).select(*POINT_KEY)
+        first, last = keys.agg(F.min("time"), F.max("time")).first()
+        return self.table.look_up(keys).where(F.col("time").between(first, last)).drop("revision")
 
     def read(self) -> DataFrame:
         """All points as flat rows."""

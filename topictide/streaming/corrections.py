@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topictide.functions.clock import hour_start
 from topictide.functions.mixes import main_topic
-from topictide.operators.lookup import id_ranges
 from topictide.operators.ordering import latest
 from topictide.operators.windows import EXACT_WEIGHT
 from topictide.session import cached
 from topictide.sources.batches import Batch
-from topictide.sources.stored import KeyedTable, totals_table
+from topictide.sources.layered import Ledger
+from topictide.sources.stored import totals_table
 from topictide.streaming.runner import EVERY_TEN_SECONDS, Trigger, each_batch
 
 ENTRIES = "id_str string, topic string, hour_start timestamp, weight double, received_at timestamp, msg_id bigint"
@@ -31,7 +31,7 @@ class CorrectedSums:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self.ledger = KeyedTable(spark, f"{path}/ledger", ENTRIES, lambda entries: latest(entries, self.keys, ORDER))
+        self.ledger = Ledger(spark, f"{path}/ledger", ENTRIES, lambda entries: latest(entries, self.keys, ORDER))
         self.sums = totals_table(
             spark, f"{path}/sums", "topic string, hour_start timestamp", f"entries bigint, weight {EXACT_WEIGHT}"
         )
@@ -48,8 +48,6 @@ class CorrectedSums:
         with cached(entries):
             keyed = entries.where(F.col("id_str").isNotNull())
             before = self.ledger.look_up(keyed.select(*self.keys).distinct())
-            if self.ledger.manifest().folders:
-                before = before.where(id_ranges(keyed, "id_str"))
             with cached(before), cached(self.ledger.combine(before.unionByName(keyed))) as after:
                 counted = after.unionByName(entries.where(F.col("id_str").isNull()))
                 # The sums go first: until they hold the batch, a replay must find the ledger as it was.

@@ -1,15 +1,18 @@
 """The upkeep jobs, run more than once and on tables that already hold data."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import HOUR_MS, START_MS, instant
-from tests.helpers import assert_same, frame, messages, records, run_sql
+from tests.helpers import assert_same, frame, messages, physical_plan, records, run_sql
 from topictide import schemas
+from topictide.jobs.compaction import compact, compacted_table
 from topictide.jobs.documents import expire_documents, rescore_documents
 from topictide.jobs.history import daily_series, loaded_series, merge_daily_loads, rebuild_series, roll_up_series
+from topictide.plans.feed import COMPACT_ARCHIVE_SQL
 from topictide.plans.series import MERGE_WEIGHTS_INTO_SERIES_SQL
 from topictide.sources.archive import RawArchive
 from topictide.sources.channels import ParquetFolder
@@ -43,6 +46,47 @@ def test_expiry_is_exact_to_the_millisecond_and_uncovers_no_earlier_write(spark,
     assert store.manifest() == before
 
 
+def test_upkeep_leaves_unchanged_days_alone_and_reads_do_not_shuffle_them(spark, tmp_path):
+    def write(day, **posted_on):
+        rows = [(day, instant(day * DAY_MS), name, "", own * DAY_MS, *[None] * 5) for name, own in posted_on.items()]
+        document_store(spark, tmp_path).upsert(frame(spark, rows, schemas.DOCUMENT_WRITES))
+
+    def folder_by_day():
+        return {int(name[-2:]) - 1: name for name in document_store(spark, tmp_path).manifest().folders}
+
+    write(10, old=1, moved=8, quiet=9, busy=10)
+    expire_documents(document_store(spark, tmp_path))
+    before = folder_by_day()
+    write(19, moved=19)
+    write(20, late=10)
+    write(3, busy=3)
+
+    documents = document_store(spark, tmp_path).read()
+    expected = {"moved": 19, "quiet": 10, "busy": 10, "late": 20}
+    assert dict(documents.select("id_str", "write_id").collect()) == expected | {"old": 10}
+    assert re.search(r"BroadcastHashJoin .*LeftAnti.*\n(.*Project.*\n)?.*FileScan", physical_plan(documents))
+
+    store = document_store(spark, tmp_path)
+    expire_documents(store)
+    assert dict(store.read().select("id_str", "write_id").collect()) == expected
+    assert "Exchange" not in physical_plan(store.read())
+    assert sorted(folder_by_day()) == [9, 10, 19] and folder_by_day()[9] == before[9]
+    assert {store.folder / before[day] for day in (1, 8, 10)} < set(store.unused_folders())
+
+
+def test_a_backlog_of_archived_batches_is_compacted_in_one_merge(spark, awkward_dir, tmp_path):
+    feed = Tables(spark, awkward_dir).read("feed_messages")
+    archive = RawArchive(spark, tmp_path / "archive", {"maxFilesPerTrigger": "1"})
+    for part in range(2):
+        archive.publish(feed.where(F.col("msg_id") % 2 == part))
+    table = compacted_table(spark, tmp_path / "posts")
+    compact(archive.stream(), table, str(tmp_path / "at"))
+    expected = run_sql(awkward_dir, COMPACT_ARCHIVE_SQL)
+    assert_same(table.read().select(*expected.column_names), expected)
+    assert max(table.manifest().batches.values()) >= 3
+    assert len(list((tmp_path / "posts").glob("data/*/event_day=*"))) == len(table.manifest().folders)
+
+
 def test_rescoring_changes_only_the_topics_and_only_once(spark, awkward_dir, tmp_path):
     tables, store = Tables(spark, awkward_dir), document_store(spark, tmp_path)
     store.upsert(tables.read("scored_posts"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.awkward import HOUR_MS, START_MS, instant
-from tests.helpers import assert_same, crash_after, frame, messages
+from tests.helpers import assert_same, crash_after, frame, messages, session_settings
 from topictide import schemas
 from topictide.session import scratch_folder, shared_folder
 from topictide.sources.archive import RawArchive
@@ -48,11 +48,29 @@ def test_an_interrupted_archive_batch_is_completed_by_its_replay(spark, tmp_path
     with crash_after(Draft, "publish"):
         archive.publish(days, Batch("stream", 0))
     archive.publish(days, Batch("stream", 0))
-    lines = sorted(archive.read().select("ingest_date", "payload").collect())
-    assert lines == [(dt.date(2024, 5, 5), "before"), (dt.date(2024, 5, 6), "after")]
+    for rows in (archive.read(), archive.lines()):
+        lines = sorted(rows.select("ingest_date", "payload").collect())
+        assert lines == [(dt.date(2024, 5, 5), "before"), (dt.date(2024, 5, 6), "after")]
     assert archive.folder.names() == ["ingest_date=2024-05-05", "ingest_date=2024-05-06"]
 
 
+def test_the_archive_keeps_ids_arrival_times_and_byte_order_marks(spark, tmp_path):
+    marked = ["\ufeff{}", "\ufeff\ufeffa", "\ufeff", "b\ufeff", *PAYLOADS]
+    archive = RawArchive(spark, tmp_path)
+    archive.publish(messages(spark, marked))
+    assert_same(archive.read().drop("ingest_date"), messages(spark, marked))
+    assert sorted(row.payload for row in archive.lines().collect()) == sorted(marked)
+
+
+def test_the_ids_of_lines_rise_with_their_place_in_the_file(spark, tmp_path):
+    lines = [f"line {number % 7}" for number in range(100)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines))
+    small_parts = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    with session_settings(spark, small_parts):
+        read = dict(LineFolder(spark, tmp_path).read().select("msg_id", "payload").collect())
+    assert [read[msg_id] for msg_id in sorted(read)] == lines
+
+
 def test_the_archive_also_reads_folders_from_other_tools(spark, tmp_path):
     (tmp_path / "20170504120000").mkdir()
     (tmp_path / "20170504120000" / "part-00000").write_text("old\n")

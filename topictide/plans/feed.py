@@ -48,7 +48,7 @@ def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = RawArchive(spark, f"{work}/archive").create()
     feed = Tables(spark, data_dir).source("feed_messages", spread=False).stream()
     start_intake(feed, f"{work}/checkpoint", archive=archive, trigger=CATCH_UP).awaitTermination()
-    return archive.read().select("ingest_date", "payload")
+    return archive.lines().select("ingest_date", "payload")
 
 
 ARCHIVE_RAW_STREAM_SQL = f"""
@@ -98,7 +98,7 @@ QUARANTINE_MESSAGES_SQL = f"SELECT msg_id, reason, payload FROM {DECODED_FEED} W
 def training_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric id and text of every usable line in all folders of the archived feed. The others are set aside."""
     work = scratch_folder(spark, "corpus")
-    lines = decode_corpus(archived_feed(Tables(spark, data_dir), f"{work}/archive").read())
+    lines = decode_corpus(archived_feed(Tables(spark, data_dir), f"{work}/archive").lines())
     corpus = StoredTable(spark, f"{work}/corpus", "post_id bigint, text string")
     with Quarantine(spark, f"{work}/quarantine").screen(lines) as documents:
         corpus.replace(documents)
@@ -110,10 +110,10 @@ TRAINING_CORPUS_SQL = f"""
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the raw messages into a table by event day with each post's last delivery, and read it back."""
+    """Compact the archived feed into a table by event day with each post's last delivery, and read it back."""
     work = scratch_folder(spark, "compaction")
     table = compacted_table(spark, f"{work}/posts")
-    compact(Tables(spark, data_dir).stream("feed_messages"), table, f"{work}/checkpoint")
+    compact(archived_feed(Tables(spark, data_dir), f"{work}/archive").stream(), table, f"{work}/checkpoint")
     return table.read().select("id_str", "event_day", "payload", "deliveries", "first_received_at")
 
 

@@ -6,8 +6,10 @@ Every channel gives and takes rows of ``msg_id``, ``received_at`` and ``payload`
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -102,22 +104,14 @@ class FolderChannel(Channel):
 class LineFolder(FolderChannel):
     """One message per line of text, which any tool can read and write.
 
-    A line is only a payload: its arrival time is that of its file, and its id a hash that merely breaks ties.
+    A line is only a payload: its arrival time is that of its file, and its id rises with its place in that file.
     """
 
     def _save(self, messages: DataFrame, path: str) -> None:
         messages.select(as_line(F.col("payload"))).write.text(path)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = reader.options(**self.options).text(self.folder.path, lineSep="\n")
-        return lines.select(*self._columns())
-
-    def _columns(self) -> list[Column]:
-        return [
-            F.xxhash64("value").alias("msg_id"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").alias("payload"),
-        ]
+        return line_messages(reader.options(**self.options).text(self.folder.path, lineSep="\n"))
 
 
 class ParquetFolder(FolderChannel):
@@ -140,6 +134,26 @@ class ParquetFolder(FolderChannel):
         return reader.schema(self.schema).options(**self.options).parquet(path)
 
 
+def line_messages(lines: DataFrame, *more: Column) -> DataFrame:
+    """A scan of text files as messages. The lines are numbered only if a job reads ``msg_id``."""
+    first_id = F.shiftright(F.xxhash64("_metadata.file_path"), 2) + F.col("_metadata.file_block_start")
+    return lines.select(
+        F.arrow_udf(_count_up, "bigint")(first_id).alias("msg_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+        *more,
+    )
+
+
+def _count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Count up from the first id of each block of a file. No line is shorter than a byte, so blocks do not overlap."""
+    block, seen = None, 0
+    for firsts in (batch.to_numpy() for batch in batches if len(batch)):
+        for run in np.split(firsts, np.flatnonzero(np.diff(firsts)) + 1):
+            block, seen = run[0], (seen if run[0] == block else 0) + len(run)
+            yield pa.array(run + np.arange(seen - len(run), seen))
+
+
 def as_line(payload: Column) -> Column:
     """A payload as exactly one line. Null becomes empty, and a line feed, which is white space in JSON, a space."""
     return F.replace(F.coalesce(payload, F.lit("")), F.lit("\n"), F.lit(" ")).alias("value")

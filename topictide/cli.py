@@ -1,6 +1,7 @@
 """The command line: one command per job.
 
-A channel is ``kafka://BROKERS/TOPIC``, ``parquet:FOLDER`` or a plain folder of JSON lines.
+A channel is ``kafka://BROKERS/TOPIC``, ``parquet:FOLDER`` or a plain folder of JSON lines, such as an archive.
+An archive or the models are in a folder or, as ``objects:PATH``, on an object store.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from topictide.functions.clock import SECOND_MS, day_start
 from topictide.jobs.compaction import compact, compacted_table
 from topictide.jobs.documents import KEEP_DAYS, expire_documents, rescore_documents
 from topictide.jobs.history import daily_series, loaded_series, merge_daily_loads, rebuild_series, roll_up_series
+from topictide.jobs.lineage import LineageHistory
 from topictide.jobs.training import ArchiveTrainer, refine_newest_model, training_mix_table
 from topictide.operators.feed import RETRAIN_EVERY
 from topictide.operators.lookup import WordTable
@@ -27,10 +29,10 @@ from topictide.operators.messages import accepted, decode_corpus, decode_posts,
 from topictide.operators.windows import SlidingWindow
 from topictide.plans.catalog import all_plans
 from topictide.session import build_session
-from topictide.sources.archive import RawArchive
-from topictide.sources.channels import Channel, ParquetFolder, open_channel
+from topictide.sources.archive import RECORDS, RawArchive
+from topictide.sources.channels import Channel, LineFolder, ParquetFolder, open_channel
 from topictide.sources.connectors import ExternalSink, search_index
-from topictide.sources.registry import ModelRegistry
+from topictide.sources.object_store import OBJECTS_PREFIX, ObjectRegistry, inventory, open_archive, open_registry
 from topictide.sources.stores import Quarantine, SeriesStore, document_store
 from topictide.sources.word_lists import read_lexicon, read_stop_words
 from topictide.streaming import learning
@@ -38,6 +40,7 @@ from topictide.streaming.application import Application
 from topictide.streaming.classify import start_classifier
 from topictide.streaming.corrections import CorrectedSums
 from topictide.streaming.frequent import FrequentWords
+from topictide.streaming.indexing import ActionFolder, start_indexing
 from topictide.streaming.intake import TRACKED_LANGUAGES, TRACKED_TERMS, start_ingest, start_intake
 from topictide.streaming.runner import CATCH_UP, EVERY_TEN_SECONDS, Trigger
 from topictide.streaming.series import mood_table, start_closing_series, start_hourly_mood, start_hourly_series
@@ -57,8 +60,12 @@ OPTIONS = {
     "checkpoint": {"help": "folder in which the job remembers how far it has read"},
     "root": {"help": "folder for all data sets and checkpoints that are not named otherwise"},
     "state": {"help": "folder for the job's checkpoint and its own tables"},
-    "archive": {"help": "folder of the raw archive"},
-    "models": {"help": "folder of the saved models"},
+    "archive": {"help": "folder of the raw archive, or objects:PATH"},
+    "models": {"help": "folder of the saved models, or objects:PATH"},
+    "copy": {"metavar": "objects:PATH", "help": "object store that receives the models"},
+    "writes": {"help": "Parquet file or folder of enriched posts"},
+    "index": {"help": "name of the search index"},
+    "actions": {"help": "folder for the index actions"},
     "documents": {"help": "folder of the document store"},
     "series": {"help": "folder of the hourly series"},
     "daily": {"help": "folder of the daily series"},
@@ -98,7 +105,7 @@ OPTIONS = {
 STREAMING = ("interval", "once", "reader-option")
 STOP_WORDS = ("stop-words", "general-stop-words")
 TRAINING = (*STOP_WORDS, "topics", "iterations", "tolerance", "seed", "vocabulary-size", "token-pattern")
-APPLICATION = ("models", "signals", "weights", "lexicon", "search-index")
+APPLICATION = ("archive", "models", "signals", "weights", "lexicon", "search-index")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str], Sequence[str]]] = {}
 
@@ -130,7 +137,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 @command("archive", "source", "archive", "checkpoint", optional=STREAMING)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive every raw message."""
-    target = RawArchive(spark, args.archive)
+    target = open_archive(spark, args.archive)
     start_intake(_stream(spark, args), args.checkpoint, target, trigger=_trigger(args)).awaitTermination()
 
 
@@ -138,9 +145,9 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a topic model on the whole archive, publish it and show its top terms."""
     trainer = ArchiveTrainer(
-        RawArchive(spark, args.archive),
+        open_archive(spark, args.archive),
         _stop_words(spark, args),
-        ModelRegistry(spark, args.models),
+        open_registry(spark, args.models),
         _settings(args),
         Quarantine(spark, args.quarantine) if args.quarantine else None,
         training_mix_table(spark, args.mixes) if args.mixes else None,
@@ -154,10 +161,10 @@ def train(spark: SparkSession, args: Namespace) -> None:
 @command("retrain", "source", "archive", "models", "state", optional=("threshold", "run-id", *TRAINING, *STREAMING))
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Watch the count signals and train a new model whenever enough messages have come."""
-    stop_words = _stop_words(spark, args)
+    lines, registry = open_archive(spark, args.archive), open_registry(spark, args.models)
     learning.start_retraining(
         learning.as_signals(_stream(spark, args), args.run_id),
-        ArchiveTrainer(RawArchive(spark, args.archive), stop_words, ModelRegistry(spark, args.models), _settings(args)),
+        ArchiveTrainer(lines, _stop_words(spark, args), registry, _settings(args)),
         learning.answer_table(spark, f"{args.state}/answers"),
         Quarantine(spark, f"{args.state}/quarantine"),
         f"{args.state}/checkpoint",
@@ -169,8 +176,8 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
 @command("refine", "archive", "models", optional=("iterations",))
 def refine(spark: SparkSession, args: Namespace) -> None:
     """Refit the newest model to the archive, keeping its terms and topic numbers."""
-    documents = accepted(decode_corpus(RawArchive(spark, args.archive).read()))
-    refine_newest_model(documents, ModelRegistry(spark, args.models), args.iterations)
+    documents = accepted(decode_corpus(open_archive(spark, args.archive).read()))
+    refine_newest_model(documents, open_registry(spark, args.models), args.iterations)
 
 
 @command("learn-online", "source", "models", "state", optional=("retention", *STREAMING))
@@ -178,7 +185,7 @@ def learn_online(spark: SparkSession, args: Namespace) -> None:
     """Update the newest model from every batch of raw messages."""
     learning.start_online_training(
         accepted(decode_corpus(_stream(spark, args))),
-        ModelRegistry(spark, args.models),
+        open_registry(spark, args.models),
         learning.occurrence_table(spark, f"{args.state}/occurrences"),
         f"{args.state}/checkpoint",
         args.retention,
@@ -195,7 +202,7 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     """Tag raw posts with sentiment and topics, store them and publish their topic weights."""
     start_classifier(
         _stream(spark, args),
-        ModelRegistry(spark, args.models),
+        open_registry(spark, args.models),
         read_lexicon(spark, args.lexicon),
         document_store(spark, args.documents),
         open_channel(spark, args.weights),
@@ -206,6 +213,14 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+@command("index", "writes", "index", "actions", "checkpoint", optional=("interval", "once"))
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Export enriched posts as versioned actions for a search index."""
+    writes = ParquetFolder(spark, args.writes, schemas.DOCUMENT_WRITES).stream()
+    actions = ActionFolder(spark, args.actions, args.index)
+    start_indexing(writes, actions, args.checkpoint, _trigger(args)).awaitTermination()
+
+
 @command("stream-layer", "source", "root", optional=(*APPLICATION, *STREAMING))
 def stream_layer(spark: SparkSession, args: Namespace) -> None:
     """Archive, count and classify raw messages."""
@@ -295,13 +310,34 @@ def trending(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute the hourly series from the archive with the newest model."""
     rebuild_series(
-        RawArchive(spark, args.archive),
-        ModelRegistry(spark, args.models).current(),
+        open_archive(spark, args.archive),
+        open_registry(spark, args.models).current(),
         SeriesStore(spark, args.series),
         Quarantine(spark, args.quarantine or f"{args.series}/skipped-lines"),
     )
 
 
+@command("lineage-series", "archive", "models", "series")
+def lineage_series(spark: SparkSession, args: Namespace) -> None:
+    """Follow the topics through all published models and rebuild one hourly history per subject."""
+    posts = accepted(decode_posts(open_archive(spark, args.archive).read()))
+    LineageHistory(spark, args.series).rebuild(posts, open_registry(spark, args.models))
+
+
+@command("copy-models", "models", "copy")
+def copy_models(spark: SparkSession, args: Namespace) -> None:
+    """Copy saved models to an object store, with their versions and times."""
+    ObjectRegistry(spark, args.copy.removeprefix(OBJECTS_PREFIX)).copy_from(open_registry(spark, args.models))
+
+
+@command("inventory", "archive", "models")
+def list_inventory(spark: SparkSession, args: Namespace) -> None:
+    """List the archived days and the published models that a reader finds."""
+    items = inventory(open_archive(spark, args.archive), open_registry(spark, args.models))
+    for row in items.orderBy("kind", "item").toLocalIterator():
+        print(*row, sep="\t")
+
+
 @command("merge-loads", "source", "series", optional=("through", "reader-option"))
 def merge_loads(spark: SparkSession, args: Namespace) -> None:
     """Add the weights of every complete day that is not loaded yet to an hourly series with a load history."""
@@ -322,7 +358,7 @@ def roll_up(spark: SparkSession, args: Namespace) -> None:
 @command("rescore", "documents", "models")
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Give all stored documents the topic mixes of the newest model."""
-    rescore_documents(document_store(spark, args.documents), ModelRegistry(spark, args.models).current())
+    rescore_documents(document_store(spark, args.documents), open_registry(spark, args.models).current())
 
 
 @command("expire", "documents", optional=("keep-days",))
@@ -371,7 +407,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _source(spark: SparkSession, args: Namespace) -> Channel:
-    return open_channel(spark, args.source, dict(option.split("=", 1) for option in args.reader_option))
+    options = dict(option.split("=", 1) for option in args.reader_option)
+    channel = open_channel(spark, args.source, options)
+    is_archive = isinstance(channel, LineFolder) and channel.folder.exists(RECORDS)
+    return RawArchive(spark, args.source, options) if is_archive else channel
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -416,4 +455,5 @@ def _application(spark: SparkSession, args: Namespace, raw: Channel | None = Non
         _channel(spark, args.weights),
         args.models,
         _mirror(args),
+        args.archive,
     )

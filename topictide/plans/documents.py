@@ -11,11 +11,12 @@ from topictide.operators.messages import decode_weights, encode_weights
 from topictide.plans.inputs import DOCUMENTS, current_documents, sql_words
 from topictide.session import scratch_folder
 from topictide.sources.channels import LineFolder
-from topictide.sources.stored import KeyedTable
+from topictide.sources.layered import LayeredTable
 from topictide.sources.stores import document_store
 from topictide.sources.tables import Tables
 from topictide.streaming.classify import start_document_upserts
 from topictide.streaming.corrections import CorrectedSums, main_topic_entries
+from topictide.streaming.indexing import ActionFolder, start_indexing
 from topictide.streaming.runner import CATCH_UP
 
 TOPIC_WEIGHTS = f"""(
@@ -47,6 +48,14 @@ UPSERT_DOCUMENT_STORE_SQL = f"""
     FROM {DOCUMENTS}"""
 
 
+def index_documents_for_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the scored posts into versioned actions for a search index, and give what that index ends up holding."""
+    work = scratch_folder(spark, "index")
+    actions, writes = ActionFolder(spark, f"{work}/actions", "posts"), Tables(spark, data_dir).stream("scored_posts")
+    start_indexing(writes, actions, f"{work}/checkpoint", CATCH_UP).awaitTermination()
+    return actions.contents()
+
+
 def rescore_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the stored documents with the newest model. Gives each new topic weight beside the one it replaced."""
     tables = Tables(spark, data_dir)
@@ -88,7 +97,8 @@ def dominant_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scored posts into counts of documents per main topic and hour, moving those that are replaced."""
     work = scratch_folder(spark, "dominant")
     counts = CorrectedSums(spark, work, keys=["id_str"])
-    entries = main_topic_entries(Tables(spark, data_dir).stream("scored_posts"))
+    # Every batch searches the ledger, so a backlog is taken as one.
+    entries = main_topic_entries(Tables(spark, data_dir).source("scored_posts", split_backlog=False).stream())
     counts.start(entries, f"{work}/checkpoint", CATCH_UP).awaitTermination()
     return counts.read().select("topic", "hour_start", F.col("entries").alias("documents"))
 
@@ -184,7 +194,7 @@ def approx_polarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.estimate_daily_polarity(current_documents(Tables(spark, data_dir)))
 
 
-def _loaded_store(tables: Tables) -> KeyedTable:
+def _loaded_store(tables: Tables) -> LayeredTable:
     store = document_store(tables.spark, scratch_folder(tables.spark, "store"))
     store.upsert(tables.read("scored_posts"))
     return store

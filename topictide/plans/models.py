@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictide.jobs.history import rebuild_series
+from topictide.jobs.lineage import LineageHistory
 from topictide.operators.words import with_words
 from topictide.plans.inputs import (
     ARRIVAL_MS,
@@ -16,6 +17,7 @@ from topictide.plans.inputs import (
     sql_words,
     with_arrival_day,
     with_text,
+    with_text_and_time,
 )
 from topictide.session import scratch_folder
 from topictide.sources.stores import Quarantine, SeriesStore
@@ -94,7 +96,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per published model and day of arrival, how many words and whole posts fall outside the model's vocabulary."""
     tables = Tables(spark, data_dir)
     posts = with_words(with_arrival_day(with_text(tables.read("posts"))), tables.stop_words())
-    return vocabulary_coverage(posts, tables.models().terms(), "delivery_id", "arrival_day")
+    return vocabulary_coverage(posts, tables.models().terms(), "arrival_day")
 
 
 VOCABULARY_DRIFT_SQL = f"""
@@ -139,3 +141,10 @@ def topic_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, posts = tables.models(), with_text(tables.read("posts"))
     models = [registry.load(publication) for publication in registry.latest(2)]
     return migration(posts.where(F.lit(len(models) == 2)), models[0], models[-1])
+
+
+def topic_lineage_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly history per subject, unbroken across all published models although their topic numbers differ."""
+    tables, history = Tables(spark, data_dir), LineageHistory(spark, scratch_folder(spark, "lineage"))
+    history.rebuild(with_text_and_time(tables.read("posts")), tables.models())
+    return history.points.read()

@@ -13,6 +13,7 @@ from topictide.operators.windows import SlidingWindow, running_totals
 from topictide.plans.inputs import ARRIVAL_MS, VALID_WEIGHTS, sql_day, valid_weights
 from topictide.session import scratch_folder
 from topictide.sources.channels import LineFolder
+from topictide.sources.connectors import parse_line_protocol
 from topictide.sources.stores import TOPIC_MEASUREMENT, Quarantine, SeriesStore
 from topictide.sources.tables import Tables
 from topictide.streaming.corrections import CorrectedSums
@@ -65,22 +66,19 @@ def export_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     store, quarantine = SeriesStore(spark, f"{work}/points"), Quarantine(spark, f"{work}/quarantine")
     messages, export = Tables(spark, data_dir).stream("weight_messages"), LineFolder(spark, f"{work}/export").create()
     start_hourly_series(messages, store, quarantine, f"{work}/checkpoint", export, CATCH_UP).awaitTermination()
-    line = r"(?s)\A(.*) value=([^,]*),posts=(\d+)i\S* (\d+)\z"
-    name, weight, posts, nanoseconds = (F.regexp_extract("payload", line, group) for group in range(1, 5))
-    sent = export.read().select(
-        name.alias("series"),
-        weight.cast("double").alias("weight"),
-        posts.cast("bigint").alias("posts"),
-        (nanoseconds.cast("decimal(22, 0)") / 1000).cast("bigint").alias("time_us"),
+    sent = parse_line_protocol(export.read()).select(
+        "measurement",
+        "topic",
+        F.col("fields.value").cast("double").alias("weight"),
+        F.rtrim("fields.posts", F.lit("i")).cast("bigint").alias("posts"),
+        "time_us",
     )
     # A point is sent again whenever a batch adds posts to it.
-    return latest(sent, ["series", "time_us"], ["posts"])
+    return latest(sent, ["measurement", "topic", "time_us"], ["posts"])
 
 
-EXPORT_SERIES_POINTS_SQL = rf"""
-    SELECT '{TOPIC_MEASUREMENT}' || coalesce(',topic=' || nullif(regexp_replace(topic, '[,= ]', '\\\0', 'g'), ''), '')
-               AS series,
-           weight, messages AS posts, epoch_us(hour_start) AS time_us
+EXPORT_SERIES_POINTS_SQL = f"""
+    SELECT '{TOPIC_MEASUREMENT}' AS measurement, topic, weight, messages AS posts, epoch_us(hour_start) AS time_us
     FROM {HOURLY}"""
 
 
@@ -103,7 +101,9 @@ def hourly_weight_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the weights into hourly sums in which only a post's latest message for each topic counts."""
     work = scratch_folder(spark, "series")
     sums = CorrectedSums(spark, work, keys=["id_str", "topic"])
-    sums.start(_stream(spark, data_dir), f"{work}/checkpoint", CATCH_UP).awaitTermination()
+    # Every batch searches the ledger, so a backlog is taken as one.
+    weights = valid_weights(Tables(spark, data_dir).source("weight_messages", split_backlog=False).stream())
+    sums.start(weights, f"{work}/checkpoint", CATCH_UP).awaitTermination()
     return sums.read().withColumnRenamed("entries", "messages")
 
 

@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark is set up for.
 
-Publishing relies on an atomic rename, as Spark's own streaming checkpoints do.
+Publishing a draft relies on an atomic rename, as Spark's own streaming checkpoints do. ``put`` does not.
 """
 
 from __future__ import annotations
@@ -60,14 +60,18 @@ class Folder:
         """A new, hidden place to write to."""
         return Draft(self, f"_drafts/{uuid.uuid4().hex}")
 
-    def write_once(self, name: str, text: str) -> bool:
-        """Create a small file whole or not at all. False if the name is taken."""
-        draft = self.draft()
-        stream = self._system.create(self._at(draft.name), False)
+    def put(self, name: str, text: str) -> None:
+        """Write a small file in place. On an object store it appears whole; elsewhere a failure may leave a part."""
+        stream = self._system.create(self._at(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def write_once(self, name: str, text: str) -> bool:
+        """Create a small file whole or not at all. False if the name is taken."""
+        draft = self.draft()
+        self.put(draft.name, text)
         if draft.publish(name):
             return True
         draft.discard()

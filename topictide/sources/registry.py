@@ -78,6 +78,13 @@ class ModelRegistry:
     def newest(self) -> Publication:
         return self.latest(1)[0]
 
+    def publication(self, version: int) -> Publication:
+        """The publication of one version."""
+        found = self._publications(self.published().where(F.col("model_version") == version))
+        if not found:
+            raise NoModel(f"version {version} is not published in {self.folder.path}")
+        return found[0]
+
     def version_for(self, cause: str) -> int | None:
         """The version that was published for ``cause``, if any."""
         return self.published().where(F.col("cause") == cause).agg(F.max("model_version")).first()[0]

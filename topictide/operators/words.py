@@ -68,7 +68,7 @@ def fit_vocabulary(posts: DataFrame, size: int = VOCABULARY_SIZE, per: str | Non
         .agg(F.count("*").alias("occurrences"), F.count_if(first_in_post).alias("documents"))
     )
     with cached(counts):
-        contenders = _drop_tail(counts, size, F.col(per) if per else F.lit("all"))
+        contenders = drop_tail(counts, size, F.col(per) if per else F.lit("all"))
         ranked = number_rows(contenders, [*groups, F.desc("occurrences"), "term"], "rank")
     if per:
         ranked = ranked.join(ranked.groupBy(per).agg(F.min("rank").alias("first_rank")), per)
@@ -109,7 +109,7 @@ class TextFeatures:
         return count_terms(posts, self.vocabulary, self.token_pattern)
 
 
-def _drop_tail(counts: DataFrame, size: int, group: Column) -> DataFrame:
+def drop_tail(counts: DataFrame, size: int, group: Column) -> DataFrame:
     """Leave out the words that cannot be among their group's first ``size``, so that they are never sorted.
 
     Words are banded by the logarithm of their count, which gives at most 64 rows per group to collect. A band is

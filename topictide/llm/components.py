@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topictide.llm.rows import salted_join
 from topictide.llm.scratch import ScratchTable
 
 LINKS = "node bigint, parent bigint"
@@ -15,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Given links from a ``node`` to a smaller ``parent``, link every node but the least of a component to that one.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which never add to the number of links
-    and need about a logarithmic number of rounds. Both only take minima, so a hub is reduced before it is shuffled.
+    and need about a logarithmic number of rounds. No step gathers the links of a hub in one task.
     """
     saved = ScratchTable(links.distinct())
     while not _only_stars(saved.rows):
@@ -42,7 +43,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to its parent's least parent."""
-    moved = links.join(_least_parents(links).withColumnRenamed("node", "parent"), "parent", "left")
+    moved = salted_join(links, _least_parents(links).withColumnRenamed("node", "parent"), "parent", ["node"])
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 

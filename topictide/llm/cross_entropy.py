@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from topictide.llm.arrays import dense_ranks, offsets_of, owners_of, text_slices
 from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip
 from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts
-from topictide.llm.scratch import ScratchTable, releasing_shuffles
+from topictide.llm.scratch import ScratchTable
 from topictide.llm.words import Words, plain_form, spaced_words
+from topictide.operators.words import drop_tail
 
 # The symbol before and after each document, the one for words outside the vocabulary, and that of the first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
@@ -146,18 +147,11 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> pa.Array:
             words = _words(batch["text"])
             yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
-    frequent = (
-        target.select("text")
-        .mapInArrow(occurrences, "word string, occurrences bigint")
-        .where(F.octet_length("word") <= 64)
-        .groupBy("word")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .where(F.col("occurrences") >= settings.min_count)
-        .orderBy(F.desc("occurrences"), "word")
-        .limit(settings.vocabulary_size)
-    )
-    with releasing_shuffles(target.sparkSession):
-        return frequent.select("word").toArrow()["word"].combine_chunks()
+    words = target.select("text").mapInArrow(occurrences, "word string, occurrences bigint")
+    totals = words.where(F.octet_length("word") <= 64).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    with ScratchTable(totals.where(F.col("occurrences") >= settings.min_count)) as counts:
+        ranked = drop_tail(counts, settings.vocabulary_size, F.lit("all")).orderBy(F.desc("occurrences"), "word")
+        return ranked.limit(settings.vocabulary_size).toArrow()["word"].combine_chunks()
 
 
 def _symbol_blocks(texts: DataFrame, words: pa.Array, settings: ModelSettings) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,18 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return from_struct(both, {name: F.col("result")[name] for name in both.schema["result"].dataType.names})
 
 
-def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join to a table with one row per key, in which the rows of a hot key are spread over all tasks.
+
+    A row of the table is copied only for the salts that its key has, so rare keys cost no more than one copy.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], "left").drop("salt")
+
+
+def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per key, to the documents."""
-    joined = as_struct(docs, *key_columns()).join(results, list(KEY), how)
+    joined = as_struct(docs, *key_columns()).join(results, list(KEY), "left")
     return from_struct(joined, {name: F.col(name) for name in results.columns if name not in KEY})

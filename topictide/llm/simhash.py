@@ -20,7 +20,7 @@ from topictide.functions.arrays import bind
 from topictide.llm.arrays import offsets_of, owners_of
 from topictide.llm.bk_tree import BKTree
 from topictide.llm.components import LINKS, connected_components, local_stars
-from topictide.llm.rows import KEY, KEY_SCHEMA, as_struct, from_struct, key_columns, whole_text
+from topictide.llm.rows import KEY, KEY_SCHEMA, as_struct, from_struct, key_columns, salted_join, whole_text
 from topictide.llm.scratch import ScratchTable
 from topictide.operators.ordering import top_per_group
 
@@ -74,7 +74,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle_words, max_distance, sizes)
     leaders = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return members.join(leaders, "root").select("doc_id", "fingerprint", "component_id")
+    return salted_join(members, leaders, "root", KEY).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -111,7 +111,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, sizes: Tree
     with ScratchTable(simhashes(docs, shingle_words)) as printed:
         with ScratchTable(printed.select("fingerprint").distinct()) as distinct:
             stars = connected_components(hamming_links(distinct, max_distance, sizes))
-        joined = printed.join(stars, F.col("fingerprint") == F.col("node"), "left")
+        joined = salted_join(printed, stars.withColumnRenamed("node", "fingerprint"), "fingerprint", KEY)
         return ScratchTable(joined.select(*printed.columns, F.coalesce("parent", "fingerprint").alias("root"))).rows
 
 

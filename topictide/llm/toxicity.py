@@ -122,15 +122,17 @@ def _with_vote(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 def _training_texts(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """One text for each label and least shingle hash. Otherwise every word of a much copied text would seem toxic."""
-    sample = (
+    labelled = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
-        .limit(settings.max_training_rows)
     )
+    # The filter leaves about twice the sample, so that the task that takes the smallest draws gets no more than that.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(labelled.count() + 1))
+    drawn = labelled.where(draw < 2 * settings.max_training_rows)
+    sample = drawn.orderBy(draw, "doc_id").limit(settings.max_training_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     family = F.coalesce(F.array_min(shingle_hashes(F.col("text"), 3)), F.lit(0))
     distinct = top_per_group(texts.withColumn("family", family), ["family", "label"], ["doc_id", "text"], 1, "copy")

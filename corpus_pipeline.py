@@ -33,13 +33,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice. A document goes only if that leaves nothing of it."""
-    cut = remove_repeats(as_struct(docs, F.col("doc_id"), F.col("text")), length=200)
+    rows = as_struct(docs, F.col("doc_id"), F.col("text"))
+    cut = remove_repeats(rows.withColumn("row", F.col("row").withField("text", F.lit(""))), length=200)
     untouched = F.size("removed_spans") == 0
-    shortened = F.col("row").withField("text", F.col("kept_text"))
+    row = F.col("row").withField("text", F.when(untouched, F.col("text")).otherwise(F.col("kept_text")))
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    kept = cut.where(untouched | (F.col("kept_text") != ""))
-    return from_struct(kept.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")), {})
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("kept_text")))
+    return from_struct(cut.where(untouched | (F.col("kept_text") != "")).select(row.alias("row")), {})
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

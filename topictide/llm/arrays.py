@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many rows of a few columns stay in a processor's cache between two steps.
+CACHED_ROWS = 2**15
+
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of some consecutive parts starts, and where the last one ends."""
@@ -35,49 +38,77 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix and, for each of its rows, the index among them."""
-    width = matrix.itemsize * matrix.shape[1]
-    data = pa.py_buffer(np.ascontiguousarray(matrix).reshape(-1))
-    encoded = pa.Array.from_buffers(pa.binary(width), len(matrix), [None, data]).dictionary_encode()
-    count = len(encoded.dictionary) * matrix.shape[1]
-    distinct = np.frombuffer(encoded.dictionary.buffers()[1] or b"", matrix.dtype, count)
-    return distinct.reshape(-1, matrix.shape[1]), encoded.indices.to_numpy()
-
+def steps_to_copies(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row of some unsigned columns, how far back its first copy lies, or 0 if it stands for itself.
 
-def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Number the rows of some columns of whole numbers from 0 in lexicographic order, equal rows alike.
-
-    The columns' bits are shifted into one word. Whenever that is full, it is replaced by its much shorter rank.
+    Rows are matched by a hash and then compared, so a collision only leaves a few equal rows apart.
     """
     count = len(columns[0])
-    if not count:
-        return np.zeros(0, np.int64)
-    room = 64 - count.bit_length()
-    key, used = np.zeros(count, np.uint64), 0
-    for column in columns:
-        digits = (column - column.min()).astype(np.uint64)
-        left = int(digits.max()).bit_length()
-        while left:
-            if used == room:
-                key = _ranks_of_short_words(key)
-                used = int(key.max()).bit_length()
-            taken = min(left, room - used)
-            left, used = left - taken, used + taken
+    parts = [slice(start, start + CACHED_ROWS) for start in range(0, count, CACHED_ROWS)]
+    entries = np.empty((count, 2), "<u4")
+    rows, hashes = entries.T
+    rows[:] = np.arange(count, dtype=np.uint32)
+    for part in parts:
+        mixed = np.zeros_like(rows[part])
+        for column in columns:
+            mixed ^= column[part].astype(np.uint32, copy=False)
+            mixed *= 0x9E3779B1
+            mixed ^= mixed >> 15
+        hashes[part] = mixed
+    entries.reshape(-1).view("<u8").sort()
+    starts, steps = run_starts(hashes), np.empty(count, np.uint32)
+    steps[rows] = rows - np.repeat(rows[starts], np.diff(starts, append=count))
+    for part in parts:
+        sources = np.arange(*part.indices(count)) - steps[part]
+        for column in columns:
+            steps[part] *= column[sources] == column[part]
+    return steps
+
+
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lexicographic order of rows of whole numbers, and for each place in it whether a new value starts there.
+
+    Each pass sorts by as many further bits as fit a word, and only the rows that are still tied take part.
+    """
+    count = len(columns[0])
+    order, fresh, tied = np.arange(count), np.zeros(count, bool), slice(None)
+    digits = [(column, int(column.max() - column.min()).bit_length()) for column in columns[::-1] if count]
+    key, rows = np.zeros(count, np.uint64), slice(None)
+    while digits and len(key):
+        room = 64 - len(key).bit_length() - int(key[-1]).bit_length()
+        while digits and room:
+            column, bits = digits.pop()
+            taken = min(bits, room)
             key <<= taken
-            key |= (digits >> left) & ((1 << taken) - 1)
-    return _ranks_of_short_words(key).view(np.int64)
-
-
-def _ranks_of_short_words(words: np.ndarray) -> np.ndarray:
-    """Sorting words with their index in the spare bits is several times faster than ``argsort``."""
-    bits = len(words).bit_length()
-    ordered = words << bits | np.arange(len(words), dtype=np.uint64)
-    ordered.sort()
-    values = ordered >> bits
-    ranks = np.empty(len(words), np.int64)
-    ranks[(ordered & ((1 << bits) - 1)).view(np.int64)] = offsets_of(values[1:] != values[:-1])
-    return ranks.view(np.uint64)
+            key |= ((column[rows] - column.min()) >> bits - taken & (1 << taken) - 1).astype(np.uint64)
+            room -= taken
+            if taken < bits:
+                digits.append((column, bits - taken))
+        places, starts = _sort_short_words(key)
+        order[tied], fresh[tied] = order[tied].take(places), starts
+        tied = np.flatnonzero(~(fresh & np.roll(fresh, -1)))
+        key, rows = np.cumsum(fresh[tied], dtype=np.uint64), order[tied]
+    return order, fresh
+
+
+def dense_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Number rows of whole numbers from 0 in lexicographic order, equal rows alike."""
+    order, fresh = sort_rows(columns)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(fresh) - 1
+    return ranks
+
+
+def _sort_short_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorting words in place, with their index in the spare bits, is several times faster than ``argsort``."""
+    bits, fresh = len(words).bit_length(), np.ones(len(words), bool)
+    words <<= bits
+    words |= np.arange(len(words), dtype=np.uint64)
+    words.sort()
+    order = (words & (1 << bits) - 1).view(np.int64)
+    words >>= bits
+    np.not_equal(words[1:], words[:-1], out=fresh[1:])
+    return order, fresh
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

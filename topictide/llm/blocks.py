@@ -32,8 +32,8 @@ def pack(*arrays: np.ndarray) -> bytes:
     parts = []
     for array in arrays:
         columns = array.shape[1] if array.ndim == 2 else 0
-        cells = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), array.itemsize * max(columns, 1))
-        body = pa.compress(np.ascontiguousarray(cells.T).reshape(-1), "zstd", asbytes=True)
+        cells = np.ascontiguousarray(array.T).view(np.uint8).reshape(max(columns, 1), len(array), array.itemsize)
+        body = pa.compress(np.ascontiguousarray(cells.transpose(2, 0, 1)).reshape(-1), "zstd", asbytes=True)
         parts += [struct.pack(HEADER, array.dtype.char.encode(), len(array), columns, len(body)), body]
     return b"".join(parts)
 
@@ -44,10 +44,12 @@ def unpack(data: bytes) -> list[np.ndarray]:
         code, rows, columns, size = struct.unpack_from(HEADER, data, at)
         at += struct.calcsize(HEADER) + size
         dtype = np.dtype(code.decode())
-        width = dtype.itemsize * max(columns, 1)
-        planes = np.frombuffer(pa.decompress(data[at - size : at], rows * width, "zstd", asbytes=True), np.uint8)
-        cells = np.ascontiguousarray(planes.reshape(width, rows).T).reshape(-1).view(dtype)
-        arrays.append(cells.reshape(rows, columns) if columns else cells)
+        cells = np.empty((max(columns, 1), rows, dtype.itemsize), np.uint8)
+        planes = np.frombuffer(pa.decompress(data[at - size : at], cells.size, "zstd", asbytes=True), np.uint8)
+        for place, plane in enumerate(planes.reshape(dtype.itemsize, *cells.shape[:2])):
+            cells[:, :, place] = plane
+        values = cells.view(dtype)[:, :, 0]
+        arrays.append(values.T if columns else values[0])
     return arrays
 
 

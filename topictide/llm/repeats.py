@@ -3,8 +3,8 @@
 A window is a string of ``length`` bytes within one document. Sorting suffixes costs many times their text, so text
 that provably holds no repeat is set aside first. Each window has an anchor, the substring of two thirds its length
 with the smallest hash. Equal windows have equal anchors, so a window whose anchor is chosen at only one place in
-the corpus is unique. All other text is sorted, and the suffix array alone decides what is removed. It compares the
-bytes themselves: a collision of hashes only adds to the text that is sorted.
+the corpus is unique. All other text is sorted, identical stretches of it once per block. What is removed is
+decided on the bytes themselves: a collision of hashes only adds to the text that is sorted.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ HASH_BASE = 0x9E3779B97F4A7C15
 class WorkSizes:
     """How much a task holds at a time. No result depends on these."""
 
-    windows_per_stretch: int = 2**16
+    windows_per_stretch: int = 2**14
     text_per_anchor_block: int = 2**23
     symbols_per_block: int = 2**20
     keys_per_shard: int = 2**20
@@ -66,7 +66,8 @@ def repeated_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> ScratchTa
     with saved_stretches as stretches:
         saved_blocks = _symbol_blocks(stretches, period(length), sizes)
     with saved_blocks as blocks:
-        sorter = SuffixSorter(blocks.select("block", "data"), _total(blocks, "symbols"), sizes.keys_per_shard)
+        symbols = _total(blocks, "symbols")
+        sorter = SuffixSorter(blocks.select("block", "data"), symbols, sizes.keys_per_shard, bytewise=True)
         with sorter.repeats(length) as flags:
             return _spans_in_texts(flags.join(blocks.select("block", "directory"), "block"), length)
 
@@ -114,9 +115,10 @@ def _candidate_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> Scratch
         anchors = _Anchors(length, sizes)
         for block, batch in zip(block_numbers(), text_slices(batches, sizes.text_per_anchor_block)):
             data, offsets = bytes_of(batch["text"])
-            parts = (part for span in zip(offsets, offsets[1:]) for part in anchors.stretches(*span))
+            # Windows that cross from one text into the next are anchored too. They can only add candidates.
+            parts = anchors.stretches(0, len(data))
             hashes, run_lengths = map(np.concatenate, zip(*(anchors.runs(data[part]) for part in parts)))
-            packed = pack(hashes, run_lengths, np.diff(offsets) - length + 1, *(batch[name].to_numpy() for name in KEY))
+            packed = pack(hashes, run_lengths, offsets, *(batch[name].to_numpy() for name in KEY))
             yield block_row(block, data=packed).append_column("anchors", [len(hashes)])
 
     def ask(hashes: np.ndarray, *layout: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -129,10 +131,11 @@ def _candidate_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> Scratch
         return counts[numbers] > 1
 
     def spans(block: int, elsewhere: np.ndarray, numbers: np.ndarray, *layout: np.ndarray) -> pa.Table:
-        run_lengths, windows, *key = layout
+        run_lengths, offsets, *key = layout
         flags = np.repeat((elsewhere | (np.bincount(numbers) > 1))[numbers], run_lengths)
-        separated = np.insert(flags, offsets_of(windows)[1:], False)
-        return _span_rows(separated, offsets_of(windows + 1)[:-1], np.zeros_like(windows), key, length)
+        flags[offsets[1:-1, None] - np.arange(1, length)] = False
+        separated, numbers = np.insert(flags, offsets[1:-1], False), np.arange(len(offsets) - 1)
+        return _span_rows(separated, offsets[:-1] + numbers, np.zeros_like(numbers), key, length)
 
     long_enough = texts.where(F.octet_length("text") >= length)
     with ScratchTable(long_enough.mapInArrow(anchor_blocks, f"{BLOCKS}, anchors bigint")) as blocks:
@@ -164,28 +167,30 @@ def _symbol_blocks(stretches: DataFrame, alignment: int, sizes: WorkSizes) -> Sc
     """Join the stretches into blocks of symbols, with a directory of where each came from.
 
     Stretches with the same least anchor are mostly the same text. They are put side by side, with that anchor at a
-    multiple of ``alignment``, so that a block sends their common keys once.
+    multiple of ``alignment``, so that a block sends their common keys once. Identical ones share one place.
     """
 
-    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], int]]:
-        rows, size = [], 0
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[bytes, int], list[tuple], int]]:
+        places, directory, size = {}, [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            place = size + 1 + (-size - 1 - row["anchor_at"]) % alignment
-            rows.append({**row, "place": place})
-            size = place + len(row["bytes"])
-            if size >= sizes.symbols_per_block:
-                yield rows, size
-                rows, size = [], 0
-        if rows:
-            yield rows, size
+            stretch = row["bytes"]
+            if stretch not in places:
+                places[stretch] = size + 1 + (-size - 1 - row["anchor_at"]) % alignment
+                size = places[stretch] + len(stretch)
+            directory.append((places[stretch], len(stretch), row["start"], *(row[name] for name in KEY)))
+            if size + 8 * len(directory) >= sizes.symbols_per_block:
+                yield places, directory, size
+                places, directory, size = {}, [], 0
+        if directory:
+            yield places, directory, size
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, (rows, size) in zip(block_numbers(), layouts(batches)):
+        for block, (places, directory, size) in zip(block_numbers(), layouts(batches)):
             symbols = np.zeros(size, np.uint16)
-            for row in rows:
-                symbols[row["place"] :][: len(row["bytes"])] = np.frombuffer(row["bytes"], np.uint8) + np.uint16(1)
-            directory = pack(*(np.array([row[name] for row in rows], np.int64) for name in ("place", "start", *KEY)))
-            yield block_row(block, data=pack(symbols), directory=directory).append_column("symbols", [size])
+            for stretch, place in places.items():
+                symbols[place : place + len(stretch)] = np.frombuffer(stretch, np.uint8) + np.uint16(1)
+            row = block_row(block, data=pack(symbols), directory=pack(np.array(sorted(directory), np.int64)))
+            yield row.append_column("symbols", [size])
 
     order = ("anchor", *KEY, "start")
     ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -194,8 +199,12 @@ def _symbol_blocks(stretches: DataFrame, alignment: int, sizes: WorkSizes) -> Sc
 
 def _spans_in_texts(flagged_blocks: DataFrame, length: int) -> ScratchTable:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (flags, places, starts, *key) in unpack_blocks(batches):
+        for _, (flags, directory) in unpack_blocks(batches):
+            places, _, starts, *key = directory.T
             yield from _span_rows(flags, places, starts, key, length).to_batches()
+            _, numbers, sharers = np.unique(places, return_inverse=True, return_counts=True)
+            _, lengths, starts, *key = directory[sharers[numbers] > 1].T
+            yield pa.record_batch([*key, starts, starts + lengths], [*KEY, "start", "end"])
 
     return ScratchTable(flagged_blocks.mapInArrow(locate, SPANS))
 

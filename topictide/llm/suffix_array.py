@@ -16,15 +16,15 @@ Ranks keep the order but have gaps. A suffix that is shorter than ``depth`` has
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from topictide.llm.arrays import dense_ranks, distinct_rows, offsets_of
-from topictide.llm.blocks import BLOCKS, Answer, Finish, block_row, pack, round_trip, unpack, unpack_blocks
+from topictide.llm.arrays import dense_ranks, sort_rows, steps_to_copies
+from topictide.llm.blocks import BLOCKS, Answer, block_row, pack, round_trip, unpack, unpack_blocks
 from topictide.llm.scratch import ScratchTable, collect_small
 
 # Prefixes of up to this many symbols are no longer than the key of a merge, and are sorted as they are.
@@ -37,6 +37,9 @@ SAMPLES_PER_RANGE = 32
 # Each range owns this many times its expected number of ranks. The chance that it needs more is below 1e-60.
 RANK_HEADROOM = 8
 
+# Keys are held by column: one array for each of their parts.
+Keys = Sequence[np.ndarray]
+
 
 def period(depth: int) -> int:
     """Equal strings whose places in a block differ by a multiple of this have equal keys at every level."""
@@ -49,20 +52,18 @@ class _Prefixes:
 
     depth: int
 
-    def positions(self, length: int) -> np.ndarray:
-        return np.arange(length)
-
-    def keys(self, at: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return np.stack([symbols[shift:][at] for shift in range(self.depth)], axis=1)
+    def keys(self, symbols: np.ndarray) -> Keys:
+        """The key of every position. Where a prefix is cut short, a part of its key is 0."""
+        return _shifted(symbols, range(self.depth))
 
     def splitters(self, sample: np.ndarray) -> np.ndarray:
-        return sample[np.argsort(self.ranks(sample))][SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+        return sample[:, np.argsort(self.ranks(sample))[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
 
     def ranges(self, keys: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         return _count_up_to(splitters, keys)
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
-        return dense_ranks(keys.T)
+        return dense_ranks(keys)
 
 
 @dataclass(frozen=True)
@@ -71,16 +72,16 @@ class _SampledTriples(_Prefixes):
 
     depth: int = 3
 
-    def positions(self, length: int) -> np.ndarray:
-        steps = np.arange(0, length + 1, 3)
-        return np.concatenate([steps + 1, steps + 2])
+    def keys(self, symbols: np.ndarray) -> Keys:
+        parts = super().keys(np.pad(symbols, (0, 3 - len(symbols) % 3)))
+        return [np.concatenate([part[1::3], part[2::3]]) for part in parts]
 
 
 @dataclass(frozen=True)
 class _Merge(_Prefixes):
     """Orders all suffixes by way of the ranks of the sampled ones.
 
-    A key holds the position modulo 3, the first two symbols, the ranks at the next positions that are 1 and 2
+    A key holds the residue plus 1, the first two symbols, the ranks at the next positions that are 1 and 2
     modulo 3, and the last symbols, which those ranks may not reach. The first rank of a suffix of residue r lies as
     far ahead as the second rank of a suffix of residue r + 1, so that is how these two compare.
     """
@@ -89,49 +90,73 @@ class _Merge(_Prefixes):
     def sample_depth(self) -> int:
         return (self.depth - 2) // 3
 
-    def keys(self, at: np.ndarray, symbols: np.ndarray, sample_ranks: np.ndarray) -> np.ndarray:
-        ones, twos = np.split(sample_ranks, 2)
-        thirds = at // 3
-        head = [(at - 3 * thirds).astype(np.uint8), symbols[at], symbols[1:][at]]
-        tail = [symbols[shift:][at] for shift in range(3 * self.sample_depth, self.depth)]
-        return np.stack([*head, ones[(at + 1) // 3], twos[thirds], *tail], axis=1)
+    def keys(self, symbols: np.ndarray, sample_ranks: np.ndarray) -> Keys:
+        ones, twos = np.split(np.stack([sample_ranks] * 3, axis=1).reshape(-1), 2)
+        residues, count = np.tile(np.arange(1, 4, dtype=np.uint8), len(ones) // 3), len(symbols)
+        first, second, *tail = _shifted(symbols, [0, 1, *range(3 * self.sample_depth, self.depth)])
+        return [residues[:count], first, second, ones[1 : count + 1], twos[:count], *tail]
 
     def ranges(self, keys: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-        by_first, by_second = ([1, 2, rank, *range(5, keys.shape[1])] for rank in (3, 4))
-        cuts = [splitters[splitters[:, 0] == residue] for residue in range(3)]
-        ranges = np.empty(len(keys), np.int64)
+        cuts = [splitters[:, splitters[0] == residue + 1] for residue in range(3)]
+        ranges = np.empty(keys.shape[1], np.int64)
         for residue in range(3):
-            members = np.flatnonzero(keys[:, 0] == residue)
-            own = keys.take(members, axis=0)
-            level = np.concatenate([cuts[residue][:, by_first], cuts[(residue + 1) % 3][:, by_second]])
-            before = cuts[residue - 1][:, by_first]
-            ranges[members] = _count_up_to(level, own[:, by_first]) + _count_up_to(before, own[:, by_second])
+            members, following = np.flatnonzero(keys[0] == residue + 1), (residue + 1) % 3
+            own, before = keys.take(members, axis=1), _by_first(cuts[residue - 1], residue - 1)
+            level = np.hstack([_by_first(cuts[residue], residue), _by_second(cuts[following], following)])
+            counts = _count_up_to(level, _by_first(own, residue)), _count_up_to(before, _by_second(own, residue))
+            ranges[members] = np.add(*counts)
         return ranges
 
     def ranks(self, keys: np.ndarray) -> np.ndarray:
-        """The merged rank of a suffix is the number of smaller prefixes in each of the three residues, added up."""
-        head, tail = dense_ranks(keys.T[1:3]), dense_ranks(keys.T[5:])
-        members = [np.flatnonzero(keys[:, 0] == residue) for residue in range(3)]
-        merged = np.zeros(len(keys), np.int64)
-        for own, following in zip(members, members[1:] + members[:1]):
-            both = np.concatenate([own, following])
-            sampled = np.concatenate([keys[own, 3], keys[following, 4]])
-            own_ranks, following_ranks = np.split(dense_ranks([head[both], sampled, tail[both]]), [len(own)])
-            own_below, following_below = (
-                offsets_of(np.bincount(ranks, minlength=len(both)) > 0) for ranks in (own_ranks, following_ranks)
-            )
-            merged[own] += (own_below + following_below)[own_ranks]
-            merged[following] += own_below[following_ranks]
+        """Each two residues are merged. A suffix's rank counts the smaller prefixes in each of the three residues."""
+        members = [np.flatnonzero(keys[0] == residue + 1) for residue in range(3)]
+        parts = [keys.take(rows, axis=1) for rows in members]
+        merged = np.zeros(keys.shape[1], np.int32)
+        for residue, following in ((0, 1), (1, 2), (2, 0)):
+            pairs = zip(_by_first(parts[residue], residue), _by_second(parts[following], following))
+            order, fresh = sort_rows(list(map(np.concatenate, pairs)))
+            is_own, prefixes = order < len(members[residue]), np.cumsum(fresh)
+            seen = np.zeros((2, len(order) + 1), np.int32)
+            seen[0][prefixes * is_own] = seen[1][prefixes * ~is_own] = 1
+            seen[:, 0] = 0
+            own_below, following_below = np.cumsum(seen, axis=1, dtype=np.int32).take(prefixes - 1, axis=1)
+            below = np.empty(len(order), np.int32)
+            below[order] = own_below + following_below * is_own
+            merged[np.concatenate([members[residue], members[following]])] += below
         return merged
 
 
+def _by_first(keys: np.ndarray, residue: int) -> Keys:
+    """The parts of merge keys that decide their order by way of their first rank."""
+    shift = (1 - residue) % 3
+    return [*keys[1 : 1 + shift], keys[3], *keys[5 + shift :]]
+
+
+def _by_second(keys: np.ndarray, residue: int) -> Keys:
+    shift = 2 - residue
+    return [*keys[1 : 1 + shift], keys[4], *keys[5 + shift :]]
+
+
+def _shifted(symbols: np.ndarray, shifts: Sequence[int]) -> Keys:
+    padded = np.pad(symbols, (0, max(shifts)))
+    return [padded[shift : shift + len(symbols)] for shift in shifts]
+
+
+def _complete(keys: Keys) -> np.ndarray:
+    return np.logical_and.reduce([part != 0 for part in keys])
+
+
 @dataclass(frozen=True)
 class SuffixSorter:
-    """Sorts the suffixes of saved blocks that hold about ``length`` unsigned symbols in all."""
+    """Sorts the suffixes of saved blocks that hold about ``length`` unsigned symbols in all.
+
+    With ``bytewise``, no symbol is above 256. A triple then fits a number that is its own rank, which saves a sort.
+    """
 
     blocks: DataFrame
     length: int
     keys_per_range: int = 2**20
+    bytewise: bool = False
 
     def ranks(self, depth: int) -> ScratchTable:
         """The inverse suffix array: for each block, the rank of the suffix at each of its positions."""
@@ -146,44 +171,49 @@ class SuffixSorter:
         if depth <= DIRECT_DEPTH:
             return last_step(self.blocks, _Prefixes(depth))
         merge = _Merge(depth)
-        with self._rank(self.blocks, _SampledTriples()) as names:
+        with self._name_triples() as names:
             sampled = SuffixSorter(names, 2 * self.length // 3 + 1, self.keys_per_range).ranks(merge.sample_depth)
         with sampled as sample_ranks:
             return last_step(self.blocks.join(sample_ranks.toDF("block", "sample_ranks"), "block"), merge)
 
+    def _name_triples(self) -> ScratchTable:
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, (symbols,) in unpack_blocks(batches):
+                first, second, third = triples = _SampledTriples().keys(symbols.astype(np.uint32))
+                yield block_row(block, data=pack(((first - 1 << 16 | second - 1 << 8) + third) * _complete(triples)))
+
+        if self.bytewise:
+            return ScratchTable(self.blocks.mapInArrow(spell, BLOCKS))
+        return self._rank(self.blocks, _SampledTriples())
+
     @property
     def _range_length(self) -> int:
         return max(self.keys_per_range, self.length // MAX_RANGES + 1)
 
     def _rank(self, blocks: DataFrame, order: _Prefixes) -> ScratchTable:
         splitters, stride = self._splitters(blocks, order), RANK_HEADROOM * self._range_length
-        dtype = np.promote_types(np.min_scalar_type((len(splitters) + 1) * stride), np.uint32)
+        dtype = np.promote_types(np.min_scalar_type((splitters.shape[1] + 1) * stride), np.uint32)
 
         def rank_range(number: int, keys: np.ndarray) -> np.ndarray:
-            ranks = order.ranks(keys)
+            ranks = order.ranks(keys.T)
             if ranks.max(initial=0) >= stride:
                 raise ValueError("a range has more keys than ranks; the blocks hold more symbols than was stated")
-            return (ranks + (number * stride + 1)).astype(dtype)
+            return ranks.astype(dtype) + (number * stride + 1)
 
-        def place(block: int, ranks: np.ndarray, complete: np.ndarray, questions: np.ndarray) -> pa.Table:
-            return _scattered(block, complete, ranks[questions])
-
-        return _exchange(blocks, order, splitters, rank_range, place)
+        return _exchange(blocks, order, splitters, rank_range, np.take)
 
     def _flag_ties(self, blocks: DataFrame, order: _Prefixes) -> ScratchTable:
         def compare_adjacent(number: int, keys: np.ndarray) -> np.ndarray:
-            ranks = order.ranks(keys)
-            suffix_array = np.argsort(ranks)
-            equal = np.diff(ranks[suffix_array]) == 0
-            tied = np.zeros(len(keys), bool)
-            tied[suffix_array[1:][equal]] = tied[suffix_array[:-1][equal]] = True
+            suffix_array, differs_from_previous = sort_rows([order.ranks(keys.T)])
+            tied = np.empty(len(keys), bool)
+            tied[suffix_array] = ~(differs_from_previous & np.roll(differs_from_previous, -1))
             return tied
 
-        def place(block: int, tied: np.ndarray, complete: np.ndarray, questions: np.ndarray) -> pa.Table:
-            sent_as_one = np.bincount(questions) > 1
-            return _scattered(block, complete, (tied | sent_as_one)[questions])
+        def spread(tied: np.ndarray, copies: np.ndarray) -> np.ndarray:
+            sent_as_one = np.bincount(copies, minlength=len(copies)) > 1
+            return (tied | sent_as_one).take(copies)
 
-        return _exchange(blocks, order, self._splitters(blocks, order), compare_adjacent, place)
+        return _exchange(blocks, order, self._splitters(blocks, order), compare_adjacent, spread)
 
     def _splitters(self, blocks: DataFrame, order: _Prefixes) -> np.ndarray:
         """Keys that cut all keys into ranges of about equal length."""
@@ -191,55 +221,63 @@ class SuffixSorter:
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, arrays in unpack_blocks(batches):
-                random, (at, _) = np.random.default_rng(block), _complete_positions(order, arrays[0])
-                drawn = random.choice(at, random.binomial(len(at), rate))
-                if len(drawn):
-                    yield block_row(block, data=pack(order.keys(drawn, *arrays)))
+                random, parts = np.random.default_rng(block), order.keys(*arrays)
+                at = random.choice(len(parts[0]), random.binomial(len(parts[0]), rate))
+                drawn = np.stack([part[at] for part in parts])
+                if _complete(drawn).any():
+                    yield block_row(block, data=pack(drawn.T[_complete(drawn)]))
 
-        sample = blocks.mapInArrow(draw, BLOCKS) if self.length > self._range_length else blocks.limit(0)
-        keys = [unpack(row.data)[0] for row in collect_small(sample)]
-        return order.splitters(np.concatenate(keys)) if keys else np.zeros(0)
+        sample = collect_small(blocks.mapInArrow(draw, BLOCKS)) if self.length > self._range_length else []
+        keys = [unpack(row.data)[0] for row in sample]
+        return order.splitters(np.concatenate(keys).T) if keys else np.zeros((0, 0))
 
 
 def _exchange(
-    blocks: DataFrame, order: _Prefixes, splitters: np.ndarray, answer: Answer, finish: Finish
+    blocks: DataFrame, order: _Prefixes, splitters: np.ndarray, answer: Answer, spread: Callable[..., np.ndarray]
 ) -> ScratchTable:
-    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
+    """Have each distinct key of a block answered by its range. ``spread`` hands the answers on to their copies."""
+    shared, range_type = blocks.sparkSession.sparkContext.broadcast(splitters), np.min_scalar_type(splitters.shape[1])
 
     def ask(*arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        at, complete = _complete_positions(order, arrays[0])
-        keys, key_numbers = distinct_rows(order.keys(at, *arrays))
-        ranges = order.ranges(keys, shared.value) if len(shared.value) else np.zeros(len(keys), np.int64)
-        by_range = np.argsort(ranges.astype(np.min_scalar_type(len(shared.value))), kind="stable")
-        places = np.empty(len(keys), np.int32)
-        places[by_range] = np.arange(len(keys))
-        return [complete, places[key_numbers]], ranges[by_range], keys.take(by_range, axis=0)
+        parts = order.keys(*arrays)
+        complete = _complete(parts)
+        steps_back = steps_to_copies(parts) * complete
+        sent = complete & (steps_back == 0)
+        keys = np.stack([part[sent] for part in parts])
+        ranges = (order.ranges(keys, shared.value) if shared.value.size else 0 * keys[0]).astype(range_type)
+        by_range = np.argsort(ranges, kind="stable")
+        return [sent, steps_back, ranges], ranges[by_range], keys.take(by_range, axis=1).T
+
+    def finish(block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.Table:
+        sent, steps_back, ranges = memo
+        values, in_order = np.zeros(len(sent), answers.dtype), np.empty_like(answers)
+        in_order[np.argsort(ranges, kind="stable")] = answers
+        values[sent] = in_order
+        return pa.table(block_row(block, data=pack(spread(values, np.arange(len(sent)) - steps_back))))
 
     return ScratchTable(round_trip(blocks, ask, answer, finish, BLOCKS))
 
 
-def _complete_positions(order: _Prefixes, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order's positions that have a whole prefix before the next separator, and flags that pick them."""
-    ends = np.append(np.flatnonzero(symbols == 0), len(symbols))
-    spans = np.diff(ends, prepend=-1)
-    whole = np.maximum(spans - order.depth, 0)
-    flags = np.repeat(np.tile([True, False], len(ends)), np.stack([whole, spans - whole], axis=1).reshape(-1))
-    positions = order.positions(len(symbols))
-    complete = flags.take(positions, mode="clip")
-    return positions[complete], complete
-
-
-def _scattered(block: int, complete: np.ndarray, values: np.ndarray) -> pa.Table:
-    result = np.zeros(len(complete), values.dtype)
-    result[complete] = values
-    return pa.table(block_row(block, data=pack(result)))
-
-
-def _count_up_to(splitters: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """How many splitters are not greater than each key. Rows of big-endian numbers compare like byte strings."""
-
-    def as_strings(matrix: np.ndarray) -> np.ndarray:
-        cells = matrix.astype(keys.dtype.newbyteorder(">"), order="C").reshape(-1)
-        return cells.view(f"S{keys.itemsize * keys.shape[1]}")
-
-    return np.searchsorted(np.sort(as_strings(splitters), kind="stable"), as_strings(keys), side="right")
+def _count_up_to(splitters: Keys, keys: Keys) -> np.ndarray:
+    """How many splitters are not greater than each key. Their leading 64 bits decide nearly all comparisons."""
+    if not len(splitters[0]):
+        return np.zeros(len(keys[0]), np.int64)
+    leads, room = [np.zeros(len(side[0]), np.uint64) for side in (splitters, keys)], 64
+    for parts in zip(splitters, keys):
+        bits = max(int(part.max(initial=0)) for part in parts).bit_length()
+        taken = min(bits, room)
+        for lead, part in zip(leads, parts):
+            lead <<= taken
+            lead |= part >> bits - taken
+        if not (room := room - taken):
+            break
+    bounds = np.sort(leads[0])
+    counts = np.searchsorted(bounds, leads[1], side="right")
+    close = np.flatnonzero(bounds.take(counts - 1) == leads[1])
+    counts[close] = np.searchsorted(np.sort(_spelled(splitters)), _spelled([key[close] for key in keys]), side="right")
+    return counts
+
+
+def _spelled(keys: Keys) -> np.ndarray:
+    """Keys as strings of big-endian numbers, which compare as the keys do."""
+    return np.stack(keys, axis=1).astype(">u8").reshape(-1).view(f"S{8 * len(keys)}")

@@ -21,8 +21,8 @@ ODD_TEXTS = (
     " ",
     " \t\n\r\x0b\x0c ",
     "a",
-    "It's  two\n\n lines,  they'll say.  ",
-    "Straße ÉTÉ İstanbul ΟΔΟΣ é 日本語のテキスト 👩‍👩‍👧   \u0085 \x1c\x00",
+    "It's  two\n\n lines,\u00a0 they'll say.  ",
+    "Straße ÉTÉ İstanbul ΟΔΟΣ e\u0301 日本語のテキスト 👩\u200d👩\u200d👧 \u2003 \u0085 \x1c\x00",
     "one <|endoftext|> two<|endoftext|><|startoftext|>  <|ENDOFTEXT|>.",
     "1234567890 3.14,x.y,, !!!???",
 )

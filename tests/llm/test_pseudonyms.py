@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, physical_plan, records
 from tests.llm.corpus import assert_rows_kept, documents, odd_rows, prose, with_clashing_columns
+from topictide.llm.fingerprints import with_fingerprint
 from topictide.llm.pseudonyms import feistel, pseudonymize, restore
 
 KEY = "made-up key"
@@ -105,5 +106,10 @@ def test_odd_rows_pass_unchanged_without_python_or_a_shuffle(spark):
     assert not re.search("Python|Pandas|Arrow|Exchange", physical_plan(hidden))
 
 
+def test_the_result_can_go_straight_into_an_operator_in_python(spark):
+    hidden = pseudonymize(documents(spark, [(1, "4111111111111111")]), KEY, ["card"])
+    assert len(with_fingerprint(hidden).select("fingerprint").first().fingerprint) == 70
+
+
 def test_empty_table(spark):
     assert records(pseudonymize(documents(spark, []), KEY, ["card"])) == []

@@ -23,7 +23,7 @@ from topictide.llm.token_counts import with_token_counts
 from topictide.llm.tokenizer_files import tokenizer_path
 from topictide.llm.words import token_safe_chunks
 
-TRICKY = "ab'sZ1., \n\t\x1c\u0085     　éà語😀́"
+TRICKY = "ab'sZ1., \n\t\x1c\u0085\u00a0\u1680\u2003\u2028\u205f\u3000éà÷ß語😀\u0301"
 
 
 def tricky_rows() -> list[tuple]:

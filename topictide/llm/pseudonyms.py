@@ -224,4 +224,5 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[str], inverse: bool) -
         return F.struct(F.when(count > 0, new_text).otherwise(text).alias("text"), count.alias("n_pseudonyms"))
 
     matches = F.when(text.rlike("[0-9@]"), _matches(text, any_format)).otherwise(F.array().cast("array<string>"))
-    return with_fields(docs, bind(F.transform(matches, judged), rewritten))
+    # Without the generator, these nested lambdas could be folded into a later UDF's argument, which Spark cannot run.
+    return with_fields(docs, F.explode(F.array(bind(F.transform(matches, judged), rewritten))))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topictide.llm.arrays import bytes_of, offsets_of, run_starts, text_slices, true_runs
+from topictide.llm.arrays import bytes_of, run_starts, text_slices, true_runs
 from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip, unpack_blocks
 from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts, once, whole_text, with_fields
 from topictide.llm.scratch import ScratchTable

@@ -56,6 +56,10 @@ class _Prefixes:
         """The key of every position. Where a prefix is cut short, a part of its key is 0."""
         return _shifted(symbols, range(self.depth))
 
+    def trim(self, keys: np.ndarray) -> np.ndarray:
+        """Blank the parts of keys that no comparison reads, so that they pack to nothing."""
+        return keys
+
     def splitters(self, sample: np.ndarray) -> np.ndarray:
         return sample[:, np.argsort(self.ranks(sample))[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]]
 
@@ -96,6 +100,12 @@ class _Merge(_Prefixes):
         first, second, *tail = _shifted(symbols, [0, 1, *range(3 * self.sample_depth, self.depth)])
         return [residues[:count], first, second, ones[1 : count + 1], twos[:count], *tail]
 
+    def trim(self, keys: np.ndarray) -> np.ndarray:
+        residues, _, second, _, _, first_of_tail, *_ = keys
+        first_of_tail *= residues != 1
+        second *= residues != 2
+        return keys
+
     def ranges(self, keys: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         cuts = [splitters[:, splitters[0] == residue + 1] for residue in range(3)]
         ranges = np.empty(keys.shape[1], np.int64)
@@ -236,28 +246,35 @@ def _exchange(
     blocks: DataFrame, order: _Prefixes, splitters: np.ndarray, answer: Answer, spread: Callable[..., np.ndarray]
 ) -> ScratchTable:
     """Have each distinct key of a block answered by its range. ``spread`` hands the answers on to their copies."""
-    shared, range_type = blocks.sparkSession.sparkContext.broadcast(splitters), np.min_scalar_type(splitters.shape[1])
+    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
+    range_type = np.min_scalar_type(3 * splitters.shape[1] + 2)
 
     def ask(*arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         parts = order.keys(*arrays)
         complete = _complete(parts)
         steps_back = steps_to_copies(parts) * complete
         sent = complete & (steps_back == 0)
-        keys = np.stack([part[sent] for part in parts])
+        keys = order.trim(np.stack([part[sent] for part in parts]))
         ranges = (order.ranges(keys, shared.value) if shared.value.size else 0 * keys[0]).astype(range_type)
-        by_range = np.argsort(ranges, kind="stable")
+        by_range = _sending_order(sent, ranges)
         return [sent, steps_back, ranges], ranges[by_range], keys.take(by_range, axis=1).T
 
     def finish(block: int, answers: np.ndarray, *memo: np.ndarray) -> pa.Table:
         sent, steps_back, ranges = memo
         values, in_order = np.zeros(len(sent), answers.dtype), np.empty_like(answers)
-        in_order[np.argsort(ranges, kind="stable")] = answers
+        in_order[_sending_order(sent, ranges)] = answers
         values[sent] = in_order
         return pa.table(block_row(block, data=pack(spread(values, np.arange(len(sent)) - steps_back))))
 
     return ScratchTable(round_trip(blocks, ask, answer, finish, BLOCKS))
 
 
+def _sending_order(sent: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """By range, and within a range by residue, which puts the blank parts of keys next to each other."""
+    residues = np.tile(np.arange(3, dtype=np.uint8), len(sent) // 3 + 1)[: len(sent)]
+    return np.argsort(3 * ranges + residues[sent], kind="stable")
+
+
 def _count_up_to(splitters: Keys, keys: Keys) -> np.ndarray:
     """How many splitters are not greater than each key. Their leading 64 bits decide nearly all comparisons."""
     if not len(splitters[0]):

@@ -125,12 +125,19 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(data)])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker lives on after its task and would hold it beside the others."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def size_slices(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut strings or binary values into even runs of about ``size`` bytes at most, to bound a step's memory."""
     offsets = offsets_of(pc.fill_null(pc.binary_length(values), 0).to_numpy())
     total = int(offsets[-1]) + 1
     starts = run_starts(offsets[:-1] * (total // size + 1) // total).tolist() or [0]
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    release_memory()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.functions.arrays import bind
-from topictide.llm.arrays import offsets_of, owners_of
+from topictide.llm.arrays import offsets_of, owners_of, release_memory
 from topictide.llm.bk_tree import BKTree
 from topictide.llm.components import LINKS, connected_components, local_stars
 from topictide.llm.rows import KEY, KEY_SCHEMA, as_struct, from_struct, key_columns, salted_join, whole_text
@@ -26,6 +26,7 @@ from topictide.operators.ordering import top_per_group
 
 TREES = "shard bigint, part bigint, values array<bigint>, edges array<bigint>, children array<bigint>"
 BYTES_PER_NODE = 24
+ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,9 @@ def simhashes(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Each row's id, key and ``fingerprint``: the 64 bits that are each set in over half of its shingle hashes."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns("hashes").append_column("fingerprint", _majority_bits(batch["hashes"]))
+        for rows in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
+            yield rows.drop_columns("hashes").append_column("fingerprint", _majority_bits(rows["hashes"]))
+        release_memory()
 
     hashes = shingle_hashes(whole_text(), shingle_words).alias("hashes")
     hashed = docs.select(F.col("doc_id").cast("bigint"), *key_columns(), hashes)

@@ -29,7 +29,7 @@ from topictide.session import local_table
 
 FOLDS = 5
 THRESHOLD = 0.5
-BYTES_AT_ONCE = 2**23
+BYTES_AT_ONCE = 2**21
 MAX_TERM_BYTES = 64
 
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_same, frame, records
 from tests.llm.corpus import assert_gapless, documents, odd_rows, prose, with_clashing_columns
+from topictide.llm import packing
 from topictide.llm.packing import assemble_sequences, pack_documents, place_pieces
 from topictide.llm.packing_plan import filling_combinations, plan_patterns, round_repeats, solve_repeats
 from topictide.llm.plans import PACKING_TOKENIZER
@@ -45,7 +46,9 @@ def test_least_squares_places_most_pieces_of_a_broad_histogram():
     assert 512 * sum(pattern.repeats for pattern in plan_patterns(histogram)) < 1.002 * lengths.sum()
 
 
-def test_the_sequences_hold_the_librarys_ids_of_all_rows(spark):
+def test_the_sequences_hold_the_librarys_ids_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", 2_000)
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 20_000)
     rows = [*odd_rows(), *((seed, prose(seed, seed % 70)) for seed in range(300))]
     path, window = tokenizer_path(PACKING_TOKENIZER), 100
     placed = pack_documents(with_clashing_columns(documents(spark, rows), "length", "offset"), path, 1, window)

@@ -11,16 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topictide.llm.arrays import binary_array, offsets_of, owners_of, text_slices
+from topictide.llm.arrays import binary_array, bytes_of, offsets_of, owners_of, text_slices
 from topictide.llm.packing_plan import Pattern, plan_patterns
 from topictide.llm.rows import as_struct, from_struct, whole_text
 from topictide.llm.scratch import ScratchTable
 from topictide.llm.tokenizer_files import ID_BYTES, ID_TYPE, share_tokenizer
-from topictide.llm.words import map_to_lists, token_safe_chunks
+from topictide.llm.words import in_groups, token_safe_chunks
 from topictide.session import local_table
 
 WINDOW = 2048
@@ -28,7 +29,8 @@ WINDOW = 2048
 # The plan weighs window ** 2 / 12 combinations, which bounds it and the broadcast made from it.
 MAX_WINDOW = 8192
 
-BYTES_AT_ONCE = 2**25
+BYTES_AT_ONCE = 2**24
+REMEMBERED_BYTES = 48 * 2**20
 PIECES_PER_GROUP = 2**20
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
@@ -48,11 +50,13 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     document, also a repeated one or one without an id. Other columns are not read.
     """
     load = share_tokenizer(docs.sparkSession, tokenizer_path)
+    # A worker keeps its copy of a broadcast value from one task to the next, and with it the chunks it has encoded.
+    memory = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load()
+        encoder = _Encoder(load(), memory.value)
         for batch in text_slices(batches, BYTES_AT_ONCE):
-            ids, offsets = _encode(tokenizer, batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             first_pieces = offsets_of((totals + window - 1) // window)
             owners = owners_of(first_pieces)
@@ -112,13 +116,45 @@ def ids_checksum() -> Column:
     return F.crc32("token_ids")
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    def ids_of(chunks: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    chunks = token_safe_chunks(texts)
-    ids = map_to_lists(chunks.distinct, ids_of, pa.uint32())
-    return chunks.expand(ids.flatten().to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
+class _Encoder:
+    """Has the tokenizer encode each distinct chunk once, for as long as there is room in ``memory``."""
+
+    def __init__(self, tokenizer: Tokenizer, memory: dict[str, pa.Array]):
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._tokenizer, self._memory = tokenizer, memory
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and the offsets of each text's."""
+        chunks = token_safe_chunks(texts)
+        known = self._memory.get("chunks", pa.array([], pa.string()))
+        hits = pc.index_in(known, chunks.distinct)
+        places = np.full(len(chunks.distinct), -1)
+        places[hits.drop_null().to_numpy()] = np.flatnonzero(hits.is_valid())
+
+        new = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(chunks.distinct.take(new), r"^\s+\pL+$")) & self._ends_word.any()
+        words, others = chunks.distinct.take(new[is_word]), chunks.distinct.take(new[~is_word])
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(known) + np.arange(len(new))
+        encoded = [*map(self._encode_words, in_groups(words)), *map(self._encode_each, in_groups(others))]
+        ids = pa.concat_arrays([self._memory.get("ids", pa.array([], pa.binary())), *encoded])
+        if known.nbytes + words.nbytes + others.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._memory.update(chunks=pa.concat_arrays([known, words, others]), ids=ids)
+
+        data, offsets = bytes_of(ids.take(places))
+        return chunks.expand(data.view(ID_TYPE), offsets // ID_BYTES)
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """One text costs half as much as its words one by one, and the tokens that end a word tell where to cut it."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return binary_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, chunks: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return binary_array(ids.flatten().to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
 
 
 def _number_within_length(pieces: DataFrame, groups: int) -> DataFrame:

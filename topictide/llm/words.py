@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
 PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 # How many strings are Python objects at a time.
-STRINGS_AT_ONCE = 256
+STRINGS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ class Words:
 
     def split(self, rule: Callable[[str], list[str]]) -> Words:
         """Replace each word by its parts."""
-        lists = map_to_lists(self.distinct, lambda words: [rule(word) for word in words], pa.string())
+        groups = ([rule(word) for word in group] for group in in_groups(self.distinct))
+        lists = pa.concat_arrays([pa.array(group, pa.list_(pa.string())) for group in groups])
         parts = Words.of(lists.flatten(), lists.offsets.to_numpy())
         return Words(parts.distinct, *self.expand(parts.codes, parts.offsets))
 
@@ -51,10 +52,9 @@ class Words:
         return data.view(values.dtype), ends[self.offsets] // values.itemsize
 
 
-def map_to_lists(words: pa.Array, rule: Callable[[list[str]], list[list]], item: pa.DataType) -> pa.ListArray:
-    """Apply a Python function that gives a list for each of some words."""
-    groups = (words[at : at + STRINGS_AT_ONCE].to_pylist() for at in range(0, len(words) + 1, STRINGS_AT_ONCE))
-    return pa.concat_arrays([pa.array(rule(group), pa.list_(item)) for group in groups])
+def in_groups(words: pa.Array) -> Iterator[list[str]]:
+    """The words as short lists, of which there is at least one."""
+    return (words[at : at + STRINGS_AT_ONCE].to_pylist() for at in range(0, len(words) + 1, STRINGS_AT_ONCE))
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -77,10 +77,13 @@ def token_safe_chunks(texts: pa.Array) -> Words:
     """
     data, offsets = bytes_of(texts)
     at = np.flatnonzero(data <= ord("."))
-    here, before = data[at], data[at - 1]
-    wide_space = (before > 127) & np.isin(data.take(at - 2, mode="clip"), WIDE_SPACE_MARKS)
+    padded = np.pad(data, (2, 0))
+    here, before, two_before = data[at], padded[1:][at], padded[at]
+    wide_space = (before > 127) & np.logical_or.reduce([two_before == mark for mark in WIDE_SPACE_MARKS])
+    # The small letters a to z, and ß to ÿ without the division sign.
+    letter = (before >= ord("a")) & (before <= ord("z")) | (two_before == 0xC3) & (before >= 0x9F) & (before != 0xB7)
     at_space = ((here == 32) | ((here >= 9) & (here <= 13))) & (before > 32) & ~wide_space
-    at_stop = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    at_stop = ((here == ord(".")) | (here == ord(","))) & letter
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = at_space | at_stop
     cut[offsets] = True

@@ -24,7 +24,7 @@ from topictide.llm.words import token_safe_chunks
 # The pre-tokens of byte-level vocabularies: contractions; letters, digits or signs after an optional space; spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODE_BYTES_AT_ONCE = 2**24
+ENCODE_BYTES_AT_ONCE = 2**23
 DECODE_BYTES_AT_ONCE = 2**22
 
 

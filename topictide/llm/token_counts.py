@@ -25,7 +25,7 @@ from topictide.llm.scratch import ScratchTable
 from topictide.llm.tokenizer_files import share_tokenizer
 from topictide.llm.words import Words, token_safe_chunks
 
-BYTES_AT_ONCE = 2**24
+BYTES_AT_ONCE = 2**23
 
 # A row without a pre-token stands for one document. Its frequency is the pieces of all its frequent pre-tokens.
 FREQUENCIES = f"{KEY_SCHEMA}, pre_token string, frequency bigint"
@@ -65,9 +65,10 @@ def piece_counts(texts: DataFrame, load: Callable[[], Tokenizer]) -> DataFrame:
 
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter = _Splitter(load())
+        tokenizer = load()
         for pre_tokens in batches:
-            yield pa.array(map(splitter.pieces, pre_tokens.to_pylist()), pa.int32())
+            encodings = tokenizer.encode_batch_fast(pre_tokens.to_pylist(), add_special_tokens=False)
+            yield pa.array(map(len, encodings), pa.int32())
 
     return (
         texts.select("text")
@@ -79,7 +80,7 @@ def piece_counts(texts: DataFrame, load: Callable[[], Tokenizer]) -> DataFrame:
 
 
 class _Splitter:
-    """The steps of a tokenizer, taken one by one."""
+    """The steps of a tokenizer that come before its model."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
@@ -87,18 +88,18 @@ class _Splitter:
         self._around_added = re.compile(f"({choices or '(?!)'})").split
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._tokenize = tokenizer.model.tokenize
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         return token_safe_chunks(texts).split(self._split_chunk)
 
-    def pieces(self, pre_token: str) -> int:
-        return 1 if pre_token in self._added else len(self._tokenize(pre_token))
-
     def _split_chunk(self, chunk: str) -> list[str]:
         found = []
         for part in self._around_added(chunk):
-            found += [part] if part in self._added else [text for text, _ in self._pre_tokenize(self._normalize(part))]
+            if part in self._added:
+                found.append(part)
+            else:
+                normal = self._normalize(part)
+                found += [normal[start:end] for _, (start, end) in self._pre_tokenize(normal)]
         return found
 
 

@@ -40,9 +40,12 @@ class Words:
         return Words(rewritten.distinct, rewritten.codes[self.codes], self.offsets)
 
     def split(self, rule: Callable[[str], list[str]]) -> Words:
-        """Replace each word by its parts."""
-        groups = ([rule(word) for word in group] for group in in_groups(self.distinct))
-        lists = pa.concat_arrays([pa.array(group, pa.list_(pa.string())) for group in groups])
+        """Replace each chunk by its pre-tokens. Most are a single word, for which the rule need not be asked."""
+        single = np.asarray(pc.match_substring_regex(self.distinct, r"^ ?\pL+$"))
+        unsplit = pa.ListArray.from_arrays(np.arange(single.sum() + 1), self.distinct.filter(single))
+        groups = ([rule(chunk) for chunk in group] for group in in_groups(self.distinct.filter(~single)))
+        lists = pa.concat_arrays([unsplit, *(pa.array(group, unsplit.type) for group in groups)])
+        lists = lists.take(np.where(single, np.cumsum(single), len(unsplit) + np.cumsum(~single)) - 1)
         parts = Words.of(lists.flatten(), lists.offsets.to_numpy())
         return Words(parts.distinct, *self.expand(parts.codes, parts.offsets))
 

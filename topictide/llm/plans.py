@@ -18,6 +18,7 @@ from topictide.llm.simhash import near_duplicate_groups
 from topictide.llm.token_counts import with_token_counts
 from topictide.llm.tokenizer_files import ID_BYTES, tokenizer_path
 from topictide.llm.toxicity import THRESHOLD, fit_toxicity
+from topictide.operators.lookup import broadcast_if_small
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -132,8 +133,9 @@ FROM scores QUALIFY rank <= 10
 
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model of the documents labelled as good predicts each document than a model of all does."""
-    good = read_table(spark, data_dir, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
+    marks = broadcast_if_small(good.withColumn("good", F.lit(True)), F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(marks, "doc_id", "left")
     return with_cross_entropy_difference(docs, F.col("good")).drop("text", "good")
 
 

@@ -33,14 +33,19 @@ VALID = {
     "4111111111111111": passes_luhn,
     "4111 1111 1111 1111": passes_luhn,
     "3782-822463-10005": passes_luhn,
+    "7000000000000005": passes_luhn,
+    "9000 0000 0000 0001": passes_luhn,
     "DE89370400440532013000": passes_mod_97,
     "GB82 WEST 1234 5698 7654 32": passes_mod_97,
     "+1 (212) 555-0147": re.compile(r"\+1 \([2-9]\d\d\) [2-9]").match,
+    "+1 (112) 555-0147": re.compile(r"\+1 \([01]\d\d\) [2-9]").match,
+    "+12120550147": re.compile(r"\+1[2-9]\d\d[01]").match,
     "212.555.0147": re.compile(r"[2-9]\d\d\.[2-9]").match,
     "+44 20 7946 0958": re.compile(r"\+44").match,
     "123-45-6789": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)").match,
     "198.51.100.7": lambda value: all(str(int(part) % 256) == part for part in value.split(".")),
     "2000-02-29": lambda value: datetime.strptime(value, "%Y-%m-%d"),
+    "2000-02-29T10:15": lambda value: datetime.strptime(value, "%Y-%m-%dT10:15"),
     "29.02.2000": lambda value: datetime.strptime(value, "%d.%m.%Y"),
     "02/29/2000": lambda value: datetime.strptime(value, "%m/%d/%Y"),
     "Some.One+42@mail.example.org": lambda value: value.endswith("@mail.example.org"),

@@ -24,9 +24,9 @@ Permute = Callable[[Column, Column, Column], Column]
 
 ROUNDS = 10
 
-# No match starts or ends within a word or within a longer dotted or hyphenated number.
+# No match starts or ends within a word or a longer dotted or hyphenated number, but a time of day may follow.
 BEFORE = r"(?<![A-Za-z0-9_])(?<![0-9][.-])"
-AFTER = r"(?![A-Za-z0-9_]|[.-][0-9])"
+AFTER = r"(?!(?!T\d\d:)[A-Za-z0-9_]|[.-][0-9])"
 
 # Dates lie in the years 1900 to 2099, which have 17 times 4,297 days.
 FIRST_DAY = date(1900, 1, 1)
@@ -72,7 +72,10 @@ def _decimal(digits: Column, permute: Permute, tweak: Column) -> Column:
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """Passes the Luhn check. The first digit, which names the network, stays, and the check digit is set anew."""
+    """Passes the Luhn check. The first digit, which names the network, stays, and the check digit is set anew.
+
+    Airline, fuel and national cards start with 1, 7, 8 or 9. So do many ids and times, so these need 16 digits.
+    """
 
     def check_digit(payload: Column) -> Column:
         terms = F.transform(F.reverse(payload), lambda digit, place: digit * (2 - place % 2))
@@ -104,12 +107,21 @@ def _iban(value: Column, permute: Permute) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permute) -> Column:
-    """Neither the area code nor the exchange starts with 0 or 1. A leading country code stays."""
-    lowest, digits = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0], _digits(value)
-    number = F.zip_with(F.slice(digits, -10, 10), F.lit(lowest), lambda digit, low: digit - low)
-    permuted = permute(number, F.lit([10 - low for low in lowest]), F.lit("phone 1"))
-    national = F.zip_with(permuted, F.lit(lowest), lambda digit, low: digit + low)
-    return _refill(value, "[0-9]", F.concat(F.slice(digits, 1, F.size(digits) - 10), national))
+    """Ten digits after +1, or ten whose area code and exchange start with 2 to 9. A leading country code stays.
+
+    An area code or exchange starts with 0 or 1 in the pseudonym exactly if it does in the original.
+    """
+
+    def pseudonym(digits: Column) -> Column:
+        number, usual_lowest = F.slice(digits, -10, 10), F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
+        lowest = F.zip_with(number, usual_lowest, lambda digit, low: F.when(digit < low, 0).otherwise(low))
+        radices = F.zip_with(number, usual_lowest, lambda digit, low: F.when(digit < low, low).otherwise(10 - low))
+        above_lowest = F.zip_with(number, lowest, lambda digit, low: digit - low)
+        permuted = bind(radices, lambda bound: permute(above_lowest, bound, F.lit("phone 1")))
+        national = F.zip_with(permuted, lowest, lambda digit, low: digit + low)
+        return _refill(value, "[0-9]", F.concat(F.slice(digits, 1, F.size(digits) - 10), national))
+
+    return bind(_digits(value), pseudonym)
 
 
 def _international_phone(value: Column, permute: Permute) -> Column:
@@ -177,9 +189,10 @@ def _email(value: Column, permute: Permute) -> Column:
 FORMATS: dict[str, tuple[str, Callable[[Column, Permute], Column]]] = {
     "email": (r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"[1-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     "north_american_phone": (
-        r"\+1[2-9]\d\d[2-9]\d{6}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
+        r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
+        r"|(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
         _north_american_phone,
     ),
     "international_phone": (r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),

@@ -13,6 +13,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.helpers import frame, physical_plan, records
@@ -23,6 +24,7 @@ from topictide.llm.token_counts import with_token_counts
 from topictide.llm.tokenizer_files import tokenizer_path
 from topictide.llm.words import token_safe_chunks
 
+PIECE_MODEL = "piece_bpe_32k.model"
 TRICKY = "ab'sZ1., \n\t\x1c\u0085\u00a0\u1680\u2003\u2028\u205f\u3000éà÷ß語😀\u0301"
 
 
@@ -82,8 +84,19 @@ def test_counts_equal_the_librarys_whatever_is_broadcast(spark, name, broadcast_
         assert row["n_tokens"] == len(library.encode(row["text"] or "", add_special_tokens=False)), row["text"]
 
 
-def test_counting_an_empty_table(spark):
-    assert records(with_token_counts(documents(spark, []), tokenizer_path(COUNTING_TOKENIZER))) == []
+def test_counts_equal_those_of_sentencepiece(spark):
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    rows = [*tricky_rows(), (1, "<s>a\u2581 \u2581b</s> \u2581")]
+    docs = with_clashing_columns(documents(spark, rows), "n_tokens")
+    result = records(with_token_counts(docs, tokenizer_path(PIECE_MODEL), broadcast_bytes=5_000))
+    assert_rows_kept(result, rows)
+    for row in result:
+        assert row["n_tokens"] == len(library.encode(row["text"] or "")), row["text"]
+
+
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
+def test_counting_an_empty_table(spark, name):
+    assert records(with_token_counts(documents(spark, []), tokenizer_path(name))) == []
 
 
 def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):

@@ -15,15 +15,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from topictide.llm.arrays import sums_of, text_slices
 from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts
 from topictide.llm.scratch import ScratchTable
-from topictide.llm.tokenizer_files import share_tokenizer
-from topictide.llm.words import Words, token_safe_chunks
+from topictide.llm.tokenizer_files import share_sentence_pieces, share_tokenizer
+from topictide.llm.words import Words, space_led_words, token_safe_chunks
 
 BYTES_AT_ONCE = 2**23
 
@@ -32,12 +33,13 @@ FREQUENCIES = f"{KEY_SCHEMA}, pre_token string, frequency bigint"
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 2**24) -> DataFrame:
-    """Add ``n_tokens``: how many ids the tokenizer in a JSON file gives the whole text, with none added around it.
+    """Add ``n_tokens``: how many ids the tokenizer in a file gives the whole text, with none added around it.
 
-    The string of a special token counts as that one token. Null and empty texts have 0, and repeated rows each get
-    their own text's count. At most ``broadcast_bytes`` of pre-tokens are broadcast, which changes no result.
+    A ``.model`` file is read by ``sentencepiece``. Any other is read by ``tokenizers``, for which the string of a
+    special token is that one token. Null and empty texts have 0, and repeated rows each get their own text's count.
+    At most ``broadcast_bytes`` of pre-tokens are broadcast, which changes no result.
     """
-    load, texts = share_tokenizer(docs.sparkSession, tokenizer_path), keyed_texts(docs)
+    load, texts = _share_splitter(docs.sparkSession, tokenizer_path), keyed_texts(docs)
     pieces = ScratchTable(piece_counts(texts, load)).rows
     frequent = F.col("tier") >= _lowest_tier_within(pieces, broadcast_bytes)
     frequencies = _frequencies(texts, load, pieces.where(frequent).select("pre_token", "pieces").toArrow())
@@ -54,21 +56,20 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int
     return attach(docs, counts)
 
 
-def piece_counts(texts: DataFrame, load: Callable[[], Tokenizer]) -> DataFrame:
+def piece_counts(texts: DataFrame, load: Callable[[], Splitter]) -> DataFrame:
     """Each distinct ``pre_token`` with its number of ``pieces`` and a ``tier`` that rises with its frequency."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _Splitter(load())
+        splitter = load()
         for batch in text_slices(batches, BYTES_AT_ONCE):
             words = splitter.pre_tokens(batch["text"])
             yield pa.record_batch({"pre_token": words.distinct, "occurrences": np.bincount(words.codes)})
 
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load()
+        splitter = load()
         for pre_tokens in batches:
-            encodings = tokenizer.encode_batch_fast(pre_tokens.to_pylist(), add_special_tokens=False)
-            yield pa.array(map(len, encodings), pa.int32())
+            yield pa.array(splitter.count_pieces(pre_tokens.to_pylist()), pa.int32())
 
     return (
         texts.select("text")
@@ -79,10 +80,11 @@ def piece_counts(texts: DataFrame, load: Callable[[], Tokenizer]) -> DataFrame:
     )
 
 
-class _Splitter:
-    """The steps of a tokenizer that come before its model."""
+class TokenizerSplitter:
+    """A tokenizer in two halves: the steps that come before its model, and the model."""
 
     def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         choices = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({choices or '(?!)'})").split
@@ -92,6 +94,9 @@ class _Splitter:
     def pre_tokens(self, texts: pa.Array) -> Words:
         return token_safe_chunks(texts).split(self._split_chunk)
 
+    def count_pieces(self, pre_tokens: list[str]) -> list[int]:
+        return list(map(len, self._tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)))
+
     def _split_chunk(self, chunk: str) -> list[str]:
         found = []
         for part in self._around_added(chunk):
@@ -103,6 +108,35 @@ class _Splitter:
         return found
 
 
+class SentencePieceSplitter:
+    """Here a pre-token is a word with the spaces before it. The model puts one space before a whole text."""
+
+    SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
+    FIRST_WORD = "a"
+
+    def __init__(self, model: SentencePieceProcessor):
+        self._model = model
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        return space_led_words(pc.replace_substring(texts, self.SPACE_SIGN, " "))
+
+    def count_pieces(self, pre_tokens: list[str]) -> list[int]:
+        """Each is encoded after a first word, which takes the model's added space and is subtracted again."""
+        alone, *continued = self._model.encode([self.FIRST_WORD + rest for rest in ("", *pre_tokens)], num_threads=1)
+        return [len(ids) - len(alone) for ids in continued]
+
+
+Splitter = TokenizerSplitter | SentencePieceSplitter
+
+
+def _share_splitter(spark: SparkSession, path: str) -> Callable[[], Splitter]:
+    if path.endswith(".model"):
+        load_model = share_sentence_pieces(spark, path)
+        return lambda: SentencePieceSplitter(load_model())
+    load_tokenizer = share_tokenizer(spark, path)
+    return lambda: TokenizerSplitter(load_tokenizer())
+
+
 def _lowest_tier_within(pieces: DataFrame, size: int) -> float:
     """Collects one row per tier, of which there are at most 256."""
     sizes = pieces.groupBy("tier").agg(F.sum(F.octet_length("pre_token") + 8).alias("size"))
@@ -111,11 +145,11 @@ def _lowest_tier_within(pieces: DataFrame, size: int) -> float:
     return min((row.tier for row, total in zip(tiers, totals) if total <= size), default=float("inf"))
 
 
-def _frequencies(texts: DataFrame, load: Callable[[], Tokenizer], frequent_pieces: pa.Table) -> DataFrame:
+def _frequencies(texts: DataFrame, load: Callable[[], Splitter], frequent_pieces: pa.Table) -> DataFrame:
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_pieces.combine_chunks())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _Splitter(load())
+        splitter = load()
         for batch in text_slices(batches, BYTES_AT_ONCE):
             words, keys = splitter.pre_tokens(batch["text"]), batch.select(KEY)
             found = pc.index_in(words.distinct, frequent.value["pre_token"])

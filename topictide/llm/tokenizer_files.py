@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -19,6 +20,7 @@ MAX_FILE_BYTES = 64 * 2**20
 
 # A text and the chunks that the operators would cut it into.
 PROBE_CHUNKS = ("It's", " one", ",", "  Two", ".", "\n\nthree", ".x", "\t4!", "\n")
+PROBE_WORDS = ("One", "of", "the", "42,", "in", "a", "café.")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,11 +31,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def read_vocabulary_file(path: str) -> str:
-    """The text of a file on this machine, once it is known to be small enough to broadcast."""
+def read_vocabulary_file(path: str) -> bytes:
+    """The contents of a file on this machine, once it is known to be small enough to broadcast."""
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer")
-    return Path(path).read_text(encoding="utf-8")
+    return Path(path).read_bytes()
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
@@ -45,7 +47,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
 
     def load() -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = Tokenizer.from_buffer(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -54,3 +56,16 @@ def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
     if whole.ids != [token for chunk in chunks for token in chunk.ids]:
         raise ValueError(f"the tokens of {path} depend on the words around them")
     return load
+
+
+def share_sentence_pieces(spark: SparkSession, path: str) -> Callable[[], SentencePieceProcessor]:
+    """The same for a model file of the ``sentencepiece`` library, which must treat the first word like any other."""
+    definition = spark.sparkContext.broadcast(read_vocabulary_file(path))
+
+    def load() -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=definition.value)
+
+    whole, *words = load().encode([" ".join(PROBE_WORDS), *PROBE_WORDS], num_threads=1)
+    if whole != [token for word in words for token in word]:
+        raise ValueError(f"the tokens of {path} depend on the words around them")
+    return load

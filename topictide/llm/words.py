@@ -89,6 +89,18 @@ def token_safe_chunks(texts: pa.Array) -> Words:
     at_stop = ((here == ord(".")) | (here == ord(","))) & letter
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = at_space | at_stop
+    return _cut_before(cut, data, offsets)
+
+
+def space_led_words(texts: pa.Array) -> Words:
+    """Put a space before each text that is not empty, and cut it before every run of spaces."""
+    data, offsets = bytes_of(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")))
+    spaces = np.pad(data == ord(" "), 1)
+    return _cut_before(spaces[1:] & ~spaces[:-1], data, offsets)
+
+
+def _cut_before(cut: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Cut the texts' bytes between texts and wherever ``cut``, which has one flag more than there are bytes, is set."""
     cut[offsets] = True
     at = np.flatnonzero(cut)
     return Words.of(binary_array(data, at).view(pa.string()), np.searchsorted(at, offsets))

@@ -30,9 +30,13 @@ def quote_pattern(literal: Column) -> Column:
     return F.regexp_replace(literal, r"\p{Punct}", r"\\$0")
 
 
-def whole_term_pattern(term: Column) -> Column:
-    """A regular expression for ``term``, taken literally, with no ASCII letter, digit or underscore on either side."""
-    return F.concat(F.lit(NO_WORD_BEFORE), quote_pattern(term), F.lit(NO_WORD_AFTER))
+def mark_boundaries(lowered: Column) -> Column:
+    """Put an S into lower-cased text wherever a whole term may start, and an E wherever one may end.
+
+    A marked text contains a marked term exactly if the term occurs with no ASCII letter, digit or underscore on
+    either side. Unlike a regular expression per term, this needs nothing compiled when the term differs by row.
+    """
+    return F.concat(F.lit("S"), F.regexp_replace(lowered, r"\W", "E$0S"), F.lit("E"))
 
 
 def holds_any_term(text: Column, terms: Sequence[str]) -> Column:

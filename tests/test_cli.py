@@ -107,3 +107,9 @@ def test_streams_need_a_target_and_run_every_ten_seconds():
     with pytest.raises(SystemExit):
         build_parser().parse_args("ingest --source a --checkpoint b".split())
     assert build_parser().parse_args("stream-layer --source a --root b".split()).interval == "10 seconds"
+
+
+def test_online_training_saves_a_model_an_hour_unless_told_otherwise():
+    line = "learn-online --source a --models b --state c".split()
+    assert build_parser().parse_args(line).interval == "1 hour"
+    assert build_parser().parse_args([*line, "--interval", "5 minutes"]).interval == "5 minutes"

@@ -42,7 +42,7 @@ from topictide.streaming.corrections import CorrectedSums
 from topictide.streaming.frequent import FrequentWords
 from topictide.streaming.indexing import ActionFolder, start_indexing
 from topictide.streaming.intake import TRACKED_LANGUAGES, TRACKED_TERMS, start_ingest, start_intake
-from topictide.streaming.runner import CATCH_UP, EVERY_TEN_SECONDS, Trigger
+from topictide.streaming.runner import CATCH_UP, EVERY_HOUR, EVERY_TEN_SECONDS, Trigger
 from topictide.streaming.series import mood_table, start_closing_series, start_hourly_mood, start_hourly_series
 from topictide.streaming.state import TopicStates, decayed_sum
 from topictide.streaming.windows import TrendingBoard, pane_table, start_panes
@@ -395,6 +395,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in (*required, *optional):
             own.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
         own.set_defaults(run=function)
+    commands.choices["learn-online"].set_defaults(interval=EVERY_HOUR["processingTime"])
     return parser
 
 

@@ -15,7 +15,8 @@ from topictide.sources.batches import Batch
 
 log = logging.getLogger(__name__)
 
-# Arguments of DataStreamWriter.trigger. The first two keep running; the last processes what is there and ends.
+# Arguments of DataStreamWriter.trigger. The last processes what is there and ends; the others keep running.
+EVERY_HOUR: Trigger = {"processingTime": "1 hour"}
 Trigger = Mapping[str, Any]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 WITHOUT_PAUSE: Trigger = {"processingTime": "100 milliseconds"}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, brute_force
-from tests.helpers import assert_same, frame, messages, records, run_sql, table_records, texts
+from tests.helpers import assert_same, frame, messages, physical_plan, records, run_sql, table_records, texts
 from topictide.functions.text import UNICODE_TOKEN
 from topictide.jobs.training import ArchiveTrainer, choose_topic_count, training_mix_table
 from topictide.operators.lookup import WordTable
@@ -26,7 +26,14 @@ from topictide.topics.broadcast import BroadcastModels
 from topictide.topics.evaluation import pair_topics
 from topictide.topics.mllib import train_with_mllib
 from topictide.topics.model import explode_mix
-from topictide.topics.training import Candidate, TrainingSettings, train, train_candidates, train_per_group
+from topictide.topics.training import (
+    Candidate,
+    TrainingSettings,
+    train,
+    train_candidates,
+    train_per_group,
+    trained_mixes,
+)
 
 TWO_PASSES = TrainingSettings(iterations=2)
 
@@ -277,3 +284,12 @@ def test_clear_themes_are_stable_across_seeds(spark, tmp_path, themed):
     report = records(training.topic_seed_stability(spark, awkward.write_tables(tmp_path, posts=posts)))
     assert {frozenset(row["top_terms"].split()[:4]) for row in report} == {frozenset(t.split()) for t in awkward.THEMES}
     assert all(row["stable"] and row["trials"] == 3 for row in report)
+
+
+def test_mixes_from_the_encoded_corpus_equal_those_from_the_texts(spark, themed, stop_words, model_layout):
+    posts = texts(spark, [None, "", "the", *(row.text for row in themed.take(30)), "!"])
+    expected = explode_mix(train(posts, stop_words, TWO_PASSES).score(posts))
+    columns = ("id", "topics.known_tokens", "topic", "weight")
+    with trained_mixes(posts, stop_words, TWO_PASSES) as scored:
+        assert_same(explode_mix(scored).select(*columns), expected.select(*columns))
+        assert "regexp_extract_all(" not in physical_plan(scored).partition("InMemoryRelation")[0]

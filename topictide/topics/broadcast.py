@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -58,36 +58,26 @@ class BroadcastModels(ModelSet):
         return self.spark.range(0, len(chunks), 1, max(len(chunks), 1)).mapInArrow(list_terms, schemas.MODEL_TERMS)
 
     def score(self, posts: DataFrame, version: Column, tokens: Column, name: str) -> DataFrame:
-        vocabularies, weights, topic_counts = self._shared_vocabularies, self._shared_weights, self.topic_counts
-
-        @F.arrow_udf(kernel.SCORE_TYPE)
-        def infer_topics(versions: pa.Array, token_lists: pa.Array) -> pa.Array:
-            widths, parts = np.zeros(len(versions), np.int64), []
-            for model, rows, lists in _per_model(versions, token_lists):
-                widths[rows] = topic_counts[model]
-                places, term_ids = _known_tokens(lists, vocabularies.value[model])
-                if len(term_ids):
-                    bags, (matrix, totals) = kernel.bag_tokens(rows[places], term_ids), weights.value[model]
-                    parts.append((bags, matrix.take(bags.term_ids, axis=1), totals))
-            return kernel.score_batch(widths, parts)
-
-        # The function is deterministic. The mark only keeps the optimiser from copying it into filters.
-        return posts.withColumn(name, infer_topics.asNondeterministic()(version.cast("bigint"), tokens))
+        vocabularies = self._shared_vocabularies
+        infer = self._inference(lambda model, lists: _known_tokens(lists, vocabularies.value[model]))
+        return posts.withColumn(name, infer(version.cast("bigint"), tokens))
 
-    def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
+    def encode(self, posts: DataFrame, version: Column, tokens: Column, kept: Sequence[str] = ()) -> DataFrame:
         vocabularies = self._shared_vocabularies
 
         def encode_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for model, _, lists in _per_model(*batch.columns):
+                for model, rows, lists in _per_model(batch["model_version"], batch["tokens"]):
                     places, term_ids = _known_tokens(lists, vocabularies.value[model])
-                    # A post without known tokens adds nothing to a pass and gets no row.
-                    starts = np.flatnonzero(np.diff(places, prepend=-1))
-                    encoded = pa.ListArray.from_arrays(np.append(starts, len(places)), term_ids)
-                    yield pa.record_batch({"model_version": np.full(len(encoded), model), "term_ids": encoded})
+                    encoded = pa.ListArray.from_arrays(np.searchsorted(places, np.arange(len(rows) + 1)), term_ids)
+                    yield batch.drop_columns("tokens").take(rows).append_column("term_ids", encoded)
+
+        tokenized = posts.select(*kept, version.cast("bigint").alias("model_version"), tokens.alias("tokens"))
+        return tokenized.mapInArrow(encode_terms, f"{tokenized.drop('tokens').schema.toDDL()}, term_ids array<int>")
 
-        tokenized = posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens"))
-        return tokenized.mapInArrow(encode_terms, "model_version bigint, term_ids array<int>")
+    def score_encoded(self, corpus: DataFrame, name: str) -> DataFrame:
+        infer = self._inference(lambda _, lists: _encoded_tokens(lists))
+        return corpus.withColumn(name, infer("model_version", "term_ids"))
 
     def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         shared = self._shared_weights
@@ -119,6 +109,24 @@ class BroadcastModels(ModelSet):
             if name in vars(self):
                 vars(self)[name].unpersist()
 
+    def _inference(self, find_terms: Callable[[int, pa.Array], tuple[np.ndarray, np.ndarray]]) -> Callable[..., Column]:
+        """A UDF of a version and a list. ``find_terms`` gives the places and terms of a model's lists."""
+        weights, topic_counts = self._shared_weights, self.topic_counts
+
+        @F.arrow_udf(kernel.SCORE_TYPE)
+        def infer_topics(versions: pa.Array, token_lists: pa.Array) -> pa.Array:
+            widths, parts = np.zeros(len(versions), np.int64), []
+            for model, rows, lists in _per_model(versions, token_lists):
+                widths[rows] = topic_counts[model]
+                places, term_ids = find_terms(model, lists)
+                if len(term_ids):
+                    bags, (matrix, totals) = kernel.bag_tokens(rows[places], term_ids), weights.value[model]
+                    parts.append((bags, matrix.take(bags.term_ids, axis=1), totals))
+            return kernel.score_batch(widths, parts)
+
+        # The function is deterministic. The mark only keeps the optimiser from copying it into filters.
+        return infer_topics.asNondeterministic()
+
     @cached_property
     def _shared_vocabularies(self) -> Broadcast:
         return self.spark.sparkContext.broadcast(self.vocabularies)
@@ -144,10 +152,16 @@ def _per_model(versions: pa.Array, lists: pa.Array) -> Iterator[tuple[int, np.nd
 
 
 def _encoded_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, kernel.Bags]]:
-    """The encoded posts of each batch and model."""
+    """The encoded posts of each batch and model. Posts without known tokens add nothing to a pass."""
     for batch in batches:
         for model, _, lists in _per_model(batch["model_version"], batch["term_ids"]):
-            yield model, kernel.bag_tokens(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy())
+            places, term_ids = _encoded_tokens(lists)
+            if len(term_ids):
+                yield model, kernel.bag_tokens(places, term_ids)
+
+
+def _encoded_tokens(term_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_parent_indices(term_lists).to_numpy(), term_lists.flatten().to_numpy()
 
 
 def _known_tokens(token_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,11 @@ class JoinedModels(ModelSet):
         scores = infer_topics.asNondeterministic()("_version", "_totals", "_entries")
         return self._with_weights(with_row_key(posts), version, tokens).select(*posts.columns, scores.alias(name))
 
-    def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
-        return with_row_key(posts.select(version.cast("bigint").alias("model_version"), tokens.alias("tokens")))
+    def encode(self, posts: DataFrame, version: Column, tokens: Column, kept: Sequence[str] = ()) -> DataFrame:
+        return with_row_key(posts.select(*kept, version.cast("bigint").alias("model_version"), tokens.alias("tokens")))
+
+    def score_encoded(self, corpus: DataFrame, name: str) -> DataFrame:
+        return self.score(corpus.drop(ROW_KEY), F.col("model_version"), F.col("tokens"), name)
 
     def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

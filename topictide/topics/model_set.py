@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,12 +30,16 @@ class ModelSet(ABC):
         """
 
     @abstractmethod
-    def encode(self, posts: DataFrame, version: Column, tokens: Column) -> DataFrame:
-        """The posts in the form that :meth:`train_pass` reads, with a ``model_version`` column.
+    def encode(self, posts: DataFrame, version: Column, tokens: Column, kept: Sequence[str] = ()) -> DataFrame:
+        """The posts in the form that :meth:`train_pass` reads, with ``model_version`` and the ``kept`` columns.
 
         An encoded post may be handed to any other model of the set that has the same vocabulary.
         """
 
+    @abstractmethod
+    def score_encoded(self, corpus: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`score`, for posts that are already encoded."""
+
     @abstractmethod
     def train_pass(self, corpus: DataFrame, retention: float = 0.0) -> tuple[ModelSet, float | None]:
         """The models after one pass over the corpus, and the mean log likelihood of its known tokens before it.

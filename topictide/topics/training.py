@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -81,12 +82,8 @@ def train_candidates(
     settings: TrainingSettings = TrainingSettings(),
 ) -> list[TopicModel]:
     """Train several models over one vocabulary in the same passes. Each one's version is its place in the list."""
-    features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
-    topic_counts = {version: candidate.topic_count for version, candidate in enumerate(candidates)}
-    starts = F.array(*[F.struct(*map(F.lit, (version, *candidate))) for version, candidate in enumerate(candidates)])
-    vocabulary = spread_for_growth(features.vocabulary, "term") if len(candidates) > 1 else features.vocabulary
-    terms = vocabulary.select("*", F.inline(starts.cast(f"array<struct<{CANDIDATE}>>")))
-    models = load_models(_with_start_weights(terms, max(topic_counts.values())), topic_counts)
+    models = _start_models(posts, stop_words, candidates, settings)
+    topic_counts = models.topic_counts
     with cached(models.encode(posts, F.lit(0), tokens(F.col("text"), settings.token_pattern))) as encoded:
         corpus = encoded.withColumn("model_version", F.explode(F.lit(list(topic_counts)).cast("array<bigint>")))
         outcome = _run_passes(models, corpus, settings.iterations, settings.tolerance)
@@ -97,6 +94,21 @@ def train_candidates(
     ]
 
 
+@contextmanager
+def trained_mixes(
+    posts: DataFrame, stop_words: WordTable, settings: TrainingSettings = TrainingSettings()
+) -> Iterator[DataFrame]:
+    """The posts with ``topics`` in place of ``text``, as a model trained on them scores them.
+
+    Within the block they are scored from the encoded corpus of the training, so no text is read again.
+    """
+    models = _start_models(posts, stop_words, [Candidate(settings.topic_count, settings.seed)], settings)
+    kept = posts.drop("text").columns
+    with cached(models.encode(posts, F.lit(0), tokens(F.col("text"), settings.token_pattern), kept)) as corpus:
+        trained = _run_passes(models, corpus, settings.iterations, settings.tolerance).models
+        yield trained.score_encoded(corpus, "topics").select(*kept, "topics")
+
+
 def train_per_group(
     posts: DataFrame, stop_words: WordTable, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
@@ -154,6 +166,17 @@ def absorbed_counts(before: TopicModel, after: TopicModel, retention: float = 1.
     return counts.where(F.col("occurrences") > 0)
 
 
+def _start_models(
+    posts: DataFrame, stop_words: WordTable, candidates: Sequence[Candidate], settings: TrainingSettings
+) -> ModelSet:
+    features = TextFeatures.fit(posts, stop_words, settings.vocabulary_size, settings.token_pattern)
+    topic_counts = {version: candidate.topic_count for version, candidate in enumerate(candidates)}
+    starts = F.array(*[F.struct(*map(F.lit, (version, *candidate))) for version, candidate in enumerate(candidates)])
+    vocabulary = spread_for_growth(features.vocabulary, "term") if len(candidates) > 1 else features.vocabulary
+    terms = vocabulary.select("*", F.inline(starts.cast(f"array<struct<{CANDIDATE}>>")))
+    return load_models(_with_start_weights(terms, max(topic_counts.values())), topic_counts)
+
+
 def _run_passes(models: ModelSet, corpus: DataFrame, passes: int | None, tolerance: float | None = None) -> Outcome:
     outcome = Outcome(models, 0, -math.inf)
     while passes is None or outcome.iterations < passes:

@@ -33,6 +33,7 @@ VALID = {
     "4111111111111111": passes_luhn,
     "4111 1111 1111 1111": passes_luhn,
     "3782-822463-10005": passes_luhn,
+    "0100000000000009": passes_luhn,
     "7000000000000005": passes_luhn,
     "9000 0000 0000 0001": passes_luhn,
     "DE89370400440532013000": passes_mod_97,

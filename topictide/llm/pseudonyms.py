@@ -74,7 +74,7 @@ def _decimal(digits: Column, permute: Permute, tweak: Column) -> Column:
 def _card(value: Column, permute: Permute) -> Column:
     """Passes the Luhn check. The first digit, which names the network, stays, and the check digit is set anew.
 
-    Airline, fuel and national cards start with 1, 7, 8 or 9. So do many ids and times, so these need 16 digits.
+    Cards of the large networks start with 2 to 6. Others need exactly 16 digits, which spares most ids and times.
     """
 
     def check_digit(payload: Column) -> Column:
@@ -189,7 +189,7 @@ def _email(value: Column, permute: Permute) -> Column:
 FORMATS: dict[str, tuple[str, Callable[[Column, Permute], Column]]] = {
     "email": (r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})", _iban),
-    "card": (r"[1-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"\d{4}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     "north_american_phone": (
         r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
         r"|(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,11 +49,19 @@ VALID = {
     "2000-02-29T10:15": lambda value: datetime.strptime(value, "%Y-%m-%dT10:15"),
     "29.02.2000": lambda value: datetime.strptime(value, "%d.%m.%Y"),
     "02/29/2000": lambda value: datetime.strptime(value, "%m/%d/%Y"),
+    "25/12/2020": lambda value: datetime.strptime(value, "%d/%m/%Y").day > 12,
+    "3/7/2021": lambda value: datetime.strptime(value, "%m/%d/%Y"),
+    "7.11.1984": lambda value: datetime.strptime(value, "%d.%m.%Y"),
+    "2021-3-7": lambda value: datetime.strptime(value, "%Y-%m-%d"),
+    "March 7, 2021": lambda value: datetime.strptime(value, "%B %d, %Y"),
+    "29 February 2000": lambda value: datetime.strptime(value, "%d %B %Y"),
+    "1 Sep 1999": lambda value: datetime.strptime(value, "%d %b %Y"),
     "Some.One+42@mail.example.org": lambda value: value.endswith("@mail.example.org"),
 }
 
 HARMLESS = (
     "4111111111111112 DE88370400440532013000 666-45-6789 123-00-6789 256.1.1.1 1.2.3.4.5 2023-02-29 31.04.2000 "
+    "13/13/2020 0/1/2020 February 30, 2021 and 31 Jun 1999, Mayor 7, 2021 in March 2021, "
     "version 2.0, 1714953600000, id_4111111111111111, 4111111111111111abc, (112) 555-0147, @someone 0.4111111111111111"
 )
 
@@ -86,6 +94,16 @@ def test_equal_values_stay_linked_across_documents_and_layouts(rows, hidden):
     assert new["29.02.2000"].split(".")[::-1] == new["2000-02-29"].split("-")
 
 
+@pytest.mark.parametrize("layout", ["{0.month}/{0.day}/{0.year}", "{0:%d/%m/%Y}", "{0:%B} {0.day}, {0.year}"])
+def test_all_days_of_a_leap_year_stay_distinct_and_come_back_in_a_layout_that_cannot_spell_all(spark, layout):
+    days = [layout.format(date(2024, 1, 1) + timedelta(number)) for number in range(366)]
+    (row,) = records(pseudonymize(documents(spark, [(1, "; ".join(days))]), KEY, ["date"]))
+    new = row["text"].split("; ")
+    assert row["n_pseudonyms"] == len(set(new)) == 366 and list(map(len, new)) == list(map(len, days))
+    assert sum(one == other for one, other in zip(days, new)) < 4
+    assert restore(documents(spark, [(1, row["text"])]), KEY, ["date"]).first().text == "; ".join(days)
+
+
 def test_values_that_fail_validation_stay(hidden):
     assert (hidden[-2]["text"], hidden[-2]["n_pseudonyms"]) == (HARMLESS, 0)
 

@@ -4,11 +4,15 @@ A value that passes its format's validation is read as a few digits, each with i
 of digits is a valid value. A Feistel network permutes these under a secret key, and the result is written into the
 original's layout. So equal values get equal pseudonyms in all documents and layouts, different values never meet,
 and the key undoes the change. There is no table of values and no shuffle.
+
+Some layouts can spell only a part of all dates, such as 3/7/2021, 25/12/2020 and March 7, 2021. A date in one of
+them is permuted within that part, so it stays linked and distinct among the dates of the same layout only.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -21,6 +25,7 @@ from topictide.llm.rows import with_fields
 
 # Takes digits, their radices and a tweak that sets the format apart, and gives the permuted digits.
 Permute = Callable[[Column, Column, Column], Column]
+Rule = Callable[[Column], Column]
 
 ROUNDS = 10
 
@@ -31,6 +36,13 @@ AFTER = r"(?!(?!T\d\d:)[A-Za-z0-9_]|[.-][0-9])"
 # Dates lie in the years 1900 to 2099, which have 17 times 4,297 days.
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
+YEAR = r"(?:19|20)\d\d"
+
+# The English names of the months, which may be cut to three letters.
+MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+MONTH = f"(?=[A-Z])(?:{'|'.join(MONTHS + SHORT_MONTHS)})"
+DATE_FIELD = "[0-9]+|[A-Za-z]+"
 
 
 def feistel(digits: Column, radices: Column, tweak: Column, key: str, inverse: bool = False) -> Column:
@@ -53,6 +65,23 @@ def feistel(digits: Column, radices: Column, tweak: Column, key: str, inverse: b
     return F.aggregate(F.lit(list(range(ROUNDS))[::sign]), digits.cast("array<bigint>"), one_round)
 
 
+def _cycle_walk(start: Column, step: Rule, spell: Rule, size: int) -> Column:
+    """Permute digits again and again until ``spell`` makes a string of them (Black and Rogaway, 2002).
+
+    That permutes the values which it can spell. A walk among ``size`` values ends at the latest where it began.
+    Two nested loops allow that many steps, yet skip few when the first one fits.
+    """
+    turns, kind = F.sequence(F.lit(0), F.lit(math.isqrt(size))), "struct<digits: array<bigint>, spelling: string>"
+
+    def advance(state: Column) -> Column:
+        return bind(step(state.digits), lambda new: F.struct(new, spell(new)).cast(kind))
+
+    def until_spelled(first: Column, body: Rule) -> Column:
+        return F.aggregate(turns, first, lambda state, _: F.when(state.spelling.isNull(), body(state)).otherwise(state))
+
+    return until_spelled(F.struct(start, F.lit(None)).cast(kind), partial(until_spelled, body=advance)).spelling
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -153,19 +182,44 @@ def _ip_address(value: Column, permute: Permute) -> Column:
     return F.when(F.array_max(octets) <= 255, pseudonym)
 
 
-def _date(value: Column, permute: Permute, order: str) -> Column:
-    """A day of the calendar, with year, month and day in the given order."""
-    fields = F.split(value, "[^0-9]")
-    day = F.concat_ws("-", *(fields[order.index(field)] for field in "ymd")).try_cast("date")
-    number = F.date_diff(day, F.lit(FIRST_DAY))
-    digits = F.array(F.floor(number / DAY_RADICES[1]), number % DAY_RADICES[1])
+def _date_order(value: Column) -> Column:
+    """The order of year, month and day. With slashes the month comes first, unless the first number exceeds 12."""
+    month_first = value.rlike(r"^(?:[A-Z]|(?:0?\d|1[0-2])/)")
+    return F.split(F.when(value.rlike(r"^\d{4}"), "y m d").when(month_first, "m d y").otherwise("d m y"), " ")
 
-    def written(new: Column) -> Column:
-        new_day = F.date_add(F.lit(FIRST_DAY), (new[0] * DAY_RADICES[1] + new[1]).cast("int"))
-        parts = F.split(new_day.cast("string"), "-")
-        return _refill(value, "[0-9]+", F.array(*(parts["ymd".index(field)] for field in order)))
 
-    return F.when(day.isNotNull(), bind(permute(digits, F.lit(list(DAY_RADICES)), F.lit("date")), written))
+def _date(value: Column, permute: Permute) -> Column:
+    """A day of the calendar. Its fields keep their order and widths, so a month's name keeps its number of letters."""
+
+    def pseudonym(fields: Column) -> Column:
+        month_number = fields["m"].try_cast("int")
+        month = F.coalesce(month_number, F.array_position(F.lit(SHORT_MONTHS), F.substring(fields["m"], 1, 3)))
+        day = F.concat_ws("-", fields["y"], month, fields["d"]).try_cast("date")
+        number = F.date_diff(day, F.lit(FIRST_DAY))
+        digits = F.array(F.floor(number / DAY_RADICES[1]), number % DAY_RADICES[1])
+
+        def spell(new: Column) -> Column:
+            new_day = F.date_add(F.lit(FIRST_DAY), (new[0] * DAY_RADICES[1] + new[1]).cast("int"))
+            parts = F.map_values(F.transform_values(fields, partial(_date_field, new_day)))
+            return bind(_refill(value, DATE_FIELD, parts), lambda text: F.when(same_layout(text), text))
+
+        step = partial(permute, radices=F.lit(list(DAY_RADICES)), tweak=F.lit("date"))
+        return F.when(day.isNotNull(), _cycle_walk(digits, step, spell, math.prod(DAY_RADICES)))
+
+    def same_layout(text: Column) -> Column:
+        return (F.length(text) == F.length(value)) & (_date_order(text) == _date_order(value))
+
+    return bind(F.map_from_arrays(_date_order(value), _matches(value, DATE_FIELD)), pseudonym)
+
+
+def _date_field(day: Column, field: Column, example: Column) -> Column:
+    """The field y, m or d of a day, written like the example, or null if it needs another width."""
+    number = F.when(field == "y", F.year(day)).when(field == "m", F.month(day)).otherwise(F.day(day))
+    width = F.length(example)
+    name = F.element_at(F.when(width == 3, F.lit(SHORT_MONTHS)).otherwise(F.lit(MONTHS)), number)
+    numeral = F.when(width == 2, F.format_string("%02d", number)).otherwise(number.cast("string"))
+    written = F.when(example.rlike("[0-9]"), numeral).otherwise(name)
+    return bind(written, lambda new: F.when(F.length(new) == width, new))
 
 
 def _email(value: Column, permute: Permute) -> Column:
@@ -198,9 +252,10 @@ FORMATS: dict[str, tuple[str, Callable[[Column, Permute], Column]]] = {
     "international_phone": (r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
     "social_security_number": (r"\d{3}-\d\d-\d{4}", _social_security_number),
     "ip_address": (r"(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})", _ip_address),
-    "iso_date": (r"(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d", partial(_date, order="ymd")),
-    "dotted_date": (r"\d\d\.\d\d\.(?:19|20)\d\d", partial(_date, order="dmy")),
-    "slashed_date": (r"\d\d/\d\d/(?:19|20)\d\d", partial(_date, order="mdy")),
+    "date": (
+        rf"{YEAR}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:\.\d\d?\.|/\d\d?/| {MONTH} ){YEAR}|{MONTH} \d\d?, {YEAR}",
+        _date,
+    ),
 }
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tests.helpers import frame, physical_plan, records
+from tests.helpers import frame, physical_plan, records, session_settings
 from tests.llm.corpus import WORKING_NAMES, documents, odd_rows, prose, with_clashing_columns
 from topictide.llm.bk_tree import BKTree
-from topictide.llm.components import LINKS, connected_components
+from topictide.llm.components import LINKS, _small_star, connected_components
 from topictide.llm.simhash import TreeSizes, drop_near_duplicates, hamming_links, near_duplicate_groups
 
 
@@ -64,6 +66,14 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert sorted(map(tuple, connected_components(links).collect())) == [(node, 0) for node in range(1, 300)]
 
 
+def test_a_hub_with_the_greatest_number_is_spread_over_tasks(spark):
+    links = spark.range(4000).select(F.lit(4000).cast("bigint").alias("node"), F.col("id").alias("parent"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = Counter(row.task for row in _small_star(links).withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 4000 and max(tasks.values()) < 2000
+    assert sorted(map(tuple, connected_components(links).collect())) == [(node, 0) for node in range(1, 4001)]
+
+
 def test_groups_and_survivors_of_odd_rows(spark):
     base = prose(20, 1500)
     rows = [*odd_rows(), (None, base), (1, base.replace("ka", "KA").replace(" ", " \n")), (2, "a b c d"), (3, "A b")]

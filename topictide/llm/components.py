@@ -50,7 +50,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave a node only its least parent, and link its other parents to that."""
     node = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_least_parents(links), "node").select(node.alias("node"), F.col("least").alias("parent"))
+    joined = salted_join(links, _least_parents(links), "node", ["parent"])
+    return joined.select(node.alias("node"), F.col("least").alias("parent"))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -18,6 +18,9 @@ from topictide.topics.model_set import ModelSet
 
 TERMS_PER_TASK = 50_000
 
+# A task of a pass sends a row for every term that it meets, so a pass runs as few tasks as keep the cores even.
+TALLIES_PER_CORE = 4
+
 
 class BroadcastModels(ModelSet):
     """Per version, a table of ``term_index`` and ``term`` and a topics-by-terms matrix of weights in that order."""
@@ -93,6 +96,7 @@ class BroadcastModels(ModelSet):
                 met = np.flatnonzero(tally.any(axis=1))
                 yield kernel.tally_batch(model, met, tally[met].T)
 
+        corpus = corpus.coalesce(TALLIES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         # At most one row per term comes back, so the result is no larger than the models themselves.
         sums = self._sum_tallies(corpus, tally_partition).toArrow()
         versions, term_ids = sums["model_version"].to_numpy(), sums["term_id"].to_numpy()

@@ -1,7 +1,7 @@
 """Training from scratch and from stored weights.
 
 Every pass reads every post; nothing is sampled. The posts are encoded once and stay where they are. A pass
-shuffles only each task's sums per term, so its shuffle does not grow with the number of posts in a task.
+with broadcast models shuffles only the sums per term of a few tasks per core, however many posts and files there are.
 """
 
 from __future__ import annotations

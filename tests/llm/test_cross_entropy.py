@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.helpers import records
@@ -17,8 +18,7 @@ def plain_losses(texts: list[str], in_target: list[bool], settings: ModelSetting
     """Counts both models anew for each text, from all the others."""
     words = [[word.strip(".,") for word in text.lower().split()] for text in texts]
     counts = Counter(word for text, target in zip(words, in_target) if target for word in text)
-    ranked = sorted(counts, key=lambda word: (-counts[word], word))[: settings.vocabulary_size]
-    vocabulary = {word for word in ranked if counts[word] >= settings.min_count}
+    vocabulary = {word for word in counts if counts[word] >= settings.min_count}
     padded = [["<s>"] * settings.order + [word if word in vocabulary else "<unk>" for word in text] for text in words]
     events = [
         [[tuple([*text, "<s>"][at - back : at + 1]) for back in range(settings.order)] for at in places]
@@ -43,10 +43,12 @@ def plain_losses(texts: list[str], in_target: list[bool], settings: ModelSetting
     return [(loss(number, in_target), loss(number, [True] * len(texts))) for number in range(len(texts))]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_those_of_plain_models(spark, order):
-    texts = [f"{prose(seed % 25, seed, 'a b' if seed % 3 else 'a c').capitalize()}, end." for seed in range(40)] + [""]
-    settings = ModelSettings(order, vocabulary_size=12, prior=3.0, text_per_block=300, ngrams_per_shard=200)
+def short_texts() -> list[str]:
+    return [f"{prose(seed % 25, seed, 'a b' if seed % 3 else 'a c').capitalize()}, end." for seed in range(40)] + [""]
+
+
+def assert_plain_losses(spark: SparkSession, texts: list[str], settings: ModelSettings) -> None:
+    """Every third text is in the target."""
     scored = with_cross_entropy_difference(documents(spark, enumerate(texts)), F.col("doc_id") % 3 == 0, settings)
     expected = plain_losses(texts, [number % 3 == 0 for number in range(len(texts))], settings)
     for row, (target, background) in zip(records(scored.orderBy("doc_id")), expected, strict=True):
@@ -55,6 +57,34 @@ def test_losses_equal_those_of_plain_models(spark, order):
         assert found == pytest.approx((target, background, target - background))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_losses_equal_those_of_plain_models(spark, order):
+    settings = ModelSettings(order, broadcast_words=12, prior=3.0, text_per_block=300, ngrams_per_shard=200)
+    assert_plain_losses(spark, short_texts(), settings)
+
+
+@pytest.mark.parametrize("broadcast_words", [0, 1, 1000])
+def test_losses_do_not_depend_on_how_many_words_are_broadcast(spark, broadcast_words):
+    assert_plain_losses(spark, short_texts(), ModelSettings(broadcast_words=broadcast_words, text_per_block=300))
+
+
+def test_rare_words_of_a_large_vocabulary_are_told_from_junk(spark):
+    common = " ".join(f"w{number}" for number in range(2**18))
+    rows = [(0, f"{common} zebra"), (1, f"{common} zebra"), (2, "zebra"), (3, "junk")]
+    scored = with_cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 2)
+    losses = dict(scored.select("doc_id", "target_loss").collect())
+    assert losses[2] < losses[3]
+
+
+def test_long_words_keep_their_own_counts(spark):
+    first, second, junk = "x" * 65, "é" * 500, "z" * 65
+    assert_plain_losses(spark, [f"{first} a {second} {first}", first, junk, f"a {second} {first}"], ModelSettings())
+
+
+def test_ngrams_may_be_wider_than_63_bits(spark):
+    assert_plain_losses(spark, short_texts(), ModelSettings(order=16, prior=3.0, ngrams_per_shard=2000))
+
+
 def test_unmarked_texts_like_the_target_score_lowest(spark):
     rows = [(seed, prose(seed, 80, "ka lo mi" if seed < 60 else "ka zu pe")) for seed in range(200)]
     result = records(with_cross_entropy_difference(documents(spark, rows), F.col("doc_id") < 30).orderBy("doc_id"))

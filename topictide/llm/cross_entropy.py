@@ -7,6 +7,9 @@ towards the one below it by a Dirichlet prior, down to a uniform distribution.
 The models grow with the corpus and stay spread over its shards. A block of documents sends each of its n-grams once,
 with its counts, and gets the totals back. A document's own counts are taken off before it is scored, so that no
 document is favoured for being part of the target.
+
+The vocabulary grows with the corpus too, and is a table. Its most frequent words are broadcast and looked up where
+the text is read. A block sends each of its other words once through a join with the rest of the table.
 """
 
 from __future__ import annotations
@@ -22,36 +25,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.llm.arrays import dense_ranks, offsets_of, owners_of, text_slices
-from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip
+from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip, unpack
 from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts
 from topictide.llm.scratch import ScratchTable
 from topictide.llm.words import Words, plain_form, spaced_words
-from topictide.operators.words import drop_tail
+from topictide.operators.ordering import number_rows
 
 # The symbol before and after each document, the one for words outside the vocabulary, and that of the first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 
+# Longer words are joined however frequent they are, which bounds the bytes of the broadcast.
+BROADCAST_WORD_BYTES = 64
+
 SIZES = ("target_docs", "target_tokens", "docs", "tokens")
 LOSSES = f"{KEY_SCHEMA}, n_tokens bigint, target_loss double, background_loss double"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The vocabulary is the target's ``vocabulary_size`` most frequent words among those it has ``min_count`` times.
+    """The vocabulary is every word that the target has at least ``min_count`` times.
 
-    ``prior`` is the weight of the next lower order, in tokens. The last two settings change no result.
+    ``prior`` is the weight of the next lower order, in tokens. At most ``broadcast_words`` of the vocabulary are
+    broadcast. That and the last two settings change no result.
     """
 
     order: int = 2
-    vocabulary_size: int = 2**18
+    broadcast_words: int = 2**18
     min_count: int = 2
     prior: float = 500.0
     text_per_block: int = 2**22
     ngrams_per_shard: int = 2**21
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.prior <= 0 or (self.vocabulary_size + FIRST_WORD) ** self.order >= 2**63:
-            raise ValueError("order and prior must be positive, and an n-gram of this vocabulary must fit 63 bits")
+        if self.order < 1 or self.prior <= 0:
+            raise ValueError("order and prior must be positive")
 
 
 def with_cross_entropy_difference(
@@ -66,9 +73,10 @@ def with_cross_entropy_difference(
     """
     texts = keyed_texts(docs, F.coalesce(is_target, F.lit(False)).alias("target"))
     vocabulary = _vocabulary(texts.where("target"), settings)
-    with ScratchTable(_symbol_blocks(texts, vocabulary, settings)) as blocks:
+    base = vocabulary.count() + FIRST_WORD
+    with _symbol_blocks(texts, vocabulary, settings) as blocks:
         totals = blocks.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in SIZES)).first()
-        models = _Models(settings, len(vocabulary) + FIRST_WORD, *totals)
+        models = _Models(settings, base, *totals)
         scored = round_trip(blocks.drop(*SIZES), models.count_block, _add_counts, models.score_block, LOSSES)
         means = (F.avg(name).alias(name) for name in ("target_loss", "background_loss"))
         losses = ScratchTable(scored.groupBy(*KEY).agg(F.max("n_tokens").alias("n_tokens"), *means)).rows
@@ -77,7 +85,7 @@ def with_cross_entropy_difference(
 
 @dataclass(frozen=True)
 class _Models:
-    """What every task must know of the two models. An n-gram is the number that its symbols spell in ``base``."""
+    """What every task must know of the two models. All symbols are less than ``base``."""
 
     settings: ModelSettings
     base: int
@@ -92,7 +100,7 @@ class _Models:
         shards, ngrams, numbers = self._ngrams(symbols, lengths)
         count = partial(np.bincount, minlength=len(ngrams))
         in_target_count = count(numbers[:, np.repeat(in_target, lengths)].reshape(-1))
-        return list(block), shards, np.stack([ngrams, in_target_count, count(numbers.reshape(-1))], axis=1)
+        return list(block), shards, np.column_stack([ngrams, in_target_count, count(numbers.reshape(-1))])
 
     def score_block(self, number: int, totals: np.ndarray, *block: np.ndarray) -> pa.Table:
         symbols, lengths, in_target, *key = block
@@ -116,31 +124,41 @@ class _Models:
         return pa.table([*key, lengths, target_loss, background_loss], names)
 
     def _ngrams(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams as a shard and a number within it, and for each order and token the index among them."""
-        places = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
-        orders = [symbols.astype(np.int64)]
-        for back in range(1, self.settings.order):
-            orders.append(orders[-1] + np.where(places < back, BOUNDARY, np.roll(orders[0], back)) * self.base**back)
+        """The distinct n-grams as a shard and a key within it, and for each order and token the index among them."""
+        first, *further = self._spell(symbols, lengths)
         shard_count = self.tokens * self.settings.order // self.settings.ngrams_per_shard + 1
-        within, remainders = np.divmod(np.concatenate(orders), shard_count)
-        shards = (within + remainders) % shard_count
-        numbers = dense_ranks([shards, within])
+        within, remainders = np.divmod(first, shard_count)
+        shards = sum((part % shard_count for part in further), within + remainders) % shard_count
+        numbers = dense_ranks([shards, within, *further])
         example = np.empty(numbers.max() + 1, np.int64)
         example[numbers] = np.arange(len(numbers))
-        return shards[example], within[example], numbers.reshape(len(orders), -1)
+        keys = np.column_stack([part[example] for part in (within, *further)])
+        return shards[example], keys, numbers.reshape(self.settings.order, -1)
+
+    def _spell(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The n-gram of each order and token as digits in ``base``, in as many parts of 63 bits as they need."""
+        order, symbols = self.settings.order, symbols.astype(np.int64)
+        places = np.arange(len(symbols)) - np.repeat(offsets_of(lengths)[:-1], lengths)
+        digits = max(count for count in range(1, order + 1) if self.base**count < 2**63)
+        parts = np.zeros((-(-order // digits), order, len(symbols)), np.int64)
+        parts[0] = symbols
+        for back in range(1, order):
+            part, digit = divmod(back, digits)
+            parts[part, back:] += np.where(places < back, BOUNDARY, np.roll(symbols, back)) * self.base**digit
+        return parts.reshape(len(parts), -1)
 
 
 def _add_counts(shard: int, counts: np.ndarray) -> np.ndarray:
-    numbers = dense_ranks([counts[:, 0]])
-    return np.stack([np.bincount(numbers, column).astype(np.int64)[numbers] for column in counts.T[1:]], axis=1)
+    numbers = dense_ranks(counts.T[:-2])
+    return np.stack([np.bincount(numbers, column).astype(np.int64)[numbers] for column in counts.T[-2:]], axis=1)
 
 
 def _words(texts: pa.Array) -> Words:
     return spaced_words(texts).rewrite(plain_form)
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> pa.Array:
-    """At most ``vocabulary_size`` words of at most 64 bytes, which bounds the broadcast. Longer words are unknown."""
+def _vocabulary(target: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Each ``word`` that occurs at least ``min_count`` times, with its ``symbol``. Frequent words get the low ones."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4 * settings.text_per_block):
@@ -148,24 +166,48 @@ def _vocabulary(target: DataFrame, settings: ModelSettings) -> pa.Array:
             yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
     words = target.select("text").mapInArrow(occurrences, "word string, occurrences bigint")
-    totals = words.where(F.octet_length("word") <= 64).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    totals = words.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
     with ScratchTable(totals.where(F.col("occurrences") >= settings.min_count)) as counts:
-        ranked = drop_tail(counts, settings.vocabulary_size, F.lit("all")).orderBy(F.desc("occurrences"), "word")
-        return ranked.limit(settings.vocabulary_size).toArrow()["word"].combine_chunks()
+        ranked = number_rows(counts, [F.desc("occurrences"), "word"], "rank")
+    return ranked.select("word", (F.col("rank") + (FIRST_WORD - 1)).alias("symbol"))
+
+
+def _symbol_blocks(texts: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> ScratchTable:
+    """The texts as blocks of symbols, with the ``SIZES`` of each block."""
+    frequent = F.col("symbol") < FIRST_WORD + settings.broadcast_words
+    in_head = frequent & (F.octet_length("word") <= BROADCAST_WORD_BYTES)
+    with ScratchTable(_word_blocks(texts, vocabulary.where(in_head).toArrow(), settings)) as blocks:
+        asked = blocks.select("block", F.posexplode("open_words")).toDF("block", "place", "word")
+        found = asked.join(vocabulary.where(~in_head), "word").select("block", "place", "symbol")
+        both = blocks.select("block", "data").groupBy("block").cogroup(found.groupBy("block"))
+        schema = ", ".join([BLOCKS, *(f"{name} bigint" for name in SIZES)])
+        return ScratchTable(both.applyInArrow(_settle_block, schema))
 
 
-def _symbol_blocks(texts: DataFrame, words: pa.Array, settings: ModelSettings) -> DataFrame:
-    vocabulary = texts.sparkSession.sparkContext.broadcast(words)
+def _word_blocks(texts: DataFrame, head_words: pa.Table, settings: ModelSettings) -> DataFrame:
+    """Blocks in which the broadcast words have their symbols. The others are unknown so far, and in ``open_words``."""
+    head = texts.sparkSession.sparkContext.broadcast(head_words.combine_chunks())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in zip(block_numbers(), text_slices(batches, settings.text_per_block)):
-            found, in_target = _words(batch["text"]), batch["target"].to_numpy(zero_copy_only=False)
-            known = pc.add(pc.index_in(found.distinct, vocabulary.value), FIRST_WORD).fill_null(UNKNOWN)
-            symbols = np.insert(known.to_numpy().astype(np.uint32)[found.codes], found.offsets[1:], BOUNDARY)
-            lengths = np.diff(found.offsets) + 1
-            row = block_row(block, data=pack(symbols, lengths, in_target, *(batch[name].to_numpy() for name in KEY)))
-            for name, size in zip(SIZES, (in_target.sum(), lengths[in_target].sum(), len(lengths), lengths.sum())):
-                row = row.append_column(name, [int(size)])
-            yield row
-
-    return texts.mapInArrow(encode, ", ".join([BLOCKS, *(f"{name} bigint" for name in SIZES)]))
+            words, in_target = _words(batch["text"]), batch["target"].to_numpy(zero_copy_only=False)
+            found = pc.index_in(words.distinct, head.value["word"])
+            known = head.value["symbol"].take(found).fill_null(UNKNOWN).to_numpy()
+            data = pack(known, words.codes, words.offsets, in_target, *(batch[name].to_numpy() for name in KEY))
+            others = words.distinct.filter(known == UNKNOWN)
+            open_words = pa.ListArray.from_arrays([0, len(others)], others)
+            yield block_row(block, data=data).append_column("open_words", open_words)
+
+    return texts.mapInArrow(encode, f"{BLOCKS}, open_words array<string>")
+
+
+def _settle_block(block: pa.Table, found: pa.Table) -> pa.Table:
+    """Spell out a block, given the ``symbol`` and the ``place`` among its open words of those in the vocabulary."""
+    known, codes, offsets, in_target, *key = unpack(block["data"][0].as_py())
+    known[np.flatnonzero(known == UNKNOWN)[found["place"].to_numpy()]] = found["symbol"].to_numpy()
+    known = known.astype(np.min_scalar_type(known.max(initial=BOUNDARY)))
+    symbols, lengths = np.insert(known[codes], offsets[1:], BOUNDARY), np.diff(offsets) + 1
+    row = block_row(block["block"][0].as_py(), data=pack(symbols, lengths, in_target, *key))
+    for name, size in zip(SIZES, (in_target.sum(), lengths[in_target].sum(), len(lengths), lengths.sum())):
+        row = row.append_column(name, [int(size)])
+    return pa.Table.from_batches([row])

@@ -27,14 +27,14 @@ HITS = "query_id bigint, vec_id bigint, score bigint"
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """The rows that can take part in a search, as ``vec_id`` and ``vector``, which is ``floor(scale * embedding)``.
 
-    A row takes no part if its id or embedding is null or a component is null or not finite. An id that comes again
-    counts once, with the greatest of its vectors. Other columns are not read.
+    A row takes no part if its id or embedding is null or a component is null or not finite. Rows with the same id
+    and vector count once, and an id keeps all its different vectors. Other columns are not read.
     """
     components = F.col("embedding").cast("array<double>")
     usable = F.col("vec_id").isNotNull() & F.forall(components, lambda value: F.abs(value) < math.inf)
     vector = F.transform(components, lambda value: F.floor(value * scale))
     rows = embeddings.where(usable).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
-    return ScratchTable(rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))).rows
+    return ScratchTable(rows.distinct()).rows
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, cells_per_block: int = 2**20) -> DataFrame:
@@ -43,6 +43,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, cells_per_bloc
     Both inputs are rows of :func:`quantize`. A query does not find its own id, ties go to the smaller id, and with
     fewer candidates all are given. A shorter vector has zeros in the missing places. A score beyond 64 bits becomes
     the nearest that fits. A block holds about ``cells_per_block`` components.
+
+    Every vector of a repeated id is scored, as a query and as a candidate. A pair of ids counts once, with the
+    greatest of its scores.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,7 +63,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, cells_per_bloc
     query_tiles = _tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks))
     candidate_tiles = _tiles(candidates, _every_block(query_blocks), _own_block(candidate_blocks))
     hits = query_tiles.groupBy(*TILE).cogroup(candidate_tiles.groupBy(*TILE)).applyInArrow(search, HITS)
-    ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    pairs = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -77,12 +81,15 @@ class _PostingLists:
         filled = filled[np.argsort(terms[filled], kind="stable")]
         lists = np.split(filled, run_starts(terms[filled]))[1:]
         self.ids = candidates["vec_id"].to_numpy()
+        self.id_starts = run_starts(self.ids)
         self.postings = {int(terms[cells[0]]): (rows[cells], weights[cells]) for cells in lists}
         self.heaviest = np.abs(weights.astype(float)).max(initial=0)
 
     def best(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        others = self.ids != own_id
-        ids, scores = self.ids[others], self._scores(query)[others]
+        """An id competes with its best score alone, so that its other vectors take none of the ``k`` places."""
+        ids, scores = self.ids[self.id_starts], np.maximum.reduceat(self._scores(query), self.id_starts)
+        others = ids != own_id
+        ids, scores = ids[others], scores[others]
         if len(ids) <= k:
             return ids, scores
         lowest = np.partition(scores, -k)[-k]
@@ -104,7 +111,7 @@ def _block_count(vectors: DataFrame, cells_per_block: int) -> int:
 
 
 def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
 
 
 def _every_block(blocks: int) -> Column:

@@ -1,10 +1,11 @@
 """How a training pass gathers and sweeps its posts. The posts are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from topictide.topics import kernel
+from topictide.topics import broadcast, kernel
 
 
 def random_posts(topic_count):
@@ -41,3 +42,17 @@ def test_the_pull_of_a_strength_is_the_exponential_of_its_digamma():
     strengths = np.geomspace(0.01, 1e9, 2_000)
     expected = np.exp([brute_force.digamma(strength) for strength in strengths])
     np.testing.assert_allclose(kernel._pull(strengths), expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize("limits, fits", [({}, 4), ({"TOKENS_PER_FIT": 25}, 8), ({"TOKENS_WAITING": 1}, 40)])
+def test_each_models_posts_are_gathered_over_batches_and_none_is_lost(monkeypatch, limits, fits):
+    for name, value in limits.items():
+        monkeypatch.setattr(broadcast, name, value)
+    lists = pa.array([[7, 8, 7]] * 4 + [[]] * 5, pa.list_(pa.int32()))
+    batch = pa.record_batch([[0, 1, 2, 3, 0, 1, 2, 3, 4], lists], ["model_version", "term_ids"])
+    gathered = list(broadcast._encoded_bags([batch] * 10))
+    assert len(gathered) == fits
+    for version in range(4):
+        own = [bags for model, bags in gathered if model == version]
+        cells = [cell for bags in own for cell in zip(bags.term_ids[bags.terms], bags.counts)]
+        assert [size for bags in own for size in bags.sizes] == [2] * 10 and cells == [(7, 2), (8, 1)] * 10

@@ -63,6 +63,29 @@ def test_exactly_the_repeated_bytes_go_however_the_work_is_cut(spark):
     assert_matches_counting(result, 200)
 
 
+def test_of_exact_copies_only_what_other_texts_share_is_sorted(spark, monkeypatch):
+    sorted_symbols, repeats = [], SuffixSorter.repeats
+
+    def noting_the_symbols(sorter, depth):
+        sorted_symbols.extend(np.count_nonzero(unpack(row.data)[0]) for row in sorter.blocks.collect())
+        return repeats(sorter, depth)
+
+    monkeypatch.setattr(SuffixSorter, "repeats", noting_the_symbols)
+    copied = prose(20, 600, "ab cd ef gh ij kl")
+    rows = [(1, copied), (1, copied), (None, copied), (2, f"<{copied[1000:1300]}>"), (3, None), (3, None), (4, "")]
+    result = records(remove_repeats(with_clashing_columns(documents(spark, rows))))
+    assert_rows_kept(result, rows)
+    assert_matches_counting(result, 200)
+    assert 2 * 300 <= sum(sorted_symbols) < len(copied) / 3
+
+
+@pytest.mark.parametrize("sizes", [TINY, WorkSizes()], ids=["many blocks", "one block"])
+def test_a_corpus_of_nothing_but_copies_goes_whole(spark, sizes):
+    texts = [random.Random(seed).randbytes(200).hex() for seed in range(12)] * 3
+    result = records(remove_repeats(documents(spark, enumerate(texts)), 20, sizes))
+    assert [row["kept_text"] for row in result] == [""] * len(texts)
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_other_lengths_on_a_small_alphabet(spark, length):
     choose = random.Random(length)

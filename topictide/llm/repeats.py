suffix_array_dedup: sort only text that can still match

Symptom: Removing repeated passages shuffled 7,738 MB, written and read, for 0.51 GB of documents.
Evidence: The suffix sort made 6,118 MB of that. Much of its input could not tie with anything: stretches whose copies already share one place and are removed whole, and windows that reach beyond a repeat.
Fix: Repeat the lossless anchor test, with longer anchors, on the blocks and blank the unique text before the same distributed sort. The same bytes are removed, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 857 -> 840 s, shuffle 8.59 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9629 -> 7051 s, shuffle 107.98 -> 55.54 GB, spill 0.00 -> 0.00 GB, read 60.38 -> 47.02 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 513 -> 463 s, shuffle 2.07 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,13 +3,14 @@
 A window is a string of ``length`` bytes within one document. Sorting suffixes costs many times their text, so text
 that provably holds no repeat is set aside first. Each window has an anchor, the substring of two thirds its length
 with the smallest hash. Equal windows have equal anchors, so a window whose anchor is chosen at only one place in
-the corpus is unique. All other text is sorted, identical stretches of it once per block. What is removed is
-decided on the bytes themselves: a collision of hashes only adds to the text that is sorted.
+the corpus is unique. All other text is put into blocks, identical stretches of it once per block. Those stretches
+are removed whole. The same test with longer anchors then sets aside what is unique in the blocks, and the rest is
+sorted. What is removed is decided on the bytes themselves: a collision of hashes only adds to the text that is sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topictide.llm.arrays import bytes_of, run_starts, text_slices, true_runs
-from topictide.llm.blocks import BLOCKS, block_numbers, block_row, pack, round_trip, unpack_blocks
+from topictide.llm.blocks import BLOCKS, Finish, block_numbers, block_row, pack, round_trip, unpack_blocks
 from topictide.llm.rows import KEY, KEY_SCHEMA, attach, keyed_texts, once, whole_text, with_fields
 from topictide.llm.scratch import ScratchTable
 from topictide.llm.suffix_array import SuffixSorter, period
@@ -67,17 +68,22 @@ def repeated_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> ScratchTa
         saved_blocks = _symbol_blocks(stretches, period(length), sizes)
     with saved_blocks as blocks:
         symbols = _total(blocks, "symbols")
-        sorter = SuffixSorter(blocks.select("block", "data"), symbols, sizes.keys_per_shard, bytewise=True)
-        with sorter.repeats(length) as flags:
+        with _blank_unique_text(blocks.select("block", "data"), symbols, length, sizes) as remaining:
+            saved_flags = SuffixSorter(remaining, symbols, sizes.keys_per_shard, bytewise=True).repeats(length)
+        with saved_flags as flags:
             return _spans_in_texts(flags.join(blocks.select("block", "directory"), "block"), length)
 
 
 class _Anchors:
-    """Chooses the anchors of windows by a rolling polynomial hash."""
+    """Chooses the anchors of windows by a rolling polynomial hash.
 
-    def __init__(self, length: int, sizes: WorkSizes):
+    ``long`` anchors cover seven eighths of a window. They prove more windows unique, but there are more of them.
+    """
+
+    def __init__(self, length: int, sizes: WorkSizes, long: bool = False):
         self.length = length
-        self.anchor_length = length - length // 3
+        self.anchor_length = length - length // (8 if long else 3)
+        self.choices = length - self.anchor_length + 1
         self.windows = sizes.windows_per_stretch
         longest = self.windows + length
         self._powers = np.cumprod(np.full(longest, HASH_BASE, np.uint64))
@@ -100,13 +106,48 @@ class _Anchors:
         """For each run of windows with their anchor at one place, its hash and their number. The leftmost wins ties."""
         hashes = self.hashes(stretch)
         least = hashes >> self._place_bits << self._place_bits | self._places[: len(hashes)]
-        covered, choices = 1, self.length - self.anchor_length + 1
-        while covered < choices:
-            step = min(covered, choices - covered)
+        covered = 1
+        while covered < self.choices:
+            step = min(covered, self.choices - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         starts = run_starts(least)
         return hashes[least[starts] & ((1 << self._place_bits) - 1)], np.diff(starts, append=len(least))
 
+    def block_runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`runs`, for any number of windows."""
+        hashes, run_lengths = zip(*(self.runs(data[part]) for part in self.stretches(0, len(data))))
+        return np.concatenate(hashes), np.concatenate(run_lengths)
+
+    def expected_runs(self, windows: int) -> int:
+        """The least of so many random hashes stays the least for (choices + 1) / 2 windows on average."""
+        return 2 * windows // (self.choices + 1)
+
+
+def _match_anchors(
+    blocks: DataFrame, shards: int, anchored: Callable[..., tuple[np.ndarray, ...]], finish: Finish, schema: str
+) -> ScratchTable:
+    """Find the windows whose anchor is chosen at more than one place in all blocks.
+
+    ``anchored(*arrays)`` gives the hashes and the lengths of a block's runs, and then any arrays to hand on.
+    ``finish(block, flags, *arrays)`` turns those and a flag for each window into rows of ``schema``.
+    """
+
+    def ask(*arrays: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        hashes, *memo = anchored(*arrays)
+        # The smallest hashes are mixed again, so that their high bits spread them evenly over the shards.
+        distinct, numbers = np.unique(hashes * np.uint64(HASH_BASE), return_inverse=True)
+        return [numbers, *memo], (distinct >> 32) * shards >> 32, distinct
+
+    def asked_twice(shard: int, hashes: np.ndarray) -> np.ndarray:
+        _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        return counts[numbers] > 1
+
+    def flag_windows(block: int, elsewhere: np.ndarray, numbers: np.ndarray, *memo: np.ndarray) -> pa.Table:
+        run_lengths, *arrays = memo
+        return finish(block, np.repeat((elsewhere | (np.bincount(numbers) > 1))[numbers], run_lengths), *arrays)
+
+    return ScratchTable(round_trip(blocks, ask, asked_twice, flag_windows, schema))
+
 
 def _candidate_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> ScratchTable:
     """The spans covered by windows whose anchor is chosen at more than one place."""
@@ -116,23 +157,11 @@ def _candidate_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> Scratch
         for block, batch in zip(block_numbers(), text_slices(batches, sizes.text_per_anchor_block)):
             data, offsets = bytes_of(batch["text"])
             # Windows that cross from one text into the next are anchored too. They can only add candidates.
-            parts = anchors.stretches(0, len(data))
-            hashes, run_lengths = map(np.concatenate, zip(*(anchors.runs(data[part]) for part in parts)))
+            hashes, run_lengths = anchors.block_runs(data)
             packed = pack(hashes, run_lengths, offsets, *(batch[name].to_numpy() for name in KEY))
             yield block_row(block, data=packed).append_column("anchors", [len(hashes)])
 
-    def ask(hashes: np.ndarray, *layout: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        # The smallest hashes are mixed again, so that their high bits spread them evenly over the shards.
-        distinct, numbers = np.unique(hashes * np.uint64(HASH_BASE), return_inverse=True)
-        return [numbers, *layout], (distinct >> 32) * shards >> 32, distinct
-
-    def asked_twice(shard: int, hashes: np.ndarray) -> np.ndarray:
-        _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        return counts[numbers] > 1
-
-    def spans(block: int, elsewhere: np.ndarray, numbers: np.ndarray, *layout: np.ndarray) -> pa.Table:
-        run_lengths, offsets, *key = layout
-        flags = np.repeat((elsewhere | (np.bincount(numbers) > 1))[numbers], run_lengths)
+    def spans(block: int, flags: np.ndarray, offsets: np.ndarray, *key: np.ndarray) -> pa.Table:
         flags[offsets[1:-1, None] - np.arange(1, length)] = False
         separated, numbers = np.insert(flags, offsets[1:-1], False), np.arange(len(offsets) - 1)
         return _span_rows(separated, offsets[:-1] + numbers, np.zeros_like(numbers), key, length)
@@ -140,7 +169,7 @@ def _candidate_spans(texts: DataFrame, length: int, sizes: WorkSizes) -> Scratch
     long_enough = texts.where(F.octet_length("text") >= length)
     with ScratchTable(long_enough.mapInArrow(anchor_blocks, f"{BLOCKS}, anchors bigint")) as blocks:
         shards = _total(blocks, "anchors") // sizes.keys_per_shard + 1
-        return ScratchTable(round_trip(blocks.drop("anchors"), ask, asked_twice, spans, SPANS))
+        return _match_anchors(blocks.drop("anchors"), shards, lambda *arrays: arrays, spans, SPANS)
 
 
 def _stretches(texts: DataFrame, candidates: DataFrame, length: int, sizes: WorkSizes) -> ScratchTable:
@@ -197,6 +226,25 @@ def _symbol_blocks(stretches: DataFrame, alignment: int, sizes: WorkSizes) -> Sc
     return ScratchTable(ordered.mapInArrow(build, f"{BLOCKS}, directory binary, symbols bigint"))
 
 
+def _blank_unique_text(blocks: DataFrame, total_symbols: int, length: int, sizes: WorkSizes) -> ScratchTable:
+    """Put separators in place of the symbols that lie in no window whose anchor the blocks hold more than once.
+
+    Identical stretches share a place by now, so their windows are unique unless some other text has them too. So are
+    most windows that reach beyond a repeat. The sort would flag none of these, and it sends no keys for separators.
+    """
+    anchors = _Anchors(length, sizes, long=True)
+
+    def blank(block: int, flags: np.ndarray, symbols: np.ndarray) -> pa.Table:
+        kept = np.zeros_like(symbols)
+        for first, end in zip(*true_runs(flags)):
+            covered = slice(first, end + length - 1)
+            kept[covered] = symbols[covered]
+        return pa.table(block_row(block, data=pack(kept)))
+
+    shards = anchors.expected_runs(total_symbols) // sizes.keys_per_shard + 1
+    return _match_anchors(blocks, shards, lambda symbols: (*anchors.block_runs(symbols), symbols), blank, BLOCKS)
+
+
 def _spans_in_texts(flagged_blocks: DataFrame, length: int) -> ScratchTable:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (flags, directory) in unpack_blocks(batches):

@@ -8,7 +8,9 @@ from tests.awkward import instant
 from tests.helpers import crash_after, frame, records, table_records
 from topictide import schemas
 from topictide.plans.documents import index_documents_for_search
+from topictide.session import cached
 from topictide.sources.channels import ParquetFolder
+from topictide.streaming import indexing
 from topictide.streaming.indexing import ActionFolder, start_indexing
 from topictide.streaming.runner import CATCH_UP
 
@@ -48,3 +50,27 @@ def test_versions_rise_with_the_order_of_writes_across_stops_and_crashes(spark,
     assert sorted(held.collect()) == [("early", 0, 0), ("overtaken", 1, 0), ("tied", 2**62, 0)]
     definition = json.loads((tmp_path / "actions" / "posts" / "_index.json").read_text())
     assert definition["mappings"]["_meta"] == {"id_field": "id_str", "time_field": "timestamp_ms"}
+
+
+def test_a_batch_is_read_once_and_its_documents_are_held_once(spark, tmp_path, monkeypatch):
+    source = ParquetFolder(spark, tmp_path / "writes", schemas.DOCUMENT_WRITES)
+    actions, held_columns = ActionFolder(spark, tmp_path / "actions", "posts"), []
+
+    def noting_the_columns(rows):
+        held_columns.extend(rows.columns)
+        return cached(rows)
+
+    monkeypatch.setattr(indexing, "cached", noting_the_columns)
+    first = [(1, "a", "old"), (1, "a", "old"), (5, "b", None), (2, None, "no id")]
+    for writes in (first, [], [(3, "a", ""), (4, "b", "late"), (6, "", "empty id")]):
+        held_columns.clear()
+        rows = [(number, instant(number), name, text, 0, *[None] * 5) for number, name, text in writes]
+        source.publish(frame(spark, rows, schemas.DOCUMENT_WRITES))
+        query = start_indexing(source.stream(), actions, str(tmp_path / "at"), CATCH_UP)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(writes)
+        assert held_columns.count("text") == 1
+
+    texts = {row.id_str: json.loads(row.document)["text"] for row in actions.contents().collect()}
+    assert texts == {"a": "", "b": None, None: "no id", "": "empty id"}
+    assert actions.lines.read().count() == 5

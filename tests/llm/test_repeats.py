@@ -9,8 +9,9 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tests.helpers import frame, records
+from tests.helpers import frame, physical_plan, records
 from tests.llm.corpus import assert_rows_kept, documents, odd_rows, prose, with_clashing_columns
+from topictide.llm import suffix_array
 from topictide.llm.blocks import BLOCKS, pack, unpack
 from topictide.llm.repeats import WorkSizes, remove_repeats
 from topictide.llm.suffix_array import SuffixSorter
@@ -51,6 +52,24 @@ def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     assert list(ordered_ranks) == sorted(set(ordered_ranks))
 
 
+def test_a_merge_joins_its_blocks_to_their_ranks_once(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(action):
+        def run(rows):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return run
+
+    for name in ("collect_small", "ScratchTable"):
+        monkeypatch.setattr(suffix_array, name, noting_the_plan(getattr(suffix_array, name)))
+    table = frame(spark, [(number, pack(np.arange(1, 301, dtype=np.uint16))) for number in range(2)], BLOCKS)
+    with SuffixSorter(table, 600, keys_per_range=100).repeats(9) as rows:
+        assert [unpack(row.data)[0].sum() for row in rows.collect()] == [292, 292]
+    assert sum("Join" in plan for plan in plans) == 1
+
+
 def test_exactly_the_repeated_bytes_go_however_the_work_is_cut(spark):
     passage, base = prose(10, 80), prose(11, 400)
     texts = [f"{prose(seed, seed)}{passage}{prose(-seed, 50)}" for seed in range(20, 40)]

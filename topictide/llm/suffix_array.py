suffix_array_dedup: join blocks to their ranks once per merge

Symptom: Removing repeated passages still shuffled 5,275 MB, written and read, for 0.51 GB of documents.
Evidence: Each of the sort's three merges ran the same join twice, to draw splitters and to send keys. The repeats were six exchanges and about 440 MB.
Fix: Save the joined blocks as a scratch table that both steps read, in place of the table of ranks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 857 -> 840 s, shuffle 8.59 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9629 -> 7051 s, shuffle 107.98 -> 55.54 GB, spill 0.00 -> 0.00 GB, read 60.38 -> 47.02 GB, longest task 27 -> 42 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 513 -> 463 s, shuffle 2.07 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -184,7 +184,10 @@ class SuffixSorter:
         with self._name_triples() as names:
             sampled = SuffixSorter(names, 2 * self.length // 3 + 1, self.keys_per_range).ranks(merge.sample_depth)
         with sampled as sample_ranks:
-            return last_step(self.blocks.join(sample_ranks.toDF("block", "sample_ranks"), "block"), merge)
+            # The merge reads its blocks twice, to draw splitters and to send keys. Saved, they are joined only once.
+            joined = ScratchTable(self.blocks.join(sample_ranks.toDF("block", "sample_ranks"), "block"))
+        with joined as ranked_blocks:
+            return last_step(ranked_blocks, merge)
 
     def _name_triples(self) -> ScratchTable:
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
